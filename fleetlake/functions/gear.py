@@ -8,7 +8,7 @@ from fleetlake.functions.text import unicode_trim
 # ASCII white space allowed around a number: space, tab, LF, VT, FF, CR.
 _WS = r"[ \t\n\x0B\f\r]*"
 _DECIMAL = rf"^{_WS}[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?{_WS}$"
-_HEX = rf"^{_WS}([+-]?)0[xX]([0-9a-fA-F]+){_WS}$"
+_HEX = rf"^{_WS}0[xX]([0-9a-fA-F]+){_WS}$"
 
 
 def _col(c):
@@ -16,7 +16,7 @@ def _col(c):
 
 
 def reads_as_number(raw) -> Column:
-    """True when the text is a decimal number (sign, fraction, exponent) or 0x hex."""
+    """True when the text is a decimal number (sign, fraction, exponent) or unsigned 0x hex."""
     raw = _col(raw)
     return raw.rlike(_DECIMAL) | raw.rlike(_HEX)
 
@@ -25,15 +25,13 @@ def _number_to_int(raw: Column) -> Column:
     stripped = F.regexp_replace(raw, rf"^{_WS}|{_WS}$", "")
     # Casting text to decimal(38,0) rounds half away from zero from the exact value.
     decimal_value = stripped.try_cast("decimal(38,0)")
-    hex_sign = F.regexp_extract(raw, _HEX, 1)
-    hex_digits = F.regexp_replace(F.regexp_extract(raw, _HEX, 2), "^0+", "")
+    hex_digits = F.regexp_replace(F.regexp_extract(raw, _HEX, 1), "^0+", "")
     hex_value = F.when(F.length(hex_digits) == 0, F.lit(0).cast("long")).when(
         F.length(hex_digits) <= 15, F.conv(hex_digits, 16, 10).cast("long")
     )
-    signed_hex = F.when(hex_sign == "-", -hex_value).otherwise(hex_value)
     return (
         F.when(raw.rlike(_DECIMAL), decimal_value.try_cast("int"))
-        .when(raw.rlike(_HEX), signed_hex.try_cast("int"))
+        .when(raw.rlike(_HEX), hex_value.try_cast("int"))
     )
 
 

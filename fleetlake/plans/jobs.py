@@ -14,13 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import anomalies, fastest, injection, last_state, quality
+from fleetlake.operators import (
+    activity,
+    anomalies,
+    approx,
+    classifier,
+    fastest,
+    ingest_audit,
+    injection,
+    integrity,
+    last_state,
+    positions,
+    quality,
+    timeseries,
+)
 from fleetlake.operators import bronze as bronze_ops
 from fleetlake.operators import silver as silver_ops
 from fleetlake.plans import lake as lake_jobs
 from fleetlake.plans.lake import LakePaths
 from fleetlake.schema import ANOMALIES, CHECK_RESULTS, FASTEST, INJECTION_HITS, LAST_STATE
-from fleetlake.session import new_run_folder
+from fleetlake.session import new_run_folder, shared_folder
+from fleetlake.sources import responses as responses_mod
 from fleetlake.sources.reports import read_report, write_report
 from fleetlake.sources.tables import read_table
 
@@ -298,3 +312,223 @@ def injection_pattern_hits(spark: SparkSession, base: str) -> DataFrame:
 
 def injection_token_suspects(spark: SparkSession, base: str) -> DataFrame:
     return injection.token_suspects(bronze(spark, base))
+
+
+# ---------------------------------------------------------------- fleet analytics
+
+
+def hourly_fleet_activity(spark: SparkSession, base: str) -> DataFrame:
+    return activity.hourly_fleet_activity(silver(spark, base))
+
+
+def daily_vehicle_summary(spark: SparkSession, base: str) -> DataFrame:
+    return activity.daily_vehicle_summary(silver(spark, base))
+
+
+def manufacturer_velocity_stats(spark: SparkSession, base: str) -> DataFrame:
+    return activity.manufacturer_velocity_stats(silver(spark, base))
+
+
+def hourly_velocity_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    return activity.hourly_velocity_percentiles(silver(spark, base))
+
+
+def velocity_histogram(spark: SparkSession, base: str) -> DataFrame:
+    return activity.velocity_histogram(silver(spark, base))
+
+
+def vehicle_profile(spark: SparkSession, base: str) -> DataFrame:
+    return activity.vehicle_profile(silver(spark, base))
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    return activity.late_arrivals(bronze(spark, base))
+
+
+def partition_counts(spark: SparkSession, base: str) -> DataFrame:
+    return activity.partition_counts(bronze(spark, base))
+
+
+def coordinate_quality(spark: SparkSession, base: str) -> DataFrame:
+    return activity.coordinate_quality(silver(spark, base))
+
+
+def geo_grid_activity(spark: SparkSession, base: str) -> DataFrame:
+    return activity.geo_grid_activity(silver(spark, base))
+
+
+def last_known_position(spark: SparkSession, base: str) -> DataFrame:
+    return activity.last_known_position(silver(spark, base))
+
+
+def stop_location_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return positions.stop_location_clusters(silver(spark, base))
+
+
+# ---------------------------------------------------------------- integrity audits
+
+
+def duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.duplicate_messages(messages(spark, base))
+
+
+def conflicting_messages(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.conflicting_messages(messages(spark, base))
+
+
+def vin_spelling_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.vin_spelling_conflicts(silver(spark, base))
+
+
+def attribute_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.attribute_conflicts(silver(spark, base))
+
+
+def gear_decode_audit(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.gear_decode_audit(silver_ops.silver_with_raw(bronze(spark, base)))
+
+
+def manufacturer_variants(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.manufacturer_variants(silver_ops.silver_with_raw(bronze(spark, base)))
+
+
+# ---------------------------------------------------------------- ingest audits
+
+
+def fetch_audit(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_audit.fetch_audit(read_table(spark, base, "fetch_log"), messages(spark, base))
+
+
+def ingest_run_summary(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_audit.ingest_run_summary(read_table(spark, base, "fetch_log"), messages(spark, base))
+
+
+def partitions_touched(spark: SparkSession, base: str) -> DataFrame:
+    return ingest_audit.partitions_touched(read_table(spark, base, "fetch_log"), messages(spark, base))
+
+
+# ---------------------------------------------------------------- time series
+
+
+def door_state_changes(spark: SparkSession, base: str) -> DataFrame:
+    return timeseries.door_state_changes(silver(spark, base))
+
+
+def reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return timeseries.reporting_gaps(silver(spark, base))
+
+
+def burst_senders(spark: SparkSession, base: str) -> DataFrame:
+    return timeseries.burst_senders(silver(spark, base))
+
+
+def state_forward_fill(spark: SparkSession, base: str) -> DataFrame:
+    return timeseries.state_forward_fill(silver(spark, base))
+
+
+def vehicle_trips(spark: SparkSession, base: str) -> DataFrame:
+    return timeseries.vehicle_trips(silver(spark, base))
+
+
+def daily_distance(spark: SparkSession, base: str) -> DataFrame:
+    return timeseries.daily_distance(silver(spark, base))
+
+
+STALE_AS_OF_MS = 1_774_915_200_000  # 2026-03-31T00:00Z
+
+
+def stale_vehicles(spark: SparkSession, base: str, as_of_ms: int = STALE_AS_OF_MS) -> DataFrame:
+    return timeseries.stale_vehicles(silver(spark, base), as_of_ms)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_velocity_threshold(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_velocity_threshold(silver(spark, base))
+
+
+def approx_distinct_vehicles_per_hour(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_vehicles_per_hour(silver(spark, base))
+
+
+def approx_heavy_hitters(spark: SparkSession, base: str) -> DataFrame:
+    return approx.heavy_hitters(bronze(spark, base))
+
+
+def approx_manufacturer_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_manufacturer_quantiles(silver(spark, base))
+
+
+def robust_velocity_threshold(spark: SparkSession, base: str) -> DataFrame:
+    shared_folder(spark)
+    return approx.robust_velocity_threshold(spark, silver(spark, base))
+
+
+# ---------------------------------------------------------------- landed replies
+
+
+def _responses(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "raw_responses")
+
+
+def json_response_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Parse landed bodies; quarantine the bad ones; append parsed messages to bronze."""
+    responses = _responses(spark, base)
+    lake = new_lake(spark, "json-ingest")
+    responses_out = f"{lake.quarantine}/responses"
+    responses.transform(responses_mod.quarantined).write.mode("append").parquet(responses_out)
+    parsed = responses_mod.parse_messages(responses)
+    parsed_out = f"{lake.root}/parsed_messages"
+    parsed.write.mode("overwrite").parquet(parsed_out)
+    stored = spark.read.parquet(parsed_out)
+    bronze_ops.append_bronze(bronze_ops.with_utc_partitions(stored), lake.bronze)
+    return stored
+
+
+def response_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Bad bodies (NULL, invalid JSON, not an array) kept in a quarantine side table."""
+    lake = new_lake(spark, "response-quarantine")
+    out = f"{lake.quarantine}/responses"
+    responses_mod.quarantined(_responses(spark, base)).write.mode("append").parquet(out)
+    return spark.read.parquet(out)
+
+
+def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    return responses_mod.schema_drift(_responses(spark, base))
+
+
+def relanded_responses(spark: SparkSession, base: str) -> DataFrame:
+    return responses_mod.relanded(_responses(spark, base))
+
+
+# ---------------------------------------------------------------- analyst reviews
+
+
+REVIEW_CUTOFF = "2026-03-25 00:00:00+00:00"
+
+
+def review_rule_precision(spark: SparkSession, base: str) -> DataFrame:
+    """Per anomaly rule: flagged vehicles, reviewed ones, confirmed ones and the precision."""
+    report = anomalies.anomaly_report(silver(spark, base))
+    verdicts = classifier.latest_verdicts(read_table(spark, base, "anomaly_reviews"))
+    joined = report.join(verdicts, report["vin"] == verdicts["key"], "left")
+    out = joined.groupBy("anomaly_type").agg(
+        F.count("*").alias("flagged"),
+        F.count_if(F.col("label").isNotNull()).alias("reviewed"),
+        F.count_if(F.col("label") == 1.0).alias("confirmed"),
+    )
+    return out.withColumn(
+        "precision", F.when(F.col("reviewed") > 0, F.col("confirmed") / F.col("reviewed")).cast("double")
+    )
+
+
+def anomaly_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Fit on verdicts given before the cutoff, keep the model, score every vehicle."""
+    features = classifier.vehicle_features(silver(spark, base))
+    features = features.checkpoint()
+    labels = classifier.latest_verdicts(read_table(spark, base, "anomaly_reviews"), before=REVIEW_CUTOFF)
+    model = classifier.fit(features, labels)
+    lake = new_lake(spark, "anomaly-classifier")
+    model.write().overwrite().save(f"{lake.root}/model")
+    return classifier.score(model, features)
