@@ -18,12 +18,13 @@ def has_vin(vin="vin") -> Column:
     return v.isNotNull() & (unicode_trim(v) != "")
 
 
-def cleanse(bronze: DataFrame) -> DataFrame:
+def cleanse(bronze: DataFrame, keep=()) -> DataFrame:
     """Bronze rows to silver rows: one narrow filter and projection, no shuffle.
 
     Drops rows whose vin is NULL or blank (the vin itself stays untrimmed),
     trims space separators from manufacturer, decodes the gear and renames
-    the camel-case columns. Repeats are kept.
+    the camel-case columns. Repeats are kept. ``keep`` names bronze columns
+    (such as ``received_at``) to carry after the silver columns.
     """
     return bronze.where(has_vin()).select(
         "vin",
@@ -40,6 +41,7 @@ def cleanse(bronze: DataFrame) -> DataFrame:
         F.col("driverSeatbeltState").alias("driver_seatbelt_state"),
         "date",
         "hour",
+        *keep,
     )
 
 

@@ -490,3 +490,19 @@ EXPECTED_SQL.update(
         "injection_pattern_hits": INJECTION_PATTERN_HITS,
     }
 )
+
+VIN_LAST_STATE = f"""WITH {SILVER_CTE},
+s AS (SELECT vin, max("timestamp") AS last_reported_timestamp FROM silver GROUP BY vin),
+d AS (SELECT vin, front_left_door_state AS v FROM silver WHERE front_left_door_state IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY vin ORDER BY "timestamp" DESC NULLS FIRST, front_left_door_state DESC) = 1),
+w AS (SELECT vin, wipers_state AS v FROM silver WHERE wipers_state IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY vin ORDER BY "timestamp" DESC NULLS FIRST, wipers_state DESC) = 1)
+SELECT s.vin, last_reported_timestamp, d.v AS front_left_door_state, w.v AS wipers_state
+FROM s LEFT JOIN d USING (vin) LEFT JOIN w USING (vin)"""
+
+EXPECTED_SQL.update(
+    {
+        "vin_last_state_upsert": VIN_LAST_STATE,
+        "incremental_silver_refresh": SILVER_CLEANSE,
+    }
+)

@@ -30,9 +30,10 @@ from fleetlake.operators import (
 )
 from fleetlake.operators import bronze as bronze_ops
 from fleetlake.operators import silver as silver_ops
+from fleetlake.plans import incremental
 from fleetlake.plans import lake as lake_jobs
 from fleetlake.plans.lake import LakePaths
-from fleetlake.schema import ANOMALIES, CHECK_RESULTS, FASTEST, INJECTION_HITS, LAST_STATE
+from fleetlake.schema import ANOMALIES, BRONZE, CHECK_RESULTS, FASTEST, INJECTION_HITS, LAST_STATE
 from fleetlake.session import new_run_folder, shared_folder
 from fleetlake.sources import responses as responses_mod
 from fleetlake.sources.reports import read_report, write_report
@@ -532,3 +533,48 @@ def anomaly_classifier(spark: SparkSession, base: str) -> DataFrame:
     lake = new_lake(spark, "anomaly-classifier")
     model.write().overwrite().save(f"{lake.root}/model")
     return classifier.score(model, features)
+
+
+# ---------------------------------------------------------------- incremental maintenance
+
+
+UPSERT_CUTOFF = "2026-03-20 00:00:00+00:00"
+
+
+def vin_last_state_upsert(spark: SparkSession, base: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Last state of messages received before the cutoff, then merged with those after it."""
+    received_before = F.col("received_at") < F.lit(cutoff).cast("timestamp")
+    msgs = messages(spark, base)
+    old = silver_ops.cleanse(bronze_ops.to_bronze(msgs.where(received_before)))
+    new = silver_ops.cleanse(bronze_ops.to_bronze(msgs.where(~received_before)))
+    lake = new_lake(spark, "last-state-upsert")
+    path = f"{lake.root}/vin_last_state"
+    incremental.write_state(last_state.partial_state(old), path)
+    incremental.upsert_state(spark, path, new)
+    return incremental.final_state(spark, path)
+
+
+REFRESH_CUTOFF = "2026-03-20 00:00:00+00:00"
+
+
+def incremental_silver_refresh(spark: SparkSession, base: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Bronze and silver from old runs, then new runs appended and only their partitions rebuilt."""
+    runs = read_table(spark, base, "fetch_log").groupBy("run_id").agg(F.min("requested_at").alias("first"))
+    old_fetches = (
+        read_table(spark, base, "fetch_log")
+        .join(runs.where(F.col("first") < F.lit(cutoff).cast("timestamp")), "run_id", "left_semi")
+        .select("fetch_id")
+    )
+    msgs = messages(spark, base)
+    old = msgs.join(old_fetches, "fetch_id", "left_semi").select(*msgs.columns)
+    new = msgs.join(old_fetches, "fetch_id", "left_anti").select(*msgs.columns)
+    lake = new_lake(spark, "incremental-silver")
+    lake_jobs.bronze_ingest(old, lake)
+    lake_jobs.silver_cleanse(spark, lake)
+    new_bronze = bronze_ops.to_bronze(new)
+    bronze_ops.append_bronze(new_bronze, lake.bronze)
+    incremental.rebuild_silver_partitions(spark, lake, lake_jobs.read_bronze(spark, lake).join(
+        new_bronze.select("fetch_id").distinct(), "fetch_id", "left_semi"))
+    stored = lake_jobs.read_silver(spark, lake)
+    quality.run_checks(stored, quality.silver_checks())
+    return stored
