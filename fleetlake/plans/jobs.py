@@ -155,27 +155,33 @@ def gold_quality_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vin_last_state(spark: SparkSession, base: str) -> DataFrame:
-    """Write the last-state report and gate it; returns the report as written."""
-    lake = landed_lake(spark, base, "vin-last-state")
-    lake_jobs.vin_last_state_report(spark, lake)
-    return read_report(spark, lake.report("vin_last_state"), LAST_STATE)
+    """Write the last-state report from all history and gate it; returns the report as written."""
+    lake = new_lake(spark, "vin-last-state")
+    folder = lake.report("vin_last_state")
+    write_report(last_state.vin_last_state(silver(spark, base)), folder)
+    written = read_report(spark, folder, LAST_STATE)
+    quality.run_checks(written, quality.last_state_checks())
+    return written
 
 
-def _fastest_report(spark: SparkSession, base: str, date: str | None) -> DataFrame:
-    lake = landed_lake(spark, base, "top-fastest")
-    lake_jobs.top_fastest_report(spark, lake, date)
-    report = read_report(spark, lake.report("top_fastest"), FASTEST)
-    return report.orderBy(F.asc_nulls_last("date_hour"), F.desc_nulls_last("top_velocity"), "vin")
+def _gated_fastest(spark: SparkSession, rows: DataFrame, lake: LakePaths) -> DataFrame:
+    folder = lake.report("top_fastest")
+    write_report(fastest.top_fastest(rows), folder)
+    written = read_report(spark, folder, FASTEST)
+    quality.run_checks(written, quality.fastest_checks())
+    return written.orderBy(F.asc_nulls_last("date_hour"), F.desc_nulls_last("top_velocity"), "vin")
 
 
 def top_fastest(spark: SparkSession, base: str) -> DataFrame:
     """Write the fastest-vehicles-per-hour report and gate it; returns it as written."""
-    return _fastest_report(spark, base, None)
+    return _gated_fastest(spark, silver(spark, base), new_lake(spark, "top-fastest"))
 
 
 def top_fastest_for_date(spark: SparkSession, base: str, date: str = DEFAULT_DATE) -> DataFrame:
-    """The fastest report rebuilt from one date's silver partitions only."""
-    return _fastest_report(spark, base, date)
+    """The fastest report rebuilt from one date's stored silver partitions only."""
+    silver_ops.validate_scope(date, None)
+    lake = landed_lake(spark, base, "top-fastest-date")
+    return _gated_fastest(spark, silver_ops.in_scope(lake_jobs.read_silver(spark, lake), date), lake)
 
 
 def top_fastest_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -185,9 +191,10 @@ def top_fastest_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def anomaly_report(spark: SparkSession, base: str) -> DataFrame:
     """Write the anomaly report (velocity outliers, implausible years); returns it as written."""
-    lake = landed_lake(spark, base, "anomalies")
-    lake_jobs.anomaly_report(spark, lake)
-    report = read_report(spark, lake.report("anomaly_detection"), ANOMALIES)
+    lake = new_lake(spark, "anomalies")
+    folder = lake.report("anomaly_detection")
+    write_report(anomalies.anomaly_report(silver(spark, base)), folder)
+    report = read_report(spark, folder, ANOMALIES)
     return report.orderBy(F.asc_nulls_last("anomaly_type"), F.asc_nulls_last("vin"))
 
 
