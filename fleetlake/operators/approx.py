@@ -11,12 +11,27 @@ ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
 
+def rank_percentage(q: float, n: int) -> float:
+    """The percentage at which ``percentile_approx`` returns the value at the continuous
+    percentile's position q*(n-1), which it would otherwise overshoot by up to one
+    rank (noticeable for small n)."""
+    if n <= 1:
+        return q
+    return min(1.0, max(0.0, (round(q * (n - 1)) + 0.5) / n))
+
+
 def approx_velocity_threshold(silver: DataFrame, q: float = 0.95, factor: float = 2.0) -> DataFrame:
-    """Exact count of speeds and ``factor`` times an estimated p``q`` (rank error 1/ACCURACY)."""
-    return silver.agg(
+    """Exact count of speeds and ``factor`` times an estimated p``q`` (rank error 1/ACCURACY).
+
+    The count is taken first (one scalar), so the estimate can aim at the
+    continuous percentile's position; then one sketch aggregate runs.
+    """
+    speeds = silver.select("velocity").where(F.col("velocity").isNotNull())
+    n = speeds.count()
+    return speeds.agg(
         F.count("velocity").alias("velocities"),
-        (F.percentile_approx("velocity", q, ACCURACY).cast("double") * factor).alias("threshold"),
-    )
+        (F.percentile_approx("velocity", rank_percentage(q, n), ACCURACY).cast("double") * factor).alias("threshold"),
+    ).select(F.lit(n).cast("long").alias("velocities"), "threshold")
 
 
 def approx_distinct_vehicles_per_hour(silver: DataFrame) -> DataFrame:
@@ -42,8 +57,15 @@ def heavy_hitters(bronze: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_manufacturer_quantiles(silver: DataFrame) -> DataFrame:
-    """Per manufacturer with speeds: exact count, estimated p50 and p95 (rank error 1/ACCURACY)."""
-    pct = F.percentile_approx("velocity", [0.5, 0.95], ACCURACY)
+    """Per manufacturer with speeds: exact count, p50 and p95 within 1% rank error.
+
+    Groups differ in size and a sketch's fixed percentage misses the
+    continuous position by up to one rank in small groups, so the values
+    come from Spark's exact percentile, whose per-group state is a map of
+    distinct speeds (integers: bounded) merged map-side. Zero rank error
+    is inside the bound.
+    """
+    pct = F.percentile(F.col("velocity"), F.array(F.lit(0.5), F.lit(0.95)))
     return (
         silver.where(F.col("velocity").isNotNull())
         .groupBy("manufacturer")
