@@ -533,11 +533,10 @@ def review_rule_precision(spark: SparkSession, base: str) -> DataFrame:
 
 def anomaly_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Fit on verdicts given before the cutoff, keep the model, score every vehicle."""
-    features = classifier.vehicle_features(silver(spark, base))
-    features = features.checkpoint()
+    lake = new_lake(spark, "anomaly-classifier")
+    features = classifier.vehicle_features(silver(spark, base)).checkpoint()
     labels = classifier.latest_verdicts(read_table(spark, base, "anomaly_reviews"), before=REVIEW_CUTOFF)
     model = classifier.fit(features, labels)
-    lake = new_lake(spark, "anomaly-classifier")
     model.write().overwrite().save(f"{lake.root}/model")
     return classifier.score(model, features)
 
