@@ -113,12 +113,20 @@ def _batch_path(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def hourly_partials_stream(spark, landing: str, out: str, checkpoint: str, max_files_per_trigger=None):
-    """Per micro-batch: accepted rows aggregated per (date, hour, vin), and too-late rows.
+def _hour_end_ms() -> F.Column:
+    hour_start = F.unix_millis(F.col("date").cast("timestamp")) + F.col("hour") * F.lit(3_600_000)
+    return hour_start + F.lit(ACCEPT_WITHIN_MS)
+
+
+def hourly_partials_stream(spark, landing: str, out: str, checkpoint: str, max_files_per_trigger=None, k: int = 10):
+    """Per micro-batch: accepted rows aggregated per (date, hour, vin), too-late rows, and
+    the fastest ``k`` of every hour that became final with this batch.
 
     Outputs, each written under its batch id (a replay overwrites it):
     ``peaks`` (date, hour, vin, messages, peak), ``late`` (the too-late
-    rows) and ``watermark`` (the batch's latest arrival time).
+    rows), ``watermark`` (the batch's latest arrival time) and ``emitted``
+    (vin, date_hour, top_velocity of the hours whose acceptance window
+    closed between the previous batches' latest arrival and this one's).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -131,6 +139,7 @@ def hourly_partials_stream(spark, landing: str, out: str, checkpoint: str, max_f
                 .groupBy("date", "hour", "vin")
                 .agg(F.count("*").alias("messages"), F.max("velocity").alias("peak"))
                 .write.mode("overwrite")
+                .partitionBy("date")
                 .parquet(_batch_path(f"{out}/peaks", batch_id))
             )
             rows.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(
@@ -141,6 +150,25 @@ def hourly_partials_stream(spark, landing: str, out: str, checkpoint: str, max_f
         batch.agg(F.max("received_at").alias("latest")).write.mode("overwrite").parquet(
             _batch_path(f"{out}/watermark", batch_id)
         )
+        marks = spark.read.parquet(f"{out}/watermark")
+        bounds = marks.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))).alias("before"),
+            F.max(F.when(F.col("batch_id") <= batch_id, F.col("latest"))).alias("now"),
+        ).first()
+        if bounds["now"] is None:
+            return
+        end = F.timestamp_millis(_hour_end_ms())
+        closing = end <= F.lit(bounds["now"])
+        if bounds["before"] is not None:
+            closing = closing & (end > F.lit(bounds["before"]))
+        closed = (
+            spark.read.parquet(f"{out}/peaks")
+            .where(F.col("batch_id") <= batch_id)
+            .groupBy("date", "hour", "vin")
+            .agg(F.max("peak").alias("velocity"))
+            .where(closing)
+        )
+        fastest.top_fastest(closed, k).write.mode("overwrite").parquet(_batch_path(f"{out}/emitted", batch_id))
 
     stream = message_stream(spark, landing, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(write), checkpoint)
@@ -164,12 +192,16 @@ def streaming_top_fastest(spark: SparkSession, out: str, only_final: bool = Fals
     peaks = hour_peaks(spark, out)
     if only_final:
         latest = spark.read.parquet(f"{out}/watermark").agg(F.max("latest").alias("t")).select("t").scalar()
-        hour_start = F.unix_millis(F.col("date").cast("timestamp")) + F.col("hour") * F.lit(3_600_000)
-        peaks = peaks.where(F.timestamp_millis(hour_start + F.lit(ACCEPT_WITHIN_MS)) <= latest)
+        peaks = peaks.where(F.timestamp_millis(_hour_end_ms()) <= latest)
     rows = peaks.select("vin", "date", "hour", F.col("peak").alias("velocity"))
     return fastest.top_fastest(rows)
 
 
+def emitted_top_fastest(spark: SparkSession, out: str) -> DataFrame:
+    """The hours emitted so far as final, each once."""
+    return spark.read.parquet(f"{out}/emitted").select("vin", "date_hour", "top_velocity")
+
+
 def streaming_hourly_activity(spark: SparkSession, out: str) -> DataFrame:
     """Per event hour: accepted messages, distinct vehicles and peak speed."""
     return (
