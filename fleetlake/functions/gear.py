@@ -22,9 +22,10 @@ def reads_as_number(raw) -> Column:
 
 
 def _number_to_int(raw: Column) -> Column:
-    stripped = F.regexp_replace(raw, rf"^{_WS}|{_WS}$", "")
-    # Casting text to decimal(38,0) rounds half away from zero from the exact value.
-    decimal_value = stripped.try_cast("decimal(38,0)")
+    # The pattern has checked the text, and Spark's casts trim the ASCII white
+    # space around it. Plain integers take the fast integer cast; the rest go
+    # through decimal(38,0), which rounds half away from zero from the exact value.
+    decimal_value = F.coalesce(raw.try_cast("int"), raw.try_cast("decimal(38,0)"))
     hex_digits = F.regexp_replace(F.regexp_extract(raw, _HEX, 1), "^0+", "")
     hex_value = F.when(F.length(hex_digits) == 0, F.lit(0).cast("long")).when(
         F.length(hex_digits) <= 15, F.conv(hex_digits, 16, 10).cast("long")

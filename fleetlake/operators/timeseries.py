@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import great_circle_km, position_class
 from fleetlake.functions.time import utc_date
-from fleetlake.operators.sequences import running_count, running_max_struct, with_previous
+from fleetlake.operators.sequences import day_bucket, running_max_struct, with_previous
 
 GAP_MS = 3_600_000
 TRIP_GAP_MS = 600_000
@@ -83,35 +83,87 @@ def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
 
     Per trip: start and end time, reports, peak speed and the great-circle
     distance over consecutive reports with a valid position.
+
+    One window pass per (vin, UTC day), ordered by timestamp, latitude,
+    longitude, finds the gaps inside the day, counts trip starts and keeps
+    the last valid position before each row. A one-row-per-day edge table
+    then carries across days what a day needs from earlier ones: the last
+    timestamp (is the day's first row a start?), the trip starts so far and
+    the last valid position with its trip. Trips are then one aggregate.
     """
-    rows = silver.where(F.col("timestamp").isNotNull()).distinct()
-    stamps = rows.select("vin", "timestamp").distinct()
-    starts = with_previous(stamps, "vin", ["timestamp"], ["timestamp"]).withColumn(
-        "start", F.col("prev_timestamp").isNull() | ((F.col("timestamp") - F.col("prev_timestamp")) > gap_ms)
-    )
-    trip_of = running_count(starts, "vin", ["timestamp"], "start", "trip_no").select("vin", "timestamp", "trip_no")
-    tagged = rows.join(trip_of, ["vin", "timestamp"])
-    summary = tagged.groupBy("vin", "trip_no").agg(
-        F.min("timestamp").alias("start_ts"),
-        F.max("timestamp").alias("end_ts"),
-        F.count("*").alias("messages"),
-        F.max("velocity").alias("peak_velocity"),
-    )
-    valid = _valid(tagged).select("vin", "trip_no", "timestamp", "latitude", "longitude")
-    legs = with_previous(valid, "vin", ["timestamp", "latitude", "longitude"], ["latitude", "longitude", "trip_no"])
-    dist = (
-        legs.where(F.col("prev_trip_no") == F.col("trip_no"))
-        .groupBy("vin", "trip_no")
-        .agg(F.sum(great_circle_km("prev_latitude", "prev_longitude", "latitude", "longitude")).alias("distance_km"))
+    ts, lat, lon = F.col("timestamp"), F.col("latitude"), F.col("longitude")
+    # Equal rows share (vin, day), so one exchange on (vin, day) serves both the
+    # removal of exact repeats and the per-day window below.
+    rows = (
+        silver.where(ts.isNotNull())
+        .withColumn("__b", day_bucket())
+        .repartition("vin", "__b")
+        .distinct()
+        .withColumn("__valid", position_class() == "valid")
     )
-    return summary.join(dist, ["vin", "trip_no"], "left").select(
-        "vin",
-        F.col("trip_no").cast("int"),
-        "start_ts",
-        "end_ts",
-        "messages",
-        "peak_velocity",
-        F.coalesce("distance_km", F.lit(0.0)).alias("distance_km"),
+    w = Window.partitionBy("vin", "__b").orderBy("timestamp", "latitude", "longitude")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_ts = F.lag("timestamp").over(w)
+    d = rows.withColumn("__inner_start", (prev_ts.isNotNull() & ((ts - prev_ts) > gap_ms)).cast("long"))
+    d = d.withColumn("__inner_cum", F.sum("__inner_start").over(upto))
+    position = F.when(F.col("__valid"), F.struct(lat.alias("lat"), lon.alias("lon"), F.col("__inner_cum").alias("cum")))
+    d = d.withColumn("__prev_valid", F.last(position, ignorenulls=True).over(before))
+
+    edges = d.groupBy("vin", "__b").agg(
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.max("__inner_cum").alias("inner_starts"),
+        F.max(
+            F.when(
+                F.col("__valid"),
+                F.struct(ts.alias("ts"), lat.alias("lat"), lon.alias("lon"), F.col("__inner_cum").alias("cum")),
+            )
+        ).alias("last_valid"),
+    )
+    days = Window.partitionBy("vin").orderBy("__b")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("last_ts").over(days)
+    e = edges.withColumn(
+        "__first_start", (prev_last.isNull() | ((F.col("first_ts") - prev_last) > gap_ms)).cast("long")
+    )
+    e = e.withColumn(
+        "__carry", F.coalesce(F.sum(F.col("__first_start") + F.col("inner_starts")).over(earlier), F.lit(0)).cast("long")
+    )
+    last_valid_abs = F.when(
+        F.col("last_valid").isNotNull(),
+        F.struct(
+            F.col("last_valid.lat").alias("lat"),
+            F.col("last_valid.lon").alias("lon"),
+            (F.col("__carry") + F.col("__first_start") + F.col("last_valid.cum")).alias("trip"),
+        ),
+    )
+    e = e.withColumn("__carry_valid", F.last(last_valid_abs, ignorenulls=True).over(earlier)).select(
+        "vin", "__b", "__carry", "__first_start", "__carry_valid"
+    )
+
+    t = d.join(e, ["vin", "__b"])
+    base = F.col("__carry") + F.col("__first_start")
+    trip_no = base + F.col("__inner_cum")
+    prev_lat = F.coalesce(F.col("__prev_valid.lat"), F.col("__carry_valid.lat"))
+    prev_lon = F.coalesce(F.col("__prev_valid.lon"), F.col("__carry_valid.lon"))
+    prev_trip = F.when(F.col("__prev_valid").isNotNull(), base + F.col("__prev_valid.cum")).otherwise(
+        F.col("__carry_valid.trip")
+    )
+    leg = F.when(
+        F.col("__valid") & (prev_trip == F.col("trip_no")), great_circle_km(prev_lat, prev_lon, lat, lon)
+    )
+    return (
+        t.withColumn("trip_no", trip_no)
+        .groupBy("vin", "trip_no")
+        .agg(
+            F.min("timestamp").alias("start_ts"),
+            F.max("timestamp").alias("end_ts"),
+            F.count("*").alias("messages"),
+            F.max("velocity").alias("peak_velocity"),
+            F.coalesce(F.sum(leg), F.lit(0.0)).alias("distance_km"),
+        )
+        .select("vin", F.col("trip_no").cast("int"), "start_ts", "end_ts", "messages", "peak_velocity", "distance_km")
     )
 
 

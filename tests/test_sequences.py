@@ -44,3 +44,53 @@ def test_running_count_matches_window(spark):
     w = Window.partitionBy("vin").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.select("vin", "ts", F.sum(F.col("f").cast("long")).over(w).alias("n"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def _trips_brute_force(rows, gap=600_000):
+    """Direct per-vehicle computation of trips over distinct rows."""
+    import math
+
+    out = {}
+    by_vin = {}
+    for r in set(rows):
+        by_vin.setdefault(r[0], []).append(r)
+    for vin, rs in by_vin.items():
+        rs.sort(key=lambda r: (r[1], r[2] if r[2] is not None else -1e9, r[3] if r[3] is not None else -1e9))
+        trip, prev_ts, prev_valid = 0, None, None
+        for _, ts, la, lo, v in rs:
+            if prev_ts is None or ts - prev_ts > gap:
+                trip += 1
+            prev_ts = ts
+            s = out.setdefault((vin, trip), [ts, ts, 0, None, 0.0])
+            s[0], s[1], s[2] = min(s[0], ts), max(s[1], ts), s[2] + 1
+            s[3] = v if s[3] is None else (max(s[3], v) if v is not None else s[3])
+            valid = la is not None and lo is not None and -90 <= la <= 90 and -180 <= lo <= 180 and not (la == 0 and lo == 0)
+            if valid:
+                if prev_valid is not None and prev_valid[2] == trip:
+                    p1, p2 = math.radians(prev_valid[0]), math.radians(la)
+                    h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(
+                        (math.radians(lo) - math.radians(prev_valid[1])) / 2) ** 2
+                    s[4] += 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+                prev_valid = (la, lo, trip)
+    return out
+
+
+def test_trips_across_midnight_match_brute_force(spark):
+    from fleetlake.operators.timeseries import vehicle_trips
+
+    rnd = random.Random(11)
+    rows = []
+    for vin, n in (("HOT", 500), ("B", 60)):
+        t = 3 * DAY - 2 * 3_600_000  # made-up start two hours before a midnight
+        for _ in range(n):
+            t += rnd.choice([30_000, 60_000, 300_000, 900_000, 0])
+            la = rnd.choice([None, 0.0, 95.0, round(rnd.uniform(40, 41), 4)])
+            lo = 0.0 if la == 0.0 else round(rnd.uniform(10, 11), 4)
+            rows.append((vin, t, la, lo, rnd.choice([None, 10, 50])))
+    rows += rows[:5]  # exact repeats collapse
+    cols = "vin string, timestamp long, latitude double, longitude double, velocity long"
+    df = spark.createDataFrame(rows, cols)
+    got = {(r.vin, r.trip_no): (r.start_ts, r.end_ts, r.messages, r.peak_velocity, round(r.distance_km, 6))
+           for r in vehicle_trips(df).collect()}
+    want = {k: (a, b, c, d, round(e, 6)) for k, (a, b, c, d, e) in _trips_brute_force(rows).items()}
+    assert got == want
