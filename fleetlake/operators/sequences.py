@@ -55,24 +55,32 @@ def with_previous(
 
 
 def running_max_struct(
-    df: DataFrame, key: str, ts: str, value: Column, out: str, bucket: Column | None = None
+    df: DataFrame, key: str, ts: str, value: Column | dict[str, Column], out: str | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
-    """Add ``out``: the maximum of ``value`` over the key's rows with timestamp <= this row's.
+    """Add the maximum of each value over the key's rows with timestamp <= this row's.
 
+    ``value`` is one Column (written to ``out``) or a mapping of output names
+    to Columns, all computed in the same window pass, edge table and join.
     Rows sharing a timestamp see each other (a range frame), so they get the
-    same result. ``value`` is typically a struct whose first field orders it.
+    same result. A value is typically a struct whose first field orders it.
     """
+    values = value if isinstance(value, dict) else {out: value}
     bucket = day_bucket(ts) if bucket is None else bucket
-    d = df.withColumn("__b", bucket).withColumn("__v", value)
+    d = df.withColumn("__b", bucket)
+    for i, (name, v) in enumerate(values.items()):
+        d = d.withColumn(f"__v{i}", v)
     w = Window.partitionBy(key, "__b").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("__within", F.max("__v").over(w))
-    per_bucket = d.groupBy(key, "__b").agg(F.max("__v").alias("__bmax"))
-    before = per_bucket.withColumn(
-        "__carry",
-        F.max("__bmax").over(Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(key, "__b", "__carry")
+    d = d.withColumns({f"__w{i}": F.max(f"__v{i}").over(w) for i in range(len(values))})
+    per_bucket = d.groupBy(key, "__b").agg(*[F.max(f"__v{i}").alias(f"__m{i}") for i in range(len(values))])
+    earlier = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(
+        key, "__b", *[F.max(f"__m{i}").over(earlier).alias(f"__c{i}") for i in range(len(values))]
+    )
     d = d.join(before, [key, "__b"], "left")
-    return d.withColumn(out, F.greatest("__within", "__carry")).drop("__b", "__v", "__within", "__carry")
+    d = d.withColumns({name: F.greatest(f"__w{i}", f"__c{i}") for i, name in enumerate(values)})
+    drop = ["__b"] + [f"__{p}{i}" for i in range(len(values)) for p in ("v", "w", "c")]
+    return d.drop(*drop)
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, out: str, bucket: Column | None = None):

@@ -60,11 +60,16 @@ def state_forward_fill(silver: DataFrame) -> DataFrame:
     The state known at time t is the one at the greatest timestamp <= t,
     ties to the larger value; rows sharing a timestamp share the result.
     """
-    rows = silver.where(F.col("timestamp").isNotNull()).distinct()
+    # One exchange on (vin, day) serves both the removal of exact repeats and the window.
+    rows = (
+        silver.where(F.col("timestamp").isNotNull())
+        .withColumn("__day", day_bucket())
+        .repartition("vin", "__day")
+        .distinct()
+    )
     door = F.when(F.col("front_left_door_state").isNotNull(), F.struct("timestamp", "front_left_door_state"))
     wipers = F.when(F.col("wipers_state").isNotNull(), F.struct("timestamp", "wipers_state"))
-    d = running_max_struct(rows, "vin", "timestamp", door, "__door")
-    d = running_max_struct(d, "vin", "timestamp", wipers, "__wipers")
+    d = running_max_struct(rows, "vin", "timestamp", {"__door": door, "__wipers": wipers}, bucket=F.col("__day"))
     return d.select(
         "vin",
         "timestamp",
