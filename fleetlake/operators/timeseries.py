@@ -198,3 +198,40 @@ def stale_vehicles(silver: DataFrame, as_of_ms: int) -> DataFrame:
     return last.where(silent > 86_400_000).select(
         "vin", "last_timestamp", F.floor(silent / 3_600_000).cast("long").alias("hours_silent")
     )
+
+
+# Speed change per second no road vehicle reaches (30 units/s, about 8 m/s² in km/h).
+MAX_SPEED_CHANGE_PER_S = 30.0
+
+
+def speed_jumps(silver: DataFrame, max_rate: float = MAX_SPEED_CHANGE_PER_S, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
+    """Vehicles whose speed changes implausibly fast between consecutive readings.
+
+    Over the distinct (vin, timestamp, velocity) readings, ordered by time
+    then speed, each consecutive pair less than ``gap_ms`` apart (same trip)
+    and with a positive time step has a rate |dv| / dt (units per second). A
+    pair above ``max_rate`` is a jump, typical of a faulty speed sensor. One
+    row per vin with at least one jump: pairs, jumps, the largest rate and
+    the time of the first jump.
+    """
+    readings = (
+        silver.where(F.col("timestamp").isNotNull() & F.col("velocity").isNotNull())
+        .select("vin", "timestamp", "velocity")
+        .distinct()
+    )
+    d = with_previous(readings, "vin", ["timestamp", "velocity"], ["timestamp", "velocity"])
+    dt = F.col("timestamp") - F.col("prev_timestamp")
+    pair = F.col("prev_timestamp").isNotNull() & (dt > 0) & (dt <= gap_ms)
+    rate = F.when(pair, F.abs(F.col("velocity") - F.col("prev_velocity")) / (dt / F.lit(1000.0)))
+    jump = rate > max_rate
+    return (
+        d.withColumn("rate", rate)
+        .groupBy("vin")
+        .agg(
+            F.count_if(pair).alias("pairs"),
+            F.count_if(jump).alias("jumps"),
+            F.max("rate").alias("max_rate"),
+            F.min(F.when(jump, F.col("timestamp"))).alias("first_jump"),
+        )
+        .where(F.col("jumps") > 0)
+    )

@@ -506,3 +506,16 @@ EXPECTED_SQL.update(
         "incremental_silver_refresh": SILVER_CLEANSE,
     }
 )
+
+SPEED_JUMPS = f"""WITH {SILVER_CTE},
+r AS (SELECT DISTINCT vin, "timestamp", velocity FROM silver WHERE "timestamp" IS NOT NULL AND velocity IS NOT NULL),
+l AS (SELECT vin, "timestamp", velocity, lag("timestamp") OVER w AS pt, lag(velocity) OVER w AS pv
+      FROM r WINDOW w AS (PARTITION BY vin ORDER BY "timestamp", velocity)),
+p AS (SELECT vin, "timestamp", pt IS NOT NULL AND "timestamp" - pt > 0 AND "timestamp" - pt <= 600000 AS pair,
+        CASE WHEN pt IS NOT NULL AND "timestamp" - pt > 0 AND "timestamp" - pt <= 600000
+             THEN abs(velocity - pv) / (("timestamp" - pt) / 1000.0) END AS rate FROM l)
+SELECT vin, count(*) FILTER (WHERE pair) AS pairs, count(*) FILTER (WHERE rate > 30.0) AS jumps,
+  max(rate) AS max_rate, min(CASE WHEN rate > 30.0 THEN "timestamp" END) AS first_jump
+FROM p GROUP BY vin HAVING count(*) FILTER (WHERE rate > 30.0) > 0"""
+
+EXPECTED_SQL["speed_jumps"] = SPEED_JUMPS

@@ -204,6 +204,11 @@ def custom_anomaly_rules(spark: SparkSession, base: str) -> DataFrame:
     rules = {
         **anomalies.default_rules(sv),
         "unbelted_driving": anomalies.unbelted_rule,
+        "speed_jump": lambda sv: timeseries.speed_jumps(sv).select(
+            "vin",
+            F.lit("speed_jump").alias("anomaly_type"),
+            F.concat(F.col("jumps").cast("string"), F.lit(" implausible speed changes")).alias("detail"),
+        ),
         "stuck_speed_sensor": (
             "SELECT vin, min(manufacturer) AS manufacturer, min(model) AS model, min(year) AS year, "
             "'negative_velocity' AS anomaly_type, "
@@ -584,3 +589,8 @@ def incremental_silver_refresh(spark: SparkSession, base: str, cutoff: str = REF
     stored = lake_jobs.read_silver(spark, lake)
     quality.run_checks(stored, quality.silver_checks())
     return stored
+
+
+def speed_jumps(spark: SparkSession, base: str) -> DataFrame:
+    """Vehicles with physically implausible speed changes between consecutive readings."""
+    return timeseries.speed_jumps(silver(spark, base))
