@@ -161,9 +161,14 @@ def hourly_partials_stream(spark, landing: str, out: str, checkpoint: str, max_f
         closing = end <= F.lit(bounds["now"])
         if bounds["before"] is not None:
             closing = closing & (end > F.lit(bounds["before"]))
+        # Hours closing now end in (before, now], so they start at most a day before
+        # ``before``: after the first batch only those dates' peak partitions are read.
+        dates = F.col("date") <= F.to_date(F.lit(bounds["now"]))
+        if bounds["before"] is not None:
+            dates = dates & (F.col("date") >= F.date_sub(F.to_date(F.lit(bounds["before"])), 1))
         closed = (
             spark.read.parquet(f"{out}/peaks")
-            .where(F.col("batch_id") <= batch_id)
+            .where((F.col("batch_id") <= batch_id) & dates)
             .groupBy("date", "hour", "vin")
             .agg(F.max("peak").alias("velocity"))
             .where(closing)
