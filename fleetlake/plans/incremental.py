@@ -8,6 +8,7 @@ that a job never overwrites files its own plan is still reading.
 
 from __future__ import annotations
 
+import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,43 +79,71 @@ def rebuild_silver_partitions(spark: SparkSession, lake: LakePaths, new_bronze_r
     return len(touched)
 
 
-def compact_partitions(spark: SparkSession, table_path: str, schema, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Rewrite each (date, hour) partition of a table into files of about ``target_bytes``.
+_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-    Each partition is rewritten into a staging folder under the table root
-    (hidden from readers by its ``_`` prefix), then swapped in by two
-    directory renames: the old folder out to ``_replaced-<run>`` (kept for
-    a retention job to clear), the new one in. Rows and their partitions are
-    unchanged. Returns the number of partitions rewritten.
+
+def _partition_value(name: str):
+    value = urllib.parse.unquote(name.split("=", 1)[1])
+    return None if value == _DEFAULT_PARTITION else value
+
+
+def _data_files(fs, folder):
+    files = [f for f in fs.listStatus(folder) if f.isFile() and not f.getPath().getName().startswith((".", "_"))]
+    return len(files), sum(f.getLen() for f in files)
+
+
+def compact_partitions(
+    spark: SparkSession, table_path: str, schema, target_bytes: int = 128 * 1024 * 1024, min_files: int = 2
+) -> int:
+    """Rewrite the fragmented (date, hour) partitions of a table into files of about ``target_bytes``.
+
+    A partition is fragmented when it holds at least ``min_files`` data
+    files averaging under ``target_bytes``; only those partitions are read
+    (a semi-join on the partition list) and rewritten. Each is written into
+    a staging folder under the table root (hidden from readers by its ``_``
+    prefix), then swapped in by two directory renames: the old folder out
+    to ``_replaced-<run>`` (kept for a retention job to clear), the new one
+    in. Rows and their partitions are unchanged. Returns the number of
+    partitions rewritten.
     """
     fs, root = hadoop_fs(spark, table_path)
     jvm = spark.sparkContext._jvm
     run = uuid.uuid4().hex[:12]
     staging = f"{table_path}/_compaction-{run}"
-    table = spark.read.schema(schema).parquet(table_path)
-    sizes = {}
+    candidates = {}
     for date_dir in fs.listStatus(root):
         name = date_dir.getPath().getName()
         if not date_dir.isDirectory() or not name.startswith("date="):
             continue
         for hour_dir in fs.listStatus(date_dir.getPath()):
             if hour_dir.isDirectory() and hour_dir.getPath().getName().startswith("hour="):
-                summary = fs.getContentSummary(hour_dir.getPath())
-                sizes[(name, hour_dir.getPath().getName())] = (summary.getLength(), summary.getFileCount())
-    if not sizes:
+                files, size = _data_files(fs, hour_dir.getPath())
+                if files >= min_files and size / files < target_bytes:
+                    candidates[(name, hour_dir.getPath().getName())] = size
+    if not candidates:
         return 0
-    total_bytes = sum(b for b, _ in sizes.values())
-    total_rows = table.count()
-    rows_per_file = max(1, int(target_bytes * total_rows / max(total_bytes, 1)))
+    keys = spark.createDataFrame(
+        [
+            (_partition_value(d), None if _partition_value(h) is None else int(_partition_value(h)))
+            for d, h in candidates
+        ],
+        "d string, h int",
+    ).select(F.col("d").cast("date").alias("d"), "h")
+    table = spark.read.schema(schema).parquet(table_path)
+    fragmented = table.join(
+        keys, table["date"].eqNullSafe(keys["d"]) & table["hour"].eqNullSafe(keys["h"]), "left_semi"
+    )
+    rows = fragmented.count()
+    rows_per_file = max(1, int(target_bytes * rows / max(sum(candidates.values()), 1)))
     (
-        table.hint("rebalance", "date", "hour")
+        fragmented.hint("rebalance", "date", "hour")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy("date", "hour")
         .parquet(staging)
     )
     moved = 0
-    for (date_name, hour_name) in sizes:
+    for date_name, hour_name in candidates:
         src = jvm.org.apache.hadoop.fs.Path(f"{staging}/{date_name}/{hour_name}")
         dst = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{date_name}/{hour_name}")
         old_parent = jvm.org.apache.hadoop.fs.Path(f"{table_path}/_replaced-{run}/{date_name}")
