@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.time import utc_date, utc_hour
-from fleetlake.schema import BRONZE_COLUMNS, PARTITION_COLUMNS
+from fleetlake.schema import BRONZE, PARTITION_COLUMNS
 
 # Rows per Parquet file when writing partitioned tables; keeps files near
 # 100 MB for telemetry rows while letting a hot hour spread over many files.
@@ -24,8 +24,17 @@ def with_utc_partitions(messages: DataFrame, ts: str = "timestamp") -> DataFrame
 
 
 def to_bronze(messages: DataFrame) -> DataFrame:
-    """Delivered messages as bronze rows: every column unchanged, plus the partitions."""
-    return with_utc_partitions(messages).select(*BRONZE_COLUMNS)
+    """Delivered messages as bronze rows: every column unchanged, plus the partitions.
+
+    Delivery columns a source does not provide (the message API itself
+    sends only the twelve message fields) are NULL of their declared type.
+    """
+    present = set(messages.columns)
+    cols = [
+        F.col(f.name) if f.name in present or f.name in PARTITION_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in BRONZE.fields
+    ]
+    return with_utc_partitions(messages).select(*cols)
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:

@@ -70,13 +70,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------- bronze
 
 
-def bronze_ingest(messages: DataFrame, lake: LakePaths) -> bronze_ops.IngestSummary:
+def bronze_ingest(messages: DataFrame, lake: LakePaths, replayable: bool = True) -> bronze_ops.IngestSummary:
     """Append delivered messages to bronze unchanged, with their UTC partitions.
 
-    Returns the rows and (date, hour) partitions of the batch. The counts are
-    taken from the batch itself; nothing is dropped or deduplicated.
+    Returns the rows and (date, hour) partitions of the batch; nothing is
+    dropped or deduplicated. A batch that cannot be read twice with the same
+    result (``replayable=False``, e.g. straight from the message API) is
+    first checkpointed to the shared folder, so the append and the counts
+    come from the same single fetch.
     """
     rows = bronze_ops.to_bronze(messages)
+    if not replayable:
+        from fleetlake.session import shared_folder
+
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
     bronze_ops.append_bronze(rows, lake.bronze)
     summary = bronze_ops.summarize_batch(rows)
     log.info("bronze: %d rows across %d partitions", summary.rows, summary.partitions)
@@ -158,6 +166,7 @@ def lake_refresh(
     skip_bronze: bool = False,
     skip_silver: bool = False,
     skip_gold: bool = False,
+    replayable: bool = True,
 ) -> list[tuple[str, int]]:
     """Bronze append (never scoped), silver cleanse (scoped), gold refresh (date only).
 
@@ -169,7 +178,7 @@ def lake_refresh(
     if not skip_bronze:
         if messages is None:
             raise ValueError("bronze needs a batch of messages")
-        steps.append(("bronze", bronze_ingest(messages, lake).rows))
+        steps.append(("bronze", bronze_ingest(messages, lake, replayable).rows))
     if not skip_silver:
         steps.append(("silver", silver_cleanse(spark, lake, date, hour)))
     if not skip_gold:

@@ -40,3 +40,34 @@ def test_source_fails_on_http_error(spark):
     df = read_messages(spark, "http://api/fail", total=10, batch_size=5, transport="tests.test_http_source:stub_get")
     with pytest.raises(Exception, match="503"):
         df.collect()
+
+
+def test_concurrency_cap_keeps_every_request(spark):
+    from fleetlake.sources.http_api import MessageApiReader
+
+    reader = MessageApiReader({"total": "2500", "batch_size": "1000", "max_concurrent_requests": "2"})
+    parts = reader.partitions()
+    assert len(parts) == 2
+    assert sorted(r for p in parts for r in p.requests) == [(0, 1000), (1, 1000), (2, 500)]
+    df = read_messages(spark, "http://api", total=2500, batch_size=1000, transport="tests.test_http_source:stub_get",
+                       max_concurrent_requests=2)
+    assert df.rdd.getNumPartitions() == 2 and df.count() == 6
+
+
+def test_unreplayable_batch_is_landed_once(spark, tmp_path):
+    from fleetlake.plans import lake
+
+    CALLS.clear()
+    df = read_messages(spark, "http://api", total=3000, batch_size=1000, transport="tests.test_http_source:counting_get")
+    summary = lake.bronze_ingest(df, lake.LakePaths(str(tmp_path)), replayable=False)
+    stored = lake.read_bronze(spark, lake.LakePaths(str(tmp_path)))
+    assert summary.rows == stored.count()
+    assert summary.partitions == stored.select("date", "hour").distinct().count()
+
+
+def counting_get(url, amount, timeout, index):
+    """Made-up replies of a random size on every call, like an API without a cursor."""
+    import random
+
+    msgs = [{"vin": f"R{index}-{k}", "timestamp": random.randrange(10**12, 2 * 10**12)} for k in range(random.randrange(1, 400))]
+    return json.dumps(msgs)
