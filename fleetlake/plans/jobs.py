@@ -486,17 +486,17 @@ def _responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def json_response_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Parse landed bodies; quarantine the bad ones; append parsed messages to bronze."""
+    """Parse landed bodies; quarantine the bad ones; append parsed messages to bronze.
+
+    The bronze rows keep the reply's response_id, position and landed_at
+    beside the message fields, so the parsed messages are written once.
+    """
     responses = _responses(spark, base)
     lake = new_lake(spark, "json-ingest")
-    responses_out = f"{lake.quarantine}/responses"
-    responses.transform(responses_mod.quarantined).write.mode("append").parquet(responses_out)
+    responses_mod.quarantined(responses).write.mode("append").parquet(f"{lake.quarantine}/responses")
     parsed = responses_mod.parse_messages(responses)
-    parsed_out = f"{lake.root}/parsed_messages"
-    parsed.write.mode("overwrite").parquet(parsed_out)
-    stored = spark.read.parquet(parsed_out)
-    bronze_ops.append_bronze(bronze_ops.with_utc_partitions(stored), lake.bronze)
-    return stored
+    bronze_ops.write_partitioned(bronze_ops.with_utc_partitions(parsed), lake.bronze, "append")
+    return spark.read.parquet(lake.bronze).select(*parsed.columns)
 
 
 def response_quarantine(spark: SparkSession, base: str) -> DataFrame:
