@@ -29,8 +29,15 @@ def _bucketed(partial: DataFrame, buckets: int) -> DataFrame:
 
 
 def write_state(partial: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Store a partial last-state table, hash-partitioned by vin into ``buckets`` folders."""
-    _bucketed(partial, buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    """Store a partial last-state table, hash-partitioned by vin into ``buckets`` folders,
+    replacing any table at ``path`` as a whole."""
+    (
+        _bucketed(partial, buckets)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:

@@ -71,3 +71,24 @@ def test_fastest_report_for_one_date_replaces_report(spark, tmp_path):
     assert lake.top_fastest_report(spark, paths) == 2
     assert lake.top_fastest_report(spark, paths, date="2026-03-17") == 1
     assert lake.top_fastest_report(spark, paths, date="2026-01-01") == 0
+
+
+def test_state_table_is_replaced_whole_and_upserted_exactly(spark, tmp_path):
+    from fleetlake.operators import last_state
+    from fleetlake.operators import silver as silver_ops
+    from fleetlake.operators import bronze as bronze_ops
+    from fleetlake.plans import incremental
+
+    def silver(rows):
+        return silver_ops.cleanse(bronze_ops.to_bronze(batch(spark, rows)))
+
+    path = str(tmp_path / "state")
+    incremental.write_state(last_state.partial_state(silver([dict(vin="OLD", timestamp=1, fetch_id=1)])), path)
+    first = silver([dict(vin="A", timestamp=5, frontLeftDoorState="LOCKED", fetch_id=1)])
+    incremental.write_state(last_state.partial_state(first), path)
+    incremental.upsert_state(spark, path, silver([
+        dict(vin="A", timestamp=3, frontLeftDoorState="AJAR", wipersState=True, fetch_id=2),
+        dict(vin="B", timestamp=None, wipersState=False, fetch_id=2),
+    ]))
+    got = sorted(map(tuple, incremental.final_state(spark, path).collect()), key=repr)
+    assert got == [("A", 5, "LOCKED", True), ("B", None, None, False)]
