@@ -13,14 +13,23 @@ GAP_MS = 3_600_000
 TRIP_GAP_MS = 600_000
 
 
+def _distinct_by_day(rows: DataFrame) -> DataFrame:
+    """Distinct rows with their UTC day ``__day``, hash-partitioned by (vin, day).
+
+    Equal rows share (vin, day), so this one exchange serves both the
+    removal of repeats and the per-day windows that follow.
+    """
+    return rows.withColumn("__day", day_bucket()).repartition("vin", "__day").distinct()
+
+
 def door_state_changes(silver: DataFrame) -> DataFrame:
     """Each change of a vehicle's front-left door state, over distinct (vin, timestamp, state)."""
-    triples = (
-        silver.where(F.col("timestamp").isNotNull() & F.col("front_left_door_state").isNotNull())
-        .select("vin", "timestamp", F.col("front_left_door_state").alias("state"))
-        .distinct()
+    triples = _distinct_by_day(
+        silver.where(F.col("timestamp").isNotNull() & F.col("front_left_door_state").isNotNull()).select(
+            "vin", "timestamp", F.col("front_left_door_state").alias("state")
+        )
     )
-    d = with_previous(triples, "vin", ["timestamp", "state"], ["state"])
+    d = with_previous(triples, "vin", ["timestamp", "state"], ["state"], bucket=F.col("__day"))
     return d.where(F.col("prev_state").isNotNull() & (F.col("prev_state") != F.col("state"))).select(
         "vin", "timestamp", F.col("prev_state").alias("previous_state"), F.col("state").alias("new_state")
     )
@@ -28,8 +37,8 @@ def door_state_changes(silver: DataFrame) -> DataFrame:
 
 def reporting_gaps(silver: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Every silence longer than ``gap_ms`` between a vehicle's consecutive distinct timestamps."""
-    stamps = silver.where(F.col("timestamp").isNotNull()).select("vin", "timestamp").distinct()
-    d = with_previous(stamps, "vin", ["timestamp"], ["timestamp"])
+    stamps = _distinct_by_day(silver.where(F.col("timestamp").isNotNull()).select("vin", "timestamp"))
+    d = with_previous(stamps, "vin", ["timestamp"], ["timestamp"], bucket=F.col("__day"))
     gap = F.col("timestamp") - F.col("prev_timestamp")
     return d.where(gap > gap_ms).select(
         "vin", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"), gap.alias("gap_ms")
@@ -174,12 +183,13 @@ def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
 
 def daily_distance(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     """Distance per vehicle and UTC day, adding each within-trip leg to the later row's day."""
-    valid = (
-        _valid(silver.where(F.col("timestamp").isNotNull()))
-        .select("vin", "timestamp", "latitude", "longitude")
-        .distinct()
+    valid = _distinct_by_day(
+        _valid(silver.where(F.col("timestamp").isNotNull())).select("vin", "timestamp", "latitude", "longitude")
+    )
+    legs = with_previous(
+        valid, "vin", ["timestamp", "latitude", "longitude"], ["timestamp", "latitude", "longitude"],
+        bucket=F.col("__day"),
     )
-    legs = with_previous(valid, "vin", ["timestamp", "latitude", "longitude"], ["timestamp", "latitude", "longitude"])
     leg_km = F.when(
         F.col("prev_timestamp").isNotNull() & ((F.col("timestamp") - F.col("prev_timestamp")) <= gap_ms),
         great_circle_km("prev_latitude", "prev_longitude", "latitude", "longitude"),
@@ -214,12 +224,12 @@ def speed_jumps(silver: DataFrame, max_rate: float = MAX_SPEED_CHANGE_PER_S, gap
     row per vin with at least one jump: pairs, jumps, the largest rate and
     the time of the first jump.
     """
-    readings = (
-        silver.where(F.col("timestamp").isNotNull() & F.col("velocity").isNotNull())
-        .select("vin", "timestamp", "velocity")
-        .distinct()
+    readings = _distinct_by_day(
+        silver.where(F.col("timestamp").isNotNull() & F.col("velocity").isNotNull()).select(
+            "vin", "timestamp", "velocity"
+        )
     )
-    d = with_previous(readings, "vin", ["timestamp", "velocity"], ["timestamp", "velocity"])
+    d = with_previous(readings, "vin", ["timestamp", "velocity"], ["timestamp", "velocity"], bucket=F.col("__day"))
     dt = F.col("timestamp") - F.col("prev_timestamp")
     pair = F.col("prev_timestamp").isNotNull() & (dt > 0) & (dt <= gap_ms)
     rate = F.when(pair, F.abs(F.col("velocity") - F.col("prev_velocity")) / (dt / F.lit(1000.0)))
