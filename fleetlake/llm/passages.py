@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,6 +135,27 @@ def find_passages(
     return found.select(id_col, "n_words", "spans", n_hit.alias("n_hit"), "items")
 
 
+def without_passages(
+    docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text repeats no benchmark passage."""
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    for part in _benchmark_parts(benchmark, item_col, item_text_col):
+        docs = docs.where(_clean(part)(text))
+    return docs
+
+
+def _clean(part: list[tuple[str, bytes]]):
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tables = pattern_tables(part)
+        for texts in batches:
+            words = map(words_of, texts)
+            yield pd.Series([not any(next(t.occurrences(w), None) for t in tables) for w in words], dtype=bool)
+
+    return clean
+
+
 def _search(part: list[tuple[str, bytes]], window: int, schema: StructType, *, keep_text: bool):
     """Function for mapInArrow that adds the occurrences of one part's patterns."""
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import packing, passages, records, simhash
+from fleetlake.llm import line_spread, packing, passages, pseudonyms, records, rules, simhash
 from fleetlake.llm.tokens import load_tokenizer
 from fleetlake.session import new_run_folder
 from fleetlake.sources.tables import table_path
@@ -23,6 +23,12 @@ def tokenizer(name: str) -> str:
     return load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Measure every document and judge it by the base rules and the isolation forest."""
+    docs = table(spark, base, "documents")
+    return rules.judge_documents(docs, rules.fit_forest(docs, table(spark, base, "labels")))
+
+
 def token_records(spark: SparkSession, base: str) -> DataFrame:
     """Write every document's ids as binary records and summarise what reads back."""
     folder = new_run_folder(spark, "token-records")
@@ -61,3 +67,14 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
+    """Cut lines that many sites share from every document."""
+    return line_spread.remove_boilerplate(table(spark, base, "documents")).select("doc_id", "source", "text")
+
+
+def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Replace personal values in every document by pseudonyms, under the session's key."""
+    key = spark.conf.get("spark.fleetlake.pseudonymKey", "key for trial runs")
+    return pseudonyms.pseudonymise(table(spark, base, "documents"), key).select("doc_id", "text")
