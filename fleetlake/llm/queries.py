@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import line_spread, packing, passages, pseudonyms, records, rules, simhash
+from fleetlake.llm import context_tree, line_spread, packing, passages, pseudonyms, records, rules, simhash
 from fleetlake.llm.tokens import load_tokenizer
 from fleetlake.session import new_run_folder
 from fleetlake.sources.tables import table_path
@@ -78,3 +78,11 @@ def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
     """Replace personal values in every document by pseudonyms, under the session's key."""
     key = spark.conf.get("spark.fleetlake.pseudonymKey", "key for trial runs")
     return pseudonyms.pseudonymise(table(spark, base, "documents"), key).select("doc_id", "text")
+
+
+def context_tree_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document with a model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = context_tree.score_documents(table(spark, base, "documents"), held_out)
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    return scores.select("doc_id", held_out.alias("held_out"), *columns)
