@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import context_tree, line_spread, packing, passages, pseudonyms, records, rules, simhash
+from fleetlake.llm import context_tree, licences, line_spread, packing, passages, pseudonyms, records, rules, simhash
+from fleetlake.llm.licence_texts import LICENCE_TEXTS
 from fleetlake.llm.tokens import load_tokenizer
 from fleetlake.session import new_run_folder
 from fleetlake.sources.tables import table_path
@@ -86,3 +87,9 @@ def context_tree_scores(spark: SparkSession, base: str) -> DataFrame:
     scores = context_tree.score_documents(table(spark, base, "documents"), held_out)
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     return scores.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def licence_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Find known licence texts and notices in every document."""
+    known = licences.known_digests(spark.createDataFrame(LICENCE_TEXTS, "licence string, text string"))
+    return licences.find_licences(table(spark, base, "documents"), known)
