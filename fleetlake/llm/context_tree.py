@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField
 from fleetlake.llm.batches import checkpointed, id_field, map_documents
 
 #: Bytes of context, and the end mark, which never occurs in a word.
-DEPTH = 4
+DEPTH = 6
 END = b"\n"
 
 #: Words counted in a task before its counts are passed on.
