@@ -17,6 +17,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from dataclasses import fields as dataclass_fields
 from itertools import repeat
 
 import numpy as np
@@ -31,6 +33,9 @@ from fleetlake.llm.batches import checkpointed, id_field, map_documents
 DEPTH = 6
 END = b"\n"
 
+#: Bytes of context that the shared top of the tree has.
+SHARED = 2
+
 #: Words counted in a task before its counts are passed on.
 COUNTED_WORDS = 400_000
 
@@ -106,62 +111,106 @@ def _spelling_counts(words: DataFrame, depth: int) -> DataFrame:
     return words.mapInArrow(spell, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """ln Gamma by Stirling's series, seven steps up, where it is exact to ten digits."""
     far = x + 7
-    product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6)
-    series = 1 / (12 * far) - 1 / (360 * far * far * far) + 1 / (1260 * far * far * far * far * far)
-    return (far - 0.5) * F.ln(far) - far + 0.5 * math.log(2 * math.pi) + series - F.ln(product)
+    series = 1 / (12 * far) - 1 / (360 * far**3) + 1 / (1260 * far**5)
+    steps = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5) * (x + 6))
+    return (far - 0.5) * np.log(far) - far + 0.5 * math.log(2 * math.pi) + series - steps
+
+
+@dataclass
+class Level:
+    """The decisions of all contexts of one length: key = context << 8 | node of the byte's binary tree."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    #: ln of the weighted probability, and the weight of this length against longer contexts.
+    weighted: np.ndarray
+    stay: np.ndarray
+    #: For each decision its place in the next shorter level.
+    above: np.ndarray | None = None
+
+    def one(self) -> np.ndarray:
+        return (self.ones + 0.5) / (self.zeros + self.ones + 1.0)
 
 
-def _log_estimate(zeros: Column, ones: Column) -> Column:
+def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """ln of the Krichevsky-Trofimov probability of a sequence with these counts."""
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1.0)
 
 
-def _decisions(codes: DataFrame) -> DataFrame:
-    """Eight rows per (context, byte): the node of the byte's binary tree and the way taken."""
-    node = F.expr("shiftleft(1, level) + shiftright(code & 255, 8 - level)").cast("int")
-    one = F.expr("shiftright(code & 255, 7 - level) & 1").cast("int")
-    split = codes.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
-    return split.select("code", "n", F.shiftright("code", 8).alias("context"), node.alias("node"), one.alias("one"))
+def deepest_level(codes: np.ndarray, n: np.ndarray) -> tuple[Level, np.ndarray, np.ndarray]:
+    """The longest contexts; for each (context, byte) the places of its eight decisions, and the ways taken."""
+    byte, bits = codes & 255, np.arange(8)[:, None]
+    nodes, taken = (1 << bits) | (byte >> (8 - bits)), (byte >> (7 - bits)) & 1
+    keys, place = np.unique((codes & ~255) | nodes, return_inverse=True)
+    place = place.reshape(nodes.shape)
+    zeros = np.bincount(place.ravel(), (n * (1 - taken)).ravel(), len(keys))
+    ones = np.bincount(place.ravel(), (n * taken).ravel(), len(keys))
+    return Level(keys, zeros, ones, log_estimate(zeros, ones), np.ones(len(keys))), place, taken
+
+
+def climb(level: Level, depth: int, stop: int) -> list[Level]:
+    """The level of ``depth`` bytes of context and all shorter ones down to ``stop`` bytes."""
+    levels = [level]
+    for length in range(depth - 1, stop - 1, -1):
+        keys, above = np.unique(level.keys & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        level.above = above
+        zeros, ones, below = (np.bincount(above, x, len(keys)) for x in (level.zeros, level.ones, level.weighted))
+        own = log_estimate(zeros, ones)
+        weighted = np.logaddexp(own, below) - math.log(2)
+        level = Level(keys, zeros, ones, weighted, np.exp(own - math.log(2) - weighted))
+        levels.append(level)
+    return levels
+
+
+def descend(levels: list[Level], one: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Carry the mixture of the last, shortest level to the first: probability of a one so far, and weight left."""
+    for level in reversed(levels[:-1]):
+        one, left = one[level.above], left[level.above]
+        one, left = one + left * level.stay * level.one(), left * (1 - level.stay)
+    return one, left
 
 
 def spelling_costs(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
     """(code, cost): the log10 probability of every (context, byte) pair under the weighted tree.
 
-    Levels are summed upwards from the deepest contexts, each a grouped
-    aggregate of the one below, and the mixture is carried down again by one
-    join per level.
+    The tree is cut at contexts of SHARED bytes. Each subtree below lies in
+    one task, which weighs it from its leaves up. The part above has at most
+    256 ** SHARED contexts however large the corpus is; it is weighed by
+    itself and travels back to the tasks, which complete the mixture.
     """
     pairs = checkpointed(_spelling_counts(words, depth))
-    decisions = _decisions(pairs)
-    zeros, ones = F.sum(F.when(F.col("one") == 0, F.col("n")).otherwise(0)), F.sum(F.col("n") * F.col("one"))
-    level = decisions.groupBy("context", "node").agg(zeros.alias("zeros"), ones.alias("ones"))
-    estimate = _log_estimate(F.col("zeros"), F.col("ones"))
-    levels = [checkpointed(level.withColumn("weighted", estimate).withColumn("stay", F.lit(1.0)))]
-    for bytes_left in reversed(range(depth)):
-        context = F.col("context").bitwiseAND(F.lit((1 << 8 * bytes_left) - 1)).alias("context")
-        sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]
-        level = levels[-1].groupBy(context, "node").agg(*sums).withColumn("own", estimate)
-        larger, gap = F.greatest("own", "weighted"), F.abs(F.col("own") - F.col("weighted"))
-        mixed = larger + F.log1p(F.exp(-gap)) - math.log(2)
-        stay = 1 / (1 + F.exp(F.col("weighted") - F.col("own")))
-        levels.append(checkpointed(level.select("context", "node", "zeros", "ones", mixed.alias("weighted"), stay.alias("stay"))))
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
-    mixture = levels[-1].select("context", "node", (F.col("stay") * one).alias("one_so_far"), (1 - F.col("stay")).alias("left"))
-    for bytes_seen, level in enumerate(reversed(levels[:-1]), 1):
-        above = F.col("context").bitwiseAND(F.lit((1 << 8 * (bytes_seen - 1)) - 1))
-        parents = mixture.withColumnRenamed("context", "parent")
-        joined = level.withColumn("parent", above).join(parents, ["parent", "node"])
-        mixture = joined.select(
-            "context",
-            "node",
-            (F.col("one_so_far") + F.col("left") * F.col("stay") * one).alias("one_so_far"),
-            (F.col("left") * (1 - F.col("stay"))).alias("left"),
-        )
-    taken = F.when(F.col("one") == 1, F.col("one_so_far")).otherwise(1 - F.col("one_so_far"))
-    return decisions.join(mixture, ["context", "node"]).groupBy("code").agg(F.sum(F.log10(taken)).alias("cost"))
+    subtree = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    dealt = pairs.repartition(subtree)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[Level], np.ndarray, np.ndarray]:
+        table = pa.Table.from_batches(batches, schema=pa.schema([("code", pa.int64()), ("n", pa.int64())]))
+        codes = table["code"].to_numpy()
+        level, place, taken = deepest_level(codes, table["n"].to_numpy())
+        return codes, climb(level, depth, SHARED), place, taken
+
+    def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = weigh(batches)[1][-1]
+        yield pa.RecordBatch.from_pydict({f.name: getattr(top, f.name) for f in dataclass_fields(Level)[:5]})
+
+    top = dealt.mapInArrow(tops, "keys long, zeros double, ones double, weighted double, stay double").toPandas()
+    top = top.sort_values("keys")
+    levels = climb(Level(*(top[c].to_numpy() for c in top.columns)), SHARED, 0)
+    one, left = descend(levels, levels[-1].stay * levels[-1].one(), 1 - levels[-1].stay)
+    keys = levels[0].keys
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, levels, place, taken = weigh(batches)
+        if len(codes):
+            known = np.searchsorted(keys, levels[-1].keys)
+            ones, _ = descend(levels, one[known], left[known])
+            cost = np.log10(np.where(taken == 1, ones[place], 1 - ones[place])).sum(axis=0)
+            yield pa.RecordBatch.from_pydict({"code": codes, "cost": cost})
+
+    return dealt.mapInArrow(price, "code long, cost double")
 
 
 def word_scores(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
