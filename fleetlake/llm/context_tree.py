@@ -196,9 +196,9 @@ def spelling_costs(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
         top = weigh(batches)[1][-1]
         yield pa.RecordBatch.from_pydict({f.name: getattr(top, f.name) for f in dataclass_fields(Level)[:5]})
 
-    top = dealt.mapInArrow(tops, "keys long, zeros double, ones double, weighted double, stay double").toPandas()
-    top = top.sort_values("keys")
-    levels = climb(Level(*(top[c].to_numpy() for c in top.columns)), SHARED, 0)
+    top = dealt.mapInArrow(tops, "keys long, zeros double, ones double, weighted double, stay double").toArrow()
+    top = top.sort_by("keys")
+    levels = climb(Level(*(column.to_numpy() for column in top.columns)), SHARED, 0)
     one, left = descend(levels, levels[-1].stay * levels[-1].one(), 1 - levels[-1].stay)
     keys = levels[0].keys
 
@@ -223,7 +223,7 @@ def word_scores(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
     passes = max(1, -(-costs.count() // COSTS_PER_PASS))
     scored = words.select("word", "n", F.lit(0.0).alias("score"))
     for number in range(passes):
-        part = costs.where(F.pmod(F.xxhash64("code"), F.lit(passes)) == number).orderBy("code").toPandas()
+        part = costs.where(F.pmod(F.xxhash64("code"), F.lit(passes)) == number).toArrow().sort_by("code")
         scored = scored.mapInArrow(_add_costs(part["code"].to_numpy(), part["cost"].to_numpy(), depth), scored.schema)
     return scored
 
@@ -259,8 +259,8 @@ def score_documents(
     total, known = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("n") + 0.5) / ((total or 0) + 0.5 * (known + 1)))
     scored = checkpointed(word_scores(words, depth=depth).withColumn("base", base))
-    top = scored.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    frequent = {bytes(word): place for place, word in enumerate(top["word"])}
+    top = scored.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = {word: place for place, word in enumerate(top["word"].to_pylist())}
     shared = docs.sparkSession.sparkContext.broadcast(
         (frequent, np.append(top["base"].to_numpy(), 0.0), np.append(top["score"].to_numpy(), 0.0))
     )
