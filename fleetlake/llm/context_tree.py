@@ -240,6 +240,18 @@ def _add_costs(codes: np.ndarray, costs: np.ndarray, depth: int):
     return add
 
 
+def _frequent(words: DataFrame) -> DataFrame:
+    """The most frequent training words, FREQUENT_WORDS at most: whole classes of similar counts."""
+    count_class = F.floor(F.log("n") * 16)
+    left, lowest = FREQUENT_WORDS, None
+    for found, size in words.where("n > 0").groupBy(count_class.alias("c")).count().orderBy(F.desc("c")).collect():
+        left -= size
+        if left < 0:
+            break
+        lowest = found
+    return words.where("n > 0").where(count_class >= lowest if lowest is not None else F.lit(False))
+
+
 def score_documents(
     docs: DataFrame, held_out: Column, *, depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -259,7 +271,7 @@ def score_documents(
     total, known = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("n") + 0.5) / ((total or 0) + 0.5 * (known + 1)))
     scored = checkpointed(word_scores(words, depth=depth).withColumn("base", base))
-    top = scored.where("n > 0").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    top = _frequent(scored).toArrow()
     frequent = {word: place for place, word in enumerate(top["word"].to_pylist())}
     shared = docs.sparkSession.sparkContext.broadcast(
         (frequent, np.append(top["base"].to_numpy(), 0.0), np.append(top["score"].to_numpy(), 0.0))

@@ -181,8 +181,8 @@ def fit_forest(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     measured = _measure(texts, "good", "text").toPandas()
     rates = np.array(measured["rates"].tolist(), float).reshape(-1, len(RATES))
-    passed = [not base_fails(counts[0], counts[4]) for counts in measured["counts"]]
-    good = measured["good"].to_numpy() == 1
+    passed = np.array([not base_fails(counts[0], counts[4]) for counts in measured["counts"]], bool)
+    good = np.array(measured["good"] == 1, bool)
     return grow_forest(rates[good & passed], rates[~good & passed])
 
 
