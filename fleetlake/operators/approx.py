@@ -80,7 +80,7 @@ def approx_manufacturer_quantiles(silver: DataFrame) -> DataFrame:
 
 
 def robust_velocity_threshold(
-    spark: SparkSession, silver: DataFrame, q: float = 0.95, factor: float = 2.0, max_iterations: int = 10_000
+    spark: SparkSession, silver: DataFrame, q: float = 0.95, factor: float = 2.0
 ) -> DataFrame:
     """Repeat threshold = factor * p``q`` over the speeds at most the previous threshold.
 
@@ -98,7 +98,7 @@ def robust_velocity_threshold(
     kept = int(total)
     iterations = 0
     threshold = None
-    while iterations < max_iterations:
+    while True:  # every step removes a speed or is the last
         row = current.agg(
             (F.percentile("velocity", F.lit(q), F.col("n")) * F.lit(factor)).cast("double").alias("t")
         ).first()

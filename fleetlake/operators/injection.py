@@ -110,8 +110,11 @@ def injection_hits(
 
 
 def sort_hits(hits: DataFrame) -> DataFrame:
-    """Report order: date, hour, violating_column, NULLs last."""
-    return hits.orderBy(F.asc_nulls_last("date"), F.asc_nulls_last("hour"), F.asc_nulls_last("violating_column"))
+    """Report order: date, hour, violating_column, then vin and timestamp, NULLs last.
+
+    The last two let Spark range the hits of one busy hour over many tasks.
+    """
+    return hits.orderBy(*map(F.asc_nulls_last, ("date", "hour", "violating_column", "vin", "timestamp")))
 
 
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from fleetlake.operators import last_state
 from fleetlake.operators import silver as silver_ops
 from fleetlake.operators.bronze import write_partitioned
 from fleetlake.plans.lake import LakePaths, read_bronze, read_silver
+from fleetlake.schema import SILVER
 from fleetlake.session import hadoop_fs, shared_folder
 
 # Hash buckets of a keyed state table: an upsert rewrites only the buckets its keys fall in.
@@ -41,7 +42,9 @@ def write_state(partial: DataFrame, path: str, buckets: int = STATE_BUCKETS) ->
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The stored state, read with its declared schema: a table without rows has no file to infer it from."""
+    empty = spark.createDataFrame([], SILVER)
+    return spark.read.schema(_bucketed(last_state.partial_state(empty), STATE_BUCKETS).schema).parquet(path)
 
 
 def upsert_state(spark: SparkSession, path: str, new_silver: DataFrame, buckets: int = STATE_BUCKETS) -> None:
@@ -157,8 +160,12 @@ def compact_partitions(
         if not fs.exists(src):
             continue
         fs.mkdirs(old_parent)
-        fs.rename(dst, jvm.org.apache.hadoop.fs.Path(old_parent, hour_name))
-        fs.rename(src, dst)
+        old = jvm.org.apache.hadoop.fs.Path(old_parent, hour_name)
+        if not fs.rename(dst, old):
+            raise OSError(f"cannot set {dst} aside; the compacted files are in {staging}")
+        if not fs.rename(src, dst):
+            fs.rename(old, dst)
+            raise OSError(f"cannot replace {dst}; the compacted files are in {staging}")
         moved += 1
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return moved

@@ -64,12 +64,12 @@ def silver(spark: SparkSession, base: str) -> DataFrame:
 def enabled_patterns(spark: SparkSession, base: str) -> list[str]:
     """Enabled scan patterns, in pattern_id order (a small configuration table)."""
     rows = read_table(spark, base, "scan_patterns").where("enabled").orderBy("pattern_id").select("pattern")
-    return [r["pattern"] for r in rows.limit(10_000).collect()]
+    return [r["pattern"] for r in rows.collect()]
 
 
 def all_patterns(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
     rows = read_table(spark, base, "scan_patterns").orderBy("pattern_id")
-    return [(r["pattern_id"], r["pattern"], r["enabled"]) for r in rows.limit(10_000).collect()]
+    return [(r["pattern_id"], r["pattern"], r["enabled"]) for r in rows.collect()]
 
 
 def new_lake(spark: SparkSession, name: str) -> LakePaths:
@@ -114,7 +114,7 @@ def silver_rejects(spark: SparkSession, base: str) -> DataFrame:
     lake = new_lake(spark, "silver-rejects")
     rejected = silver_ops.rejects(bronze(spark, base))
     bronze_ops.write_partitioned(rejected, f"{lake.quarantine}/silver_rejects", "append")
-    return spark.read.parquet(f"{lake.quarantine}/silver_rejects").select(*rejected.columns)
+    return spark.read.schema(rejected.schema).parquet(f"{lake.quarantine}/silver_rejects").select(*rejected.columns)
 
 
 def dedup_silver(spark: SparkSession, base: str) -> DataFrame:
@@ -128,8 +128,9 @@ def dedup_silver(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silver_quality_gate(spark: SparkSession, base: str) -> DataFrame:
-    """The three silver checks in one aggregate; raises naming failed checks."""
-    return quality.run_checks(silver(spark, base), quality.silver_checks())
+    """The three silver checks on the stored table, in one aggregate; raises naming failed checks."""
+    stored = lake_jobs.read_silver(spark, landed_lake(spark, base, "silver-gate"))
+    return quality.run_checks(stored, quality.silver_checks())
 
 
 def silver_checks_on_bronze(spark: SparkSession, base: str) -> DataFrame:
@@ -223,7 +224,7 @@ def custom_anomaly_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def custom_quality_checks(spark: SparkSession, base: str) -> DataFrame:
-    """Caller checks against the stored silver table: predicates, grouped counts and SQL."""
+    """Caller checks against the stored silver table: predicates, grouped counts and SQL; raises naming failed ones."""
     lake = landed_lake(spark, base, "custom-checks")
     stored = lake_jobs.read_silver(spark, lake)
     checks = {
@@ -235,7 +236,7 @@ def custom_quality_checks(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count("*")),
         "no future timestamps": "SELECT count(*) FROM {table} WHERE timestamp > 1893456000000",
     }
-    return quality.evaluate(stored, checks)
+    return quality.run_checks(stored, checks)
 
 
 def velocity_threshold(spark: SparkSession, base: str) -> DataFrame:
@@ -291,12 +292,17 @@ def lake_refresh_scoped(spark: SparkSession, base: str, date: str = DEFAULT_DATE
 
 def _scan(spark, base, token_filter=True, date=None, hour=None) -> DataFrame:
     silver_ops.validate_scope(date, hour)
-    rows = silver_ops.in_scope(bronze(spark, base), date, hour)
-    hits = injection.sort_hits(injection.injection_hits(rows, enabled_patterns(spark, base), token_filter=token_filter))
-    lake = new_lake(spark, "injection-scan")
-    folder = f"{lake.reports}/sql_injection"
-    write_report(hits, folder)
-    return injection.sort_hits(read_report(spark, folder, INJECTION_HITS))
+    lake = landed_lake(spark, base, "injection-scan", with_silver=False)
+    patterns = enabled_patterns(spark, base)
+    lake_jobs.injection_report(spark, lake, patterns, date=date, hour=hour, token_filter=token_filter)
+    return injection.sort_hits(read_report(spark, lake.report("sql_injection"), INJECTION_HITS))
+
+
+def injection_report(spark: SparkSession, base: str) -> DataFrame:
+    """The injection report with the built-in patterns over all of stored bronze."""
+    lake = landed_lake(spark, base, "injection-report", with_silver=False)
+    lake_jobs.injection_report(spark, lake)
+    return injection.sort_hits(read_report(spark, lake.report("sql_injection"), INJECTION_HITS))
 
 
 def injection_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -495,16 +501,17 @@ def json_response_ingest(spark: SparkSession, base: str) -> DataFrame:
     lake = new_lake(spark, "json-ingest")
     responses_mod.quarantined(responses).write.mode("append").parquet(f"{lake.quarantine}/responses")
     parsed = responses_mod.parse_messages(responses)
-    bronze_ops.write_partitioned(bronze_ops.with_utc_partitions(parsed), lake.bronze, "append")
-    return spark.read.parquet(lake.bronze).select(*parsed.columns)
+    rows = bronze_ops.with_utc_partitions(parsed)
+    bronze_ops.write_partitioned(rows, lake.bronze, "append")
+    return spark.read.schema(rows.schema).parquet(lake.bronze).select(*parsed.columns)
 
 
 def response_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Bad bodies (NULL, invalid JSON, not an array) kept in a quarantine side table."""
+    """Bad replies (NULL, invalid JSON, not an array); the side table also keeps their bodies, for repair."""
     lake = new_lake(spark, "response-quarantine")
     out = f"{lake.quarantine}/responses"
     responses_mod.quarantined(_responses(spark, base)).write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("body")
 
 
 def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import anomalies, bronze as bronze_ops, fastest, last_state, quality, silver as silver_ops
-from fleetlake.schema import ANOMALIES, BRONZE, FASTEST, LAST_STATE, SILVER
+from fleetlake.operators import anomalies, bronze as bronze_ops, fastest, injection, last_state, quality, silver as silver_ops
+from fleetlake.schema import ANOMALIES, BRONZE, FASTEST, INJECTION_HITS, LAST_STATE, SILVER
 from fleetlake.sources.reports import read_report, write_report
 
 log = logging.getLogger(__name__)
@@ -143,6 +143,35 @@ def anomaly_report(spark: SparkSession, lake: LakePaths, rules=None) -> int:
     return _write_and_check(spark, report, lake.report("anomaly_detection"), ANOMALIES, None)
 
 
+#: Quoted text, statement ends and statement words. ``'[^']*'`` also finds quotes that are doubled
+#: inside quoted text, and unlike an alternation it never overflows the regex engine's stack.
+INJECTION_PATTERNS = (r"'[^']*'", ";", r"\b(ALTER|CREATE|DELETE|DROP|SELECT)\b")
+
+
+def injection_report(
+    spark: SparkSession,
+    lake: LakePaths,
+    patterns=INJECTION_PATTERNS,
+    columns=injection.DEFAULT_COLUMNS,
+    date: str | None = None,
+    hour: int | None = None,
+    token_filter: bool = True,
+) -> int:
+    """Scan stored bronze for injected SQL, replace the report and return the number of hits.
+
+    Only the partitions of ``date`` (and ``hour``) are read, if given. Raises
+    ValueError for no columns, an unknown column, no patterns or a bad scope.
+    """
+    silver_ops.validate_scope(date, hour)
+    unknown = set(columns) - set(BRONZE.names)
+    if unknown or not patterns:
+        raise ValueError(f"unknown columns {sorted(unknown)}" if unknown else "no patterns given")
+    rows = silver_ops.in_scope(read_bronze(spark, lake), date, hour)
+    hits = injection.injection_hits(rows, patterns, columns, token_filter)
+    write_report(injection.sort_hits(hits), lake.report("sql_injection"))
+    return read_report(spark, lake.report("sql_injection"), INJECTION_HITS).count()
+
+
 def gold_refresh(spark: SparkSession, lake: LakePaths, date: str | None = None) -> list[tuple[str, int]]:
     """Last state, fastest per hour (``date`` only reaches this one), then anomalies.
 

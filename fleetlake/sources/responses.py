@@ -33,6 +33,9 @@ FIELD_KINDS = {
 }
 
 
+END_MARK = "end of reply"
+
+
 def _kind_ok(kind: str, typ: Column) -> Column:
     if kind == "integer":
         return typ.isin(*_INTEGER_TYPES)
@@ -44,8 +47,13 @@ def _kind_ok(kind: str, typ: Column) -> Column:
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    v = F.try_parse_json("body")
-    return responses.withColumn("__v", v).withColumn("__elems", F.try_variant_get("__v", "$", "array<variant>"))
+    """Parse each body together with an end mark: text after the body's own value would part the two."""
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]')))
+    parts = F.try_variant_get(marked, "$", "array<variant>")
+    whole = (F.size(parts) == 2) & (F.try_variant_get(parts[1], "$", "string") == END_MARK)
+    return responses.withColumn("__v", F.when(whole, parts[0])).withColumn(
+        "__elems", F.try_variant_get("__v", "$", "array<variant>")
+    )
 
 
 def quarantine_reason() -> Column:
@@ -62,7 +70,7 @@ def quarantined(responses: DataFrame) -> DataFrame:
         _parsed(responses)
         .withColumn("reason", quarantine_reason())
         .where(F.col("reason").isNotNull())
-        .select("response_id", "source_file", "landed_at", "reason")
+        .select("response_id", "source_file", "landed_at", "reason", "body")
     )
 
 
