@@ -123,22 +123,20 @@ def relanded(responses: DataFrame) -> DataFrame:
     """Responses whose exact body landed two or more times; the first copy by landed_at, response_id.
 
     Bodies are grouped by their SHA-256 digest with their length, so only a
-    fixed-size key is shuffled, not the body text.
+    fixed-size key is shuffled, not the body text. Copies are counted by an
+    aggregate and joined back, so no task has to hold all copies of one body.
     """
-    from pyspark.sql import Window
-
     keyed = responses.where(F.col("body").isNotNull()).select(
         "response_id",
         "landed_at",
         F.sha2(F.col("body"), 256).alias("digest"),
         F.length("body").alias("n"),
     )
-    w = Window.partitionBy("digest", "n")
-    first = F.min(F.struct("landed_at", "response_id")).over(w)
+    copies = keyed.groupBy("digest", "n").agg(
+        F.count("*").alias("copies"), F.min(F.struct("landed_at", "response_id"))["response_id"].alias("first_response_id")
+    )
     return (
-        keyed.withColumn("copies", F.count("*").over(w))
-        .withColumn("first_response_id", first["response_id"])
-        .where(F.col("copies") > 1)
+        keyed.join(copies.where(F.col("copies") > 1), ["digest", "n"])
         .select(
             "response_id",
             "first_response_id",

@@ -83,6 +83,9 @@ def _exists(spark, path):
     return fs.exists(p)
 
 
+PEAKS = "hour int, vin string, messages long, peak long, batch_id int, date date"
+
+
 def last_state_stream(spark, landing: str, state_path: str, checkpoint: str, max_files_per_trigger=None):
     """Keep a keyed last-state table current: each micro-batch is merged into it by vin.
 
@@ -113,6 +116,11 @@ def _batch_path(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def _stored_peaks(spark: SparkSession, out: str) -> DataFrame:
+    """The partial peaks, read with their declared schema: a batch of late rows only leaves no file to infer it from."""
+    return spark.read.schema(PEAKS).parquet(f"{out}/peaks")
+
+
 def _hour_end_ms() -> F.Column:
     hour_start = F.unix_millis(F.col("date").cast("timestamp")) + F.col("hour") * F.lit(3_600_000)
     return hour_start + F.lit(ACCEPT_WITHIN_MS)
@@ -167,7 +175,7 @@ def hourly_partials_stream(spark, landing: str, out: str, checkpoint: str, max_f
         if bounds["before"] is not None:
             dates = dates & (F.col("date") >= F.date_sub(F.to_date(F.lit(bounds["before"])), 1))
         closed = (
-            spark.read.parquet(f"{out}/peaks")
+            _stored_peaks(spark, out)
             .where((F.col("batch_id") <= batch_id) & dates)
             .groupBy("date", "hour", "vin")
             .agg(F.max("peak").alias("velocity"))
@@ -182,7 +190,7 @@ def hourly_partials_stream(spark, landing: str, out: str, checkpoint: str, max_f
 def hour_peaks(spark: SparkSession, out: str) -> DataFrame:
     """Accepted (date, hour, vin) aggregates merged over all batches so far."""
     return (
-        spark.read.parquet(f"{out}/peaks")
+        _stored_peaks(spark, out)
         .groupBy("date", "hour", "vin")
         .agg(F.sum("messages").alias("messages"), F.max("peak").alias("peak"))
     )
