@@ -2,14 +2,15 @@
 
 A text is the sequence of its lower-case words, each spelled byte by byte and
 closed by a space, then an end mark. A byte is eight binary decisions. For each
-decision the model has a tree of contexts: the preceding 0, 1, ... DEPTH bytes
-of the word. Every context holds a Krichevsky-Trofimov estimate from the counts
+decision the model has a tree of contexts: the preceding 0, 1, ... DEPTH bytes.
+Every context holds a Krichevsky-Trofimov estimate from the counts
 of zeros and ones seen there, and context-tree weighting mixes the estimates of
 all depths by how well each explains the training text.
 
-Contexts do not reach beyond a word's first byte, so a word costs the same
-wherever it stands. Training therefore works on the table of distinct words
-with their counts, and so does most of the scoring.
+Contexts reach back over a word's first byte, but no further than the last TAIL
+bytes of the word before. So a word costs the same wherever it follows the same
+tail. Training therefore works on the table of distinct placed words (the tail,
+then the word) with their counts, and so does most of the scoring.
 """
 
 from __future__ import annotations
@@ -33,45 +34,48 @@ from fleetlake.llm.batches import checkpointed, id_field, map_documents
 DEPTH = 6
 END = b"\n"
 
+#: Bytes of the word before that a word's contexts may reach.
+TAIL = 2
+
 #: Bytes of context that the shared top of the tree has.
 SHARED = 2
 
-#: Words counted in a task before its counts are passed on.
-COUNTED_WORDS = 400_000
+#: Placed words counted in a task before its counts are passed on.
+COUNTED_WORDS = 800_000
 
-#: The most frequent words, scored where a document is read; all others are joined.
+#: The most frequent placed words, scored where a document is read; all others are joined.
 FREQUENT_WORDS = 400_000
 
 #: Spelling costs that travel to the workers at a time.
 COSTS_PER_PASS = 4_000_000
 
 
+def placed_words(text: bytes) -> list[bytes]:
+    """The lower-case words of a text and its end mark, each behind the last TAIL bytes of the word before."""
+    words = [*text.lower().split(), END]
+    return [before[-TAIL:].rjust(TAIL) + word for before, word in zip([END, *words[:-1]], words, strict=True)]
+
+
 def word_counts(docs: DataFrame, held_out: Column, *, text_col: str = "text") -> DataFrame:
-    """Every distinct word as (word, n): how often the documents that are not held out have it.
+    """Every distinct placed word as (placed, n): how often the documents that are not held out have it.
 
-    Words seen only in held-out documents are there with zero. The end mark is a word.
+    Those seen only in held-out documents are there with zero. The end mark is a word.
     """
 
     def count(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
         trained, other = Counter(), set()
         for flags, texts in batches:
             for left_out, text in zip(flags, texts, strict=True):
-                words = text.lower().split()
-                if left_out:
-                    other.update(words)
-                else:
-                    trained.update(words)
-                    trained[END] += 1
+                (other if left_out else trained).update(placed_words(text))
                 if len(trained) + len(other) > COUNTED_WORDS:
                     yield from _counts(trained, other)
                     trained, other = Counter(), set()
         yield from _counts(trained, other)
 
     marked = docs.select(F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    fields = [StructField("word", BinaryType()), StructField("n", LongType())]
+    fields = [StructField("placed", BinaryType()), StructField("n", LongType())]
     counts = map_documents(marked, count, fields, id_col="held_out", text_col="text")
-    end = docs.sparkSession.createDataFrame([(bytearray(END), 0)], counts.schema)
-    return counts.union(end).groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.groupBy("placed").agg(F.sum("n").alias("n"))
 
 
 def _counts(trained: Counter, other: set[bytes]) -> Iterator[list]:
@@ -80,12 +84,14 @@ def _counts(trained: Counter, other: set[bytes]) -> Iterator[list]:
 
 
 def spellings(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All (context, byte) pairs of the words' spellings as integers, and the word each belongs to.
+    """All (context, byte) pairs of spelling placed words, as integers, and the word each belongs to.
 
     The byte is the lowest octet, the context byte before it the next, and so on.
     """
     pad = b" " * depth
-    spelled = [pad + (word if word == END else word + b" ") for word in words]
+    spelled = [
+        (pad + word[:TAIL] + b" ")[-depth:] + word[TAIL:] + (b"" if word.endswith(END) else b" ") for word in words
+    ]
     lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
     text = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64)
     codes = text.copy()
@@ -102,7 +108,7 @@ def _spelling_counts(words: DataFrame, depth: int) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, owner = spellings(batch["word"].to_pylist(), depth)
+            codes, owner = spellings(batch["placed"].to_pylist(), depth)
             distinct, place = np.unique(codes, return_inverse=True)
             n = np.zeros(len(distinct), np.int64)
             np.add.at(n, place, batch["n"].to_numpy()[owner])
@@ -214,14 +220,14 @@ def spelling_costs(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
 
 
 def word_scores(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
-    """``words`` with ``score``: the log10 probability of spelling each word.
+    """``words`` with ``score``: the log10 probability of spelling each placed word.
 
     Spelling costs travel to the workers in ranges of COSTS_PER_PASS, each of
     which adds its share to every word, so memory does not grow with the model.
     """
     costs = checkpointed(spelling_costs(words, depth=depth))
     passes = max(1, -(-costs.count() // COSTS_PER_PASS))
-    scored = words.select("word", "n", F.lit(0.0).alias("score"))
+    scored = words.select("placed", "n", F.lit(0.0).alias("score"))
     for number in range(passes):
         part = costs.where(F.pmod(F.xxhash64("code"), F.lit(passes)) == number).toArrow().sort_by("code")
         scored = scored.mapInArrow(_add_costs(part["code"].to_numpy(), part["cost"].to_numpy(), depth), scored.schema)
@@ -231,17 +237,17 @@ def word_scores(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
 def _add_costs(codes: np.ndarray, costs: np.ndarray, depth: int):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            met, owner = spellings(batch["word"].to_pylist(), depth)
+            met, owner = spellings(batch["placed"].to_pylist(), depth)
             place = np.minimum(np.searchsorted(codes, met), len(codes) - 1)
             cost = np.where(codes[place] == met, costs[place], 0.0)
             score = batch["score"].to_numpy() + np.bincount(owner, cost, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(score)], schema=batch.schema)
+            yield pa.RecordBatch.from_arrays([batch["placed"], batch["n"], pa.array(score)], schema=batch.schema)
 
     return add
 
 
 def _frequent(words: DataFrame) -> DataFrame:
-    """The most frequent training words, FREQUENT_WORDS at most: whole classes of similar counts."""
+    """The most frequent placed words in training, FREQUENT_WORDS at most: whole classes of similar counts."""
     count_class = F.floor(F.log("n") * 16)
     left, lowest = FREQUENT_WORDS, None
     for found, size in words.where("n > 0").groupBy(count_class.alias("c")).count().orderBy(F.desc("c")).collect():
@@ -262,17 +268,21 @@ def score_documents(
     word frequencies), ``score`` (the context tree), both log10
     probabilities, and ``bits_per_byte``, the tree's code length.
 
-    The most frequent words are scored where a document is read, the rest by a
-    join with the table of all words. A NULL or empty text is its end mark
+    The most frequent placed words are scored where a document is read, the rest
+    by a join with the table of all of them. A NULL or empty text is its end mark
     alone. Rows with the same id, or with none, are scored as one document.
     Without training documents every token is unknown.
     """
-    words = checkpointed(word_counts(docs, held_out, text_col=text_col))
-    total, known = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    base = F.log10((F.col("n") + 0.5) / ((total or 0) + 0.5 * (known + 1)))
-    scored = checkpointed(word_scores(words, depth=depth).withColumn("base", base))
+    placed = checkpointed(word_counts(docs, held_out, text_col=text_col))
+    # A word has at most 256 ** TAIL rows here, so no key of the join is hot.
+    word = F.expr(f"substring(placed, {TAIL + 1})").alias("word")
+    words = checkpointed(placed.groupBy(word).agg(F.sum("n").alias("seen")))
+    total, known = words.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
+    base = F.log10((F.col("seen") + 0.5) / ((total or 0) + 0.5 * (known + 1)))
+    scored = word_scores(placed, depth=depth).select("*", word).join(words, "word")
+    scored = checkpointed(scored.select("placed", "n", "score", base.alias("base"), (F.col("seen") > 0).alias("known")))
     top = _frequent(scored).toArrow()
-    frequent = {word: place for place, word in enumerate(top["word"].to_pylist())}
+    frequent = {word: place for place, word in enumerate(top["placed"].to_pylist())}
     shared = docs.sparkSession.sparkContext.broadcast(
         (frequent, np.append(top["base"].to_numpy(), 0.0), np.append(top["score"].to_numpy(), 0.0))
     )
@@ -282,9 +292,8 @@ def score_documents(
         for ids, texts in batches:
             rows = []
             for doc, text in zip(ids, texts, strict=True):
-                words = text.lower().split()
-                size = sum(map(len, words)) + len(words) + 1
-                words.append(END)
+                words = placed_words(text)
+                size = sum(map(len, words)) + len(words) * (1 - TAIL) - 1
                 place = np.fromiter(map(frequent.get, words, repeat(-1)), np.int64, len(words))
                 rare = np.flatnonzero(place < 0)
                 sums = (len(words), len(words) - len(rare), size, float(base[place].sum()), float(spelled[place].sum()))
@@ -293,13 +302,13 @@ def score_documents(
                 rows += [(doc, words[at], 1, 0, 0, 0, 0.0, 0.0) for at in rare.tolist()]
             yield list(zip(*rows, strict=True))
 
-    fields = [id_field(docs, id_col), StructField("word", BinaryType())]
-    fields += [StructField(c, LongType()) for c in ("times", "tokens", "known", "size")]
+    fields = [id_field(docs, id_col), StructField("placed", BinaryType())]
+    fields += [StructField(c, LongType()) for c in ("times", "tokens", "frequent", "size")]
     fields += [StructField(c, DoubleType()) for c in ("frequent_base", "frequent_score")]
-    parts = map_documents(docs, score, fields, id_col=id_col, text_col=text_col).join(scored, "word")
+    parts = map_documents(docs, score, fields, id_col=id_col, text_col=text_col).join(scored, "placed")
     sums = parts.groupBy(id_col).agg(
         F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.col("times") * (F.col("n") > 0).cast("long")).alias("n_known"),
+        F.sum(F.col("frequent") + F.col("times") * F.col("known").cast("long")).alias("n_known"),
         F.lit(total or 0).cast("long").alias("train_tokens"),
         F.sum(F.col("frequent_base") + F.col("times") * F.col("base")).alias("base_score"),
         F.sum(F.col("frequent_score") + F.col("times") * F.col("score")).alias("score"),

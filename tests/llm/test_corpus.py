@@ -204,13 +204,21 @@ def test_context_tree_is_a_distribution(docs, empty, spark):
     by = {r["doc_id"]: r for r in rows}
     assert by[43]["n_tokens"] == 1 and by[None]["n_tokens"] == 5 and by[7]["n_tokens"] == 3 * 121
     assert by[11]["bits_per_byte"] < by[46]["bits_per_byte"]
-    words = spark.createDataFrame([(b"ab", 3), (b"ac", 1), (b"\n", 2)] + [(bytes([b]), 0) for b in range(256) if b != 10], "word binary, n long")
+    words = spark.createDataFrame([(b"  ab", 3), (b"  ac", 1), (b"  \n", 2)] + [(b"  " + bytes([b]), 0) for b in range(256) if b != 10], "placed binary, n long")
     costs = dict(context_tree.spelling_costs(words, depth=2).collect())
     first = [cost for code, cost in costs.items() if code >> 8 == 0x2020]
     assert len(first) == 256 and math.isclose(sum(10**cost for cost in first), 1, rel_tol=1e-9)
     assert context_tree.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_context_tree_learns_which_words_follow(spark):
+    """Words in turn: their frequencies say nothing about the next one, the end of the word before does."""
+    turns = [(i, " ".join(["red", "green", "blue", "white"][(i + j) % 4] for j in range(200))) for i in range(40)]
+    scores = context_tree.score_documents(spark.createDataFrame(turns, "doc_id long, text string"), F.col("doc_id") % 5 == 1)
+    assert scores.where("score < 0.5 * base_score").count() == 0
+    assert context_tree.placed_words(b"A bc\tdef") == [b" \na", b" abc", b"bcdef", b"ef\n"]
+
+
 def test_licences(spark, docs, empty):
     known = licences.known_digests(spark.createDataFrame([("A", "Use it freely, as authorised.\nNo warranty!"), ("B", "")], "licence string, text string"))
     copies = ["Copyright 2020 Someone\n\nUSE IT FREELY -- as authorized. No\nwarranty", "intro\nuse it freely as authorised no warranty", "use it freely"]
