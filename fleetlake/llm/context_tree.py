@@ -8,9 +8,10 @@ of zeros and ones seen there, and context-tree weighting mixes the estimates of
 all depths by how well each explains the training text.
 
 Contexts reach back over a word's first byte, but no further than the last TAIL
-bytes of the word before. So a word costs the same wherever it follows the same
-tail. Training therefore works on the table of distinct placed words (the tail,
-then the word) with their counts, and so does most of the scoring.
+bytes of the word before. So only a word's first bytes depend on where it stands.
+A text is therefore taken as two kinds of pieces: its words, and their openings,
+which are a word's first bytes behind that tail. Training works on the table of
+distinct pieces with their counts, and so does most of the scoring.
 """
 
 from __future__ import annotations
@@ -40,42 +41,47 @@ TAIL = 2
 #: Bytes of context that the shared top of the tree has.
 SHARED = 2
 
-#: Placed words counted in a task before its counts are passed on.
-COUNTED_WORDS = 800_000
+#: Pieces counted in a task before its counts are passed on.
+COUNTED_PIECES = 800_000
 
-#: The most frequent placed words, scored where a document is read; all others are joined.
-FREQUENT_WORDS = 400_000
+#: The most frequent pieces, scored where a document is read; all others are joined.
+FREQUENT_PIECES = 400_000
 
 #: Spelling costs that travel to the workers at a time.
 COSTS_PER_PASS = 4_000_000
 
 
-def placed_words(text: bytes) -> list[bytes]:
-    """The lower-case words of a text and its end mark, each behind the last TAIL bytes of the word before."""
+def pieces(text: bytes, depth: int) -> tuple[list[bytes], list[bytes]]:
+    """The lower-case words of a text with its end mark, and the opening of each.
+
+    An opening starts with a space, which no word does.
+    """
     words = [*text.lower().split(), END]
-    return [before[-TAIL:].rjust(TAIL) + word for before, word in zip([END, *words[:-1]], words, strict=True)]
+    first = depth - 1
+    return words, [b" " + before[-TAIL:] + b" " + word[:first] for before, word in zip([END, *words], words)]
 
 
-def word_counts(docs: DataFrame, held_out: Column, *, text_col: str = "text") -> DataFrame:
-    """Every distinct placed word as (placed, n): how often the documents that are not held out have it.
+def piece_counts(docs: DataFrame, held_out: Column, *, depth: int = DEPTH, text_col: str = "text") -> DataFrame:
+    """Every distinct piece as (piece, n): how often the documents that are not held out have it.
 
-    Those seen only in held-out documents are there with zero. The end mark is a word.
+    Pieces seen only in held-out documents are there with zero.
     """
 
     def count(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
         trained, other = Counter(), set()
         for flags, texts in batches:
             for left_out, text in zip(flags, texts, strict=True):
-                (other if left_out else trained).update(placed_words(text))
-                if len(trained) + len(other) > COUNTED_WORDS:
+                for found in pieces(text, depth):
+                    (other if left_out else trained).update(found)
+                if len(trained) + len(other) > COUNTED_PIECES:
                     yield from _counts(trained, other)
                     trained, other = Counter(), set()
         yield from _counts(trained, other)
 
     marked = docs.select(F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    fields = [StructField("placed", BinaryType()), StructField("n", LongType())]
+    fields = [StructField("piece", BinaryType()), StructField("n", LongType())]
     counts = map_documents(marked, count, fields, id_col="held_out", text_col="text")
-    return counts.groupBy("placed").agg(F.sum("n").alias("n"))
+    return counts.groupBy("piece").agg(F.sum("n").alias("n"))
 
 
 def _counts(trained: Counter, other: set[bytes]) -> Iterator[list]:
@@ -83,38 +89,44 @@ def _counts(trained: Counter, other: set[bytes]) -> Iterator[list]:
     yield [[*trained, *unseen], [*trained.values(), *repeat(0, len(unseen))]]
 
 
-def spellings(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All (context, byte) pairs of spelling placed words, as integers, and the word each belongs to.
+def _spelled(piece: bytes, depth: int) -> bytes:
+    """The bytes that a piece accounts for, behind ``depth`` bytes of context."""
+    if not piece.startswith(b" "):  # A word: what its opening leaves over, if anything.
+        return b"" if piece == END else b" " + piece + b" "
+    tail, _, first = piece[1:].partition(b" ")
+    closed = len(first) == depth - 1 or first == END
+    return (b" " * depth + tail + b" ")[-depth:] + first + (b"" if closed else b" ")
+
+
+def spellings(found: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """All (context, byte) pairs of spelling the pieces, as integers, and the piece each belongs to.
 
     The byte is the lowest octet, the context byte before it the next, and so on.
     """
-    pad = b" " * depth
-    spelled = [
-        (pad + word[:TAIL] + b" ")[-depth:] + word[TAIL:] + (b"" if word.endswith(END) else b" ") for word in words
-    ]
+    spelled = [_spelled(piece, depth) for piece in found]
     lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
     text = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64)
     codes = text.copy()
     for back in range(1, depth + 1):
         codes[back:] |= text[:-back] << (8 * back)
-    owner = np.repeat(np.arange(len(words)), lengths)
+    owner = np.repeat(np.arange(len(found)), lengths)
     start = np.repeat(np.cumsum(lengths) - lengths, lengths)
     real = np.arange(len(text)) - start >= depth
     return codes[real], owner[real]
 
 
-def _spelling_counts(words: DataFrame, depth: int) -> DataFrame:
-    """(code, n) for every (context, byte) pair that spelling the counted words meets."""
+def _spelling_counts(counted: DataFrame, depth: int) -> DataFrame:
+    """(code, n) for every (context, byte) pair that spelling the counted pieces meets."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, owner = spellings(batch["placed"].to_pylist(), depth)
+            codes, owner = spellings(batch["piece"].to_pylist(), depth)
             distinct, place = np.unique(codes, return_inverse=True)
             n = np.zeros(len(distinct), np.int64)
             np.add.at(n, place, batch["n"].to_numpy()[owner])
             yield pa.RecordBatch.from_pydict({"code": distinct, "n": n})
 
-    return words.mapInArrow(spell, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return counted.mapInArrow(spell, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -180,7 +192,7 @@ def descend(levels: list[Level], one: np.ndarray, left: np.ndarray) -> tuple[np.
     return one, left
 
 
-def spelling_costs(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
+def spelling_costs(counted: DataFrame, *, depth: int = DEPTH) -> DataFrame:
     """(code, cost): the log10 probability of every (context, byte) pair under the weighted tree.
 
     The tree is cut at contexts of SHARED bytes. Each subtree below lies in
@@ -188,7 +200,7 @@ def spelling_costs(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
     256 ** SHARED contexts however large the corpus is; it is weighed by
     itself and travels back to the tasks, which complete the mixture.
     """
-    pairs = checkpointed(_spelling_counts(words, depth))
+    pairs = checkpointed(_spelling_counts(counted, depth))
     subtree = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
     dealt = pairs.repartition(subtree)
 
@@ -219,15 +231,15 @@ def spelling_costs(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
     return dealt.mapInArrow(price, "code long, cost double")
 
 
-def word_scores(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
-    """``words`` with ``score``: the log10 probability of spelling each placed word.
+def piece_scores(counted: DataFrame, *, depth: int = DEPTH) -> DataFrame:
+    """``counted`` with ``score``: the log10 probability of spelling each piece.
 
     Spelling costs travel to the workers in ranges of COSTS_PER_PASS, each of
-    which adds its share to every word, so memory does not grow with the model.
+    which adds its share to every piece, so memory does not grow with the model.
     """
-    costs = checkpointed(spelling_costs(words, depth=depth))
+    costs = checkpointed(spelling_costs(counted, depth=depth))
     passes = max(1, -(-costs.count() // COSTS_PER_PASS))
-    scored = words.select("placed", "n", F.lit(0.0).alias("score"))
+    scored = counted.select("piece", "n", F.lit(0.0).alias("score"))
     for number in range(passes):
         part = costs.where(F.pmod(F.xxhash64("code"), F.lit(passes)) == number).toArrow().sort_by("code")
         scored = scored.mapInArrow(_add_costs(part["code"].to_numpy(), part["cost"].to_numpy(), depth), scored.schema)
@@ -237,25 +249,25 @@ def word_scores(words: DataFrame, *, depth: int = DEPTH) -> DataFrame:
 def _add_costs(codes: np.ndarray, costs: np.ndarray, depth: int):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            met, owner = spellings(batch["placed"].to_pylist(), depth)
+            met, owner = spellings(batch["piece"].to_pylist(), depth)
             place = np.minimum(np.searchsorted(codes, met), len(codes) - 1)
             cost = np.where(codes[place] == met, costs[place], 0.0)
             score = batch["score"].to_numpy() + np.bincount(owner, cost, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["placed"], batch["n"], pa.array(score)], schema=batch.schema)
+            yield pa.RecordBatch.from_arrays([batch["piece"], batch["n"], pa.array(score)], schema=batch.schema)
 
     return add
 
 
-def _frequent(words: DataFrame) -> DataFrame:
-    """The most frequent placed words in training, FREQUENT_WORDS at most: whole classes of similar counts."""
+def _frequent(scored: DataFrame) -> DataFrame:
+    """The most frequent pieces in training, FREQUENT_PIECES at most: whole classes of similar counts."""
     count_class = F.floor(F.log("n") * 16)
-    left, lowest = FREQUENT_WORDS, None
-    for found, size in words.where("n > 0").groupBy(count_class.alias("c")).count().orderBy(F.desc("c")).collect():
+    left, lowest = FREQUENT_PIECES, None
+    for found, size in scored.where("n > 0").groupBy(count_class.alias("c")).count().orderBy(F.desc("c")).collect():
         left -= size
         if left < 0:
             break
         lowest = found
-    return words.where("n > 0").where(count_class >= lowest if lowest is not None else F.lit(False))
+    return scored.where("n > 0").where(count_class >= lowest if lowest is not None else F.lit(False))
 
 
 def score_documents(
@@ -268,21 +280,19 @@ def score_documents(
     word frequencies), ``score`` (the context tree), both log10
     probabilities, and ``bits_per_byte``, the tree's code length.
 
-    The most frequent placed words are scored where a document is read, the rest
-    by a join with the table of all of them. A NULL or empty text is its end mark
+    The most frequent pieces are scored where a document is read, the rest by a
+    join with the table of all pieces. A NULL or empty text is its end mark
     alone. Rows with the same id, or with none, are scored as one document.
     Without training documents every token is unknown.
     """
-    placed = checkpointed(word_counts(docs, held_out, text_col=text_col))
-    # A word has at most 256 ** TAIL rows here, so no key of the join is hot.
-    word = F.expr(f"substring(placed, {TAIL + 1})").alias("word")
-    words = checkpointed(placed.groupBy(word).agg(F.sum("n").alias("seen")))
-    total, known = words.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
-    base = F.log10((F.col("seen") + 0.5) / ((total or 0) + 0.5 * (known + 1)))
-    scored = word_scores(placed, depth=depth).select("*", word).join(words, "word")
-    scored = checkpointed(scored.select("placed", "n", "score", base.alias("base"), (F.col("seen") > 0).alias("known")))
-    top = _frequent(scored).toArrow()
-    frequent = {word: place for place, word in enumerate(top["placed"].to_pylist())}
+    counted = checkpointed(piece_counts(docs, held_out, depth=depth, text_col=text_col))
+    is_word = F.expr("substring(piece, 1, 1) <> X'20'")
+    total, known = counted.where(is_word).agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    base = F.log10((F.col("n") + 0.5) / ((total or 0) + 0.5 * (known + 1)))
+    scored = piece_scores(counted, depth=depth).withColumn("base", F.when(is_word, base).otherwise(0.0))
+    scored = checkpointed(scored.withColumn("known", (is_word & (F.col("n") > 0)).cast("long")))
+    top = _frequent(scored).select("piece", "base", "score").toArrow()
+    frequent = {piece: place for place, piece in enumerate(top["piece"].to_pylist())}
     shared = docs.sparkSession.sparkContext.broadcast(
         (frequent, np.append(top["base"].to_numpy(), 0.0), np.append(top["score"].to_numpy(), 0.0))
     )
@@ -292,23 +302,23 @@ def score_documents(
         for ids, texts in batches:
             rows = []
             for doc, text in zip(ids, texts, strict=True):
-                words = placed_words(text)
-                size = sum(map(len, words)) + len(words) * (1 - TAIL) - 1
-                place = np.fromiter(map(frequent.get, words, repeat(-1)), np.int64, len(words))
-                rare = np.flatnonzero(place < 0)
-                sums = (len(words), len(words) - len(rare), size, float(base[place].sum()), float(spelled[place].sum()))
-                # The document's own sums travel with one of its words, which they do not count again.
+                words, openings = pieces(text, depth)
+                found = words + openings
+                place = np.fromiter(map(frequent.get, found, repeat(-1)), np.int64, len(found))
+                known, size = int((place[: len(words)] >= 0).sum()), sum(map(len, words)) + len(words) - 1
+                sums = (len(words), known, size, float(base[place].sum()), float(spelled[place].sum()))
+                # The document's own sums travel with one of its pieces, which they do not count again.
                 rows.append((doc, words[0], 0, *sums))
-                rows += [(doc, words[at], 1, 0, 0, 0, 0.0, 0.0) for at in rare.tolist()]
+                rows += [(doc, found[at], 1, 0, 0, 0, 0.0, 0.0) for at in np.flatnonzero(place < 0).tolist()]
             yield list(zip(*rows, strict=True))
 
-    fields = [id_field(docs, id_col), StructField("placed", BinaryType())]
+    fields = [id_field(docs, id_col), StructField("piece", BinaryType())]
     fields += [StructField(c, LongType()) for c in ("times", "tokens", "frequent", "size")]
     fields += [StructField(c, DoubleType()) for c in ("frequent_base", "frequent_score")]
-    parts = map_documents(docs, score, fields, id_col=id_col, text_col=text_col).join(scored, "placed")
+    parts = map_documents(docs, score, fields, id_col=id_col, text_col=text_col).join(scored, "piece")
     sums = parts.groupBy(id_col).agg(
         F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("frequent") + F.col("times") * F.col("known").cast("long")).alias("n_known"),
+        F.sum(F.col("frequent") + F.col("times") * F.col("known")).alias("n_known"),
         F.lit(total or 0).cast("long").alias("train_tokens"),
         F.sum(F.col("frequent_base") + F.col("times") * F.col("base")).alias("base_score"),
         F.sum(F.col("frequent_score") + F.col("times") * F.col("score")).alias("score"),

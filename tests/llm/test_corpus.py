@@ -204,8 +204,8 @@ def test_context_tree_is_a_distribution(docs, empty, spark):
     by = {r["doc_id"]: r for r in rows}
     assert by[43]["n_tokens"] == 1 and by[None]["n_tokens"] == 5 and by[7]["n_tokens"] == 3 * 121
     assert by[11]["bits_per_byte"] < by[46]["bits_per_byte"]
-    words = spark.createDataFrame([(b"  ab", 3), (b"  ac", 1), (b"  \n", 2)] + [(b"  " + bytes([b]), 0) for b in range(256) if b != 10], "placed binary, n long")
-    costs = dict(context_tree.spelling_costs(words, depth=2).collect())
+    counted = spark.createDataFrame([(b"   " + bytes([b]), 4 if b == 97 else 2 * (b == 10)) for b in range(256)], "piece binary, n long")
+    costs = dict(context_tree.spelling_costs(counted, depth=2).collect())
     first = [cost for code, cost in costs.items() if code >> 8 == 0x2020]
     assert len(first) == 256 and math.isclose(sum(10**cost for cost in first), 1, rel_tol=1e-9)
     assert context_tree.score_documents(empty, F.lit(False)).count() == 0
@@ -216,7 +216,10 @@ def test_context_tree_learns_which_words_follow(spark):
     turns = [(i, " ".join(["red", "green", "blue", "white"][(i + j) % 4] for j in range(200))) for i in range(40)]
     scores = context_tree.score_documents(spark.createDataFrame(turns, "doc_id long, text string"), F.col("doc_id") % 5 == 1)
     assert scores.where("score < 0.5 * base_score").count() == 0
-    assert context_tree.placed_words(b"A bc\tdef") == [b" \na", b" abc", b"bcdef", b"ef\n"]
+    words, openings = context_tree.pieces(b"A bc\tdefghijk", 6)
+    assert openings == [b" \n a", b" a bc", b" bc defgh", b" jk \n"]
+    codes, _ = context_tree.spellings(words + openings, 6)
+    assert sorted(int(code) & 255 for code in codes) == sorted(b"a bc defghijk \n")
 
 
 def test_licences(spark, docs, empty):
