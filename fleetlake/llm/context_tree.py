@@ -7,10 +7,10 @@ Every context holds a Krichevsky-Trofimov estimate from the counts
 of zeros and ones seen there, and context-tree weighting mixes the estimates of
 all depths by how well each explains the training text.
 
-Contexts reach back over a word's first byte, but no further than the last TAIL
-bytes of the word before. So only a word's first bytes depend on where it stands.
-A text is therefore taken as two kinds of pieces: its words, and their openings,
-which are a word's first bytes behind that tail. Training works on the table of
+The contexts of a word's first OPENING bytes reach back to the last TAIL bytes of
+the word before, all others to the word's own first byte. A text is therefore
+taken as two kinds of pieces: its words, and their openings, which are those
+first bytes behind that tail. Training works on the table of
 distinct pieces with their counts, and so does most of the scoring.
 """
 
@@ -35,7 +35,8 @@ from fleetlake.llm.batches import checkpointed, id_field, map_documents
 DEPTH = 6
 END = b"\n"
 
-#: Bytes of the word before that a word's contexts may reach.
+#: A word's first bytes whose contexts reach into the word before, and how many bytes of it.
+OPENING = 3
 TAIL = 2
 
 #: Bytes of context that the shared top of the tree has.
@@ -51,17 +52,16 @@ FREQUENT_PIECES = 400_000
 COSTS_PER_PASS = 4_000_000
 
 
-def pieces(text: bytes, depth: int) -> tuple[list[bytes], list[bytes]]:
+def pieces(text: bytes) -> tuple[list[bytes], list[bytes]]:
     """The lower-case words of a text with its end mark, and the opening of each.
 
     An opening starts with a space, which no word does.
     """
     words = [*text.lower().split(), END]
-    first = depth - 1
-    return words, [b" " + before[-TAIL:] + b" " + word[:first] for before, word in zip([END, *words], words)]
+    return words, [b" " + before[-TAIL:] + b" " + word[:OPENING] for before, word in zip([END, *words], words)]
 
 
-def piece_counts(docs: DataFrame, held_out: Column, *, depth: int = DEPTH, text_col: str = "text") -> DataFrame:
+def piece_counts(docs: DataFrame, held_out: Column, *, text_col: str = "text") -> DataFrame:
     """Every distinct piece as (piece, n): how often the documents that are not held out have it.
 
     Pieces seen only in held-out documents are there with zero.
@@ -71,7 +71,7 @@ def piece_counts(docs: DataFrame, held_out: Column, *, depth: int = DEPTH, text_
         trained, other = Counter(), set()
         for flags, texts in batches:
             for left_out, text in zip(flags, texts, strict=True):
-                for found in pieces(text, depth):
+                for found in pieces(text):
                     (other if left_out else trained).update(found)
                 if len(trained) + len(other) > COUNTED_PIECES:
                     yield from _counts(trained, other)
@@ -91,11 +91,12 @@ def _counts(trained: Counter, other: set[bytes]) -> Iterator[list]:
 
 def _spelled(piece: bytes, depth: int) -> bytes:
     """The bytes that a piece accounts for, behind ``depth`` bytes of context."""
+    pad = b" " * depth
     if not piece.startswith(b" "):  # A word: what its opening leaves over, if anything.
-        return b"" if piece == END else b" " + piece + b" "
+        return b"" if len(piece) < OPENING else (pad + piece[:OPENING])[-depth:] + piece[OPENING:] + b" "
     tail, _, first = piece[1:].partition(b" ")
-    closed = len(first) == depth - 1 or first == END
-    return (b" " * depth + tail + b" ")[-depth:] + first + (b"" if closed else b" ")
+    closed = len(first) == OPENING or first == END
+    return (pad + tail + b" ")[-depth:] + first + (b"" if closed else b" ")
 
 
 def spellings(found: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -285,7 +286,7 @@ def score_documents(
     alone. Rows with the same id, or with none, are scored as one document.
     Without training documents every token is unknown.
     """
-    counted = checkpointed(piece_counts(docs, held_out, depth=depth, text_col=text_col))
+    counted = checkpointed(piece_counts(docs, held_out, text_col=text_col))
     is_word = F.expr("substring(piece, 1, 1) <> X'20'")
     total, known = counted.where(is_word).agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("n") + 0.5) / ((total or 0) + 0.5 * (known + 1)))
@@ -302,7 +303,7 @@ def score_documents(
         for ids, texts in batches:
             rows = []
             for doc, text in zip(ids, texts, strict=True):
-                words, openings = pieces(text, depth)
+                words, openings = pieces(text)
                 found = words + openings
                 place = np.fromiter(map(frequent.get, found, repeat(-1)), np.int64, len(found))
                 known, size = int((place[: len(words)] >= 0).sum()), sum(map(len, words)) + len(words) - 1
