@@ -2,7 +2,7 @@
 
 A window partitioned by vin alone would send all of a vehicle's history to
 one task, and one vehicle may hold a large share of all rows. These helpers
-partition by (key, time bucket) instead, default one UTC day, and stitch
+partition by (key, time bucket) instead, ten minutes by default, and stitch
 buckets together exactly through a small per-bucket edge table (one row per
 key and bucket), so the work per task is bounded by a vehicle's reports in
 one bucket.
@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.time import MS_PER_DAY
+#: Time span of one vehicle's reports that a single task orders.
+BUCKET_MS = 600_000
 
 
-def day_bucket(ts: str = "timestamp") -> Column:
-    return F.floor(F.col(ts) / F.lit(MS_PER_DAY))
+def time_bucket(ts: str = "timestamp") -> Column:
+    return F.floor(F.col(ts) / F.lit(BUCKET_MS))
 
 
 def with_previous(
@@ -35,7 +36,7 @@ def with_previous(
     Rows are ordered by ``order`` (which should be a total order for the
     rows, e.g. over distinct rows); the first row of a key gets NULLs.
     """
-    bucket = day_bucket(order[0]) if bucket is None else bucket
+    bucket = time_bucket(order[0]) if bucket is None else bucket
     d = df.withColumn("__b", bucket)
     w = Window.partitionBy(key, "__b").orderBy(*order)
     d = d.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in cols}).withColumn(
@@ -66,7 +67,7 @@ def running_max_struct(
     same result. A value is typically a struct whose first field orders it.
     """
     values = value if isinstance(value, dict) else {out: value}
-    bucket = day_bucket(ts) if bucket is None else bucket
+    bucket = time_bucket(ts) if bucket is None else bucket
     d = df.withColumn("__b", bucket)
     for i, (name, v) in enumerate(values.items()):
         d = d.withColumn(f"__v{i}", v)
@@ -81,21 +82,3 @@ def running_max_struct(
     d = d.withColumns({name: F.greatest(f"__w{i}", f"__c{i}") for i, name in enumerate(values)})
     drop = ["__b"] + [f"__{p}{i}" for i in range(len(values)) for p in ("v", "w", "c")]
     return d.drop(*drop)
-
-
-def running_count(df: DataFrame, key: str, order: Sequence[str], flag: str, out: str, bucket: Column | None = None):
-    """Add ``out``: how many rows of the key up to and including this one have ``flag`` true."""
-    bucket = day_bucket(order[0]) if bucket is None else bucket
-    d = df.withColumn("__b", bucket)
-    w = Window.partitionBy(key, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("__within", F.sum(F.col(flag).cast("long")).over(w))
-    per_bucket = d.groupBy(key, "__b").agg(F.sum(F.col(flag).cast("long")).alias("__n"))
-    before = per_bucket.withColumn(
-        "__carry",
-        F.coalesce(
-            F.sum("__n").over(Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(key, "__b", "__carry")
-    d = d.join(before, [key, "__b"], "left")
-    return d.withColumn(out, (F.col("__within") + F.col("__carry")).cast("long")).drop("__b", "__within", "__carry")

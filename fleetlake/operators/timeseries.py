@@ -7,29 +7,29 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import great_circle_km, position_class
 from fleetlake.functions.time import utc_date
-from fleetlake.operators.sequences import day_bucket, running_max_struct, with_previous
+from fleetlake.operators.sequences import time_bucket, running_max_struct, with_previous
 
 GAP_MS = 3_600_000
 TRIP_GAP_MS = 600_000
 
 
-def _distinct_by_day(rows: DataFrame) -> DataFrame:
-    """Distinct rows with their UTC day ``__day``, hash-partitioned by (vin, day).
+def _distinct_in_buckets(rows: DataFrame) -> DataFrame:
+    """Distinct rows with their time bucket ``__bucket``, hash-partitioned by (vin, time bucket).
 
-    Equal rows share (vin, day), so this one exchange serves both the
-    removal of repeats and the per-day windows that follow.
+    Equal rows share (vin, time bucket), so this one exchange serves both the
+    removal of repeats and the per-bucket windows that follow.
     """
-    return rows.withColumn("__day", day_bucket()).repartition("vin", "__day").distinct()
+    return rows.withColumn("__bucket", time_bucket()).repartition("vin", "__bucket").distinct()
 
 
 def door_state_changes(silver: DataFrame) -> DataFrame:
     """Each change of a vehicle's front-left door state, over distinct (vin, timestamp, state)."""
-    triples = _distinct_by_day(
+    triples = _distinct_in_buckets(
         silver.where(F.col("timestamp").isNotNull() & F.col("front_left_door_state").isNotNull()).select(
             "vin", "timestamp", F.col("front_left_door_state").alias("state")
         )
     )
-    d = with_previous(triples, "vin", ["timestamp", "state"], ["state"], bucket=F.col("__day"))
+    d = with_previous(triples, "vin", ["timestamp", "state"], ["state"], bucket=F.col("__bucket"))
     return d.where(F.col("prev_state").isNotNull() & (F.col("prev_state") != F.col("state"))).select(
         "vin", "timestamp", F.col("prev_state").alias("previous_state"), F.col("state").alias("new_state")
     )
@@ -37,8 +37,8 @@ def door_state_changes(silver: DataFrame) -> DataFrame:
 
 def reporting_gaps(silver: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Every silence longer than ``gap_ms`` between a vehicle's consecutive distinct timestamps."""
-    stamps = _distinct_by_day(silver.where(F.col("timestamp").isNotNull()).select("vin", "timestamp"))
-    d = with_previous(stamps, "vin", ["timestamp"], ["timestamp"], bucket=F.col("__day"))
+    stamps = _distinct_in_buckets(silver.where(F.col("timestamp").isNotNull()).select("vin", "timestamp"))
+    d = with_previous(stamps, "vin", ["timestamp"], ["timestamp"], bucket=F.col("__bucket"))
     gap = F.col("timestamp") - F.col("prev_timestamp")
     return d.where(gap > gap_ms).select(
         "vin", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"), gap.alias("gap_ms")
@@ -69,16 +69,16 @@ def state_forward_fill(silver: DataFrame) -> DataFrame:
     The state known at time t is the one at the greatest timestamp <= t,
     ties to the larger value; rows sharing a timestamp share the result.
     """
-    # One exchange on (vin, day) serves both the removal of exact repeats and the window.
+    # One exchange on (vin, time bucket) serves both the removal of exact repeats and the window.
     rows = (
         silver.where(F.col("timestamp").isNotNull())
-        .withColumn("__day", day_bucket())
-        .repartition("vin", "__day")
+        .withColumn("__bucket", time_bucket())
+        .repartition("vin", "__bucket")
         .distinct()
     )
     door = F.when(F.col("front_left_door_state").isNotNull(), F.struct("timestamp", "front_left_door_state"))
     wipers = F.when(F.col("wipers_state").isNotNull(), F.struct("timestamp", "wipers_state"))
-    d = running_max_struct(rows, "vin", "timestamp", {"__door": door, "__wipers": wipers}, bucket=F.col("__day"))
+    d = running_max_struct(rows, "vin", "timestamp", {"__door": door, "__wipers": wipers}, bucket=F.col("__bucket"))
     return d.select(
         "vin",
         "timestamp",
@@ -98,19 +98,19 @@ def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     Per trip: start and end time, reports, peak speed and the great-circle
     distance over consecutive reports with a valid position.
 
-    One window pass per (vin, UTC day), ordered by timestamp, latitude,
-    longitude, finds the gaps inside the day, counts trip starts and keeps
-    the last valid position before each row. A one-row-per-day edge table
-    then carries across days what a day needs from earlier ones: the last
-    timestamp (is the day's first row a start?), the trip starts so far and
+    One window pass per (vin, time bucket), ordered by timestamp, latitude,
+    longitude, finds the gaps inside the bucket, counts trip starts and keeps
+    the last valid position before each row. An edge table of one row per bucket
+    then carries across buckets what one needs from earlier ones: the last
+    timestamp (is the bucket's first row a start?), the trip starts so far and
     the last valid position with its trip. Trips are then one aggregate.
     """
     ts, lat, lon = F.col("timestamp"), F.col("latitude"), F.col("longitude")
-    # Equal rows share (vin, day), so one exchange on (vin, day) serves both the
-    # removal of exact repeats and the per-day window below.
+    # Equal rows share (vin, time bucket), so one exchange on (vin, time bucket) serves both the
+    # removal of exact repeats and the per-bucket window below.
     rows = (
         silver.where(ts.isNotNull())
-        .withColumn("__b", day_bucket())
+        .withColumn("__b", time_bucket())
         .repartition("vin", "__b")
         .distinct()
         .withColumn("__valid", position_class() == "valid")
@@ -183,12 +183,12 @@ def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
 
 def daily_distance(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     """Distance per vehicle and UTC day, adding each within-trip leg to the later row's day."""
-    valid = _distinct_by_day(
+    valid = _distinct_in_buckets(
         _valid(silver.where(F.col("timestamp").isNotNull())).select("vin", "timestamp", "latitude", "longitude")
     )
     legs = with_previous(
         valid, "vin", ["timestamp", "latitude", "longitude"], ["timestamp", "latitude", "longitude"],
-        bucket=F.col("__day"),
+        bucket=F.col("__bucket"),
     )
     leg_km = F.when(
         F.col("prev_timestamp").isNotNull() & ((F.col("timestamp") - F.col("prev_timestamp")) <= gap_ms),
@@ -224,12 +224,12 @@ def speed_jumps(silver: DataFrame, max_rate: float = MAX_SPEED_CHANGE_PER_S, gap
     row per vin with at least one jump: pairs, jumps, the largest rate and
     the time of the first jump.
     """
-    readings = _distinct_by_day(
+    readings = _distinct_in_buckets(
         silver.where(F.col("timestamp").isNotNull() & F.col("velocity").isNotNull()).select(
             "vin", "timestamp", "velocity"
         )
     )
-    d = with_previous(readings, "vin", ["timestamp", "velocity"], ["timestamp", "velocity"], bucket=F.col("__day"))
+    d = with_previous(readings, "vin", ["timestamp", "velocity"], ["timestamp", "velocity"], bucket=F.col("__bucket"))
     dt = F.col("timestamp") - F.col("prev_timestamp")
     pair = F.col("prev_timestamp").isNotNull() & (dt > 0) & (dt <= gap_ms)
     rate = F.when(pair, F.abs(F.col("velocity") - F.col("prev_velocity")) / (dt / F.lit(1000.0)))

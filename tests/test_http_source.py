@@ -71,3 +71,17 @@ def counting_get(url, amount, timeout, index):
 
     msgs = [{"vin": f"R{index}-{k}", "timestamp": random.randrange(10**12, 2 * 10**12)} for k in range(random.randrange(1, 400))]
     return json.dumps(msgs)
+
+
+def test_command_line_fills_bronze_from_the_api(spark, tmp_path, capsys, monkeypatch):
+    from fleetlake import __main__ as command
+    from fleetlake.plans import lake
+
+    monkeypatch.setattr(command, "build_session", lambda master: spark)
+    api = ["--api", "http://api", "--total", "2500", "--transport", "tests.test_http_source:stub_get"]
+    command.main(["--lake", str(tmp_path), *api, "--skip-silver", "--skip-gold"])
+    assert capsys.readouterr().out == "bronze: 6\n"
+    assert lake.read_bronze(spark, lake.LakePaths(str(tmp_path))).count() == 6
+    for wrong in (["--hour", "3", "--skip-bronze"], []):
+        with pytest.raises(SystemExit):
+            command.main(["--lake", str(tmp_path), *wrong])

@@ -41,15 +41,16 @@ def test_no_python_udf_cartesian_or_nested_loop(spark, folder, name):
 
 @pytest.mark.parametrize("name", ["door_state_changes", "reporting_gaps", "state_forward_fill", "vehicle_trips",
                                   "daily_distance", "speed_jumps"])
-def test_vehicle_windows_are_split_by_day(spark, folder, name):
+def test_vehicle_windows_are_split_by_time(spark, folder, name):
     p = plan(getattr(jobs, name)(spark, folder))
     specs = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", p)
     assert specs, "expected window operators"
+    assert re.search(r"FLOOR\(\(cast\(timestamp#\d+L? as double\) / 600000", p)
     row_windows = 0
     for partition, order in specs:
         keys = [k.strip().split("#")[0] for k in partition.split(",")]
         if keys == ["vin"]:
-            # Only the one-row-per-day edge table may be windowed by vehicle alone.
+            # Only the one-row-per-bucket edge table may be windowed by vehicle alone.
             assert order.strip().startswith("__"), (partition, order)
         else:
             assert "vin" in keys and any(k.startswith("__") for k in keys), (partition, order)

@@ -1,4 +1,4 @@
-"""Day-stitched per-vehicle sequences equal a plain per-vehicle computation,
+"""Bucket-stitched per-vehicle sequences equal a plain per-vehicle computation,
 including a hot vehicle spread over many days and repeated timestamps."""
 
 import random
@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.sequences import running_count, running_max_struct, with_previous
+from fleetlake.operators.sequences import running_max_struct, with_previous
 
 DAY = 86_400_000
 
@@ -38,14 +38,6 @@ def test_running_max_matches_window(spark):
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
-def test_running_count_matches_window(spark):
-    df = spark.createDataFrame(_rows(), "vin string, ts long, s string, f boolean").dropDuplicates(["vin", "ts"])
-    got = running_count(df, "vin", ["ts"], "f", "n").select("vin", "ts", "n")
-    w = Window.partitionBy("vin").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    want = df.select("vin", "ts", F.sum(F.col("f").cast("long")).over(w).alias("n"))
-    assert sorted(got.collect()) == sorted(want.collect())
-
-
 def _trips_brute_force(rows, gap=600_000):
     """Direct per-vehicle computation of trips over distinct rows."""
     import math
