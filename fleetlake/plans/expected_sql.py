@@ -12,18 +12,19 @@ SPACES = "||".join(
     f"chr({cp})" for cp in [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]
 )
 _WS = r"[ \t\n\x0B\f\r]*"
-_DEC = _WS + r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?" + _WS
-_HEX = _WS + r"0[xX][0-9a-fA-F]+" + _WS
-_STRIP = f"regexp_replace(gearPosition, '^{_WS}|{_WS}$', '', 'g')"
+_DIGITS = r"\d+(_\d+)*"
+_DEC = _WS + rf"[+-]?({_DIGITS}(\.({_DIGITS})?)?|\.{_DIGITS})([eE][+-]?{_DIGITS})?" + _WS
+_PREFIXED = _WS + r"0([xX][0-9a-fA-F]+(_[0-9a-fA-F]+)*|[bB][01]+(_[01]+)*)" + _WS
+_STRIP = f"replace(regexp_replace(gearPosition, '^{_WS}|{_WS}$', '', 'g'), '_', '')"
 
 GEAR = f"""CASE
     WHEN lower(trim(gearPosition, {SPACES})) = 'reverse' THEN -1
     WHEN lower(trim(gearPosition, {SPACES})) = 'neutral' THEN 0
     WHEN regexp_full_match(gearPosition, '{_DEC}') THEN TRY_CAST(TRY_CAST({_STRIP} AS DECIMAL(38,0)) AS INTEGER)
-    WHEN regexp_full_match(gearPosition, '{_HEX}') THEN TRY_CAST({_STRIP} AS INTEGER)
+    WHEN regexp_full_match(gearPosition, '{_PREFIXED}') THEN TRY_CAST({_STRIP} AS INTEGER)
 END"""
 
-READS_AS_NUMBER = f"(regexp_full_match(gearPosition, '{_DEC}') OR regexp_full_match(gearPosition, '{_HEX}'))"
+READS_AS_NUMBER = f"(regexp_full_match(gearPosition, '{_DEC}') OR regexp_full_match(gearPosition, '{_PREFIXED}'))"
 
 BRONZE_CTE = """bronze AS (
   SELECT *,

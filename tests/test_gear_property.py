@@ -10,8 +10,9 @@ from fleetlake.functions.gear import decode_gear
 
 SPACES = "\u0020\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u202f\u205f\u3000"
 ASCII_WS = " \t\n\x0b\x0c\r"
-DEC = re.compile(r"[ \t\n\x0b\x0c\r]*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)[ \t\n\x0b\x0c\r]*", re.ASCII)
-HEX = re.compile(r"[ \t\n\x0b\x0c\r]*0[xX]([0-9a-fA-F]+)[ \t\n\x0b\x0c\r]*", re.ASCII)
+DIGITS = r"\d+(?:_\d+)*"
+DEC = re.compile(rf"[+-]?(?:{DIGITS}(?:\.(?:{DIGITS})?)?|\.{DIGITS})(?:[eE][+-]?{DIGITS})?", re.ASCII)
+PREFIXED = re.compile(r"0(?:[xX][0-9a-fA-F]+(?:_[0-9a-fA-F]+)*|[bB][01]+(?:_[01]+)*)", re.ASCII)
 
 
 def expected(text):
@@ -22,28 +23,29 @@ def expected(text):
         return -1
     if word == "neutral":
         return 0
-    m = DEC.fullmatch(text)
-    if m:
+    number = text.strip(ASCII_WS)
+    if DEC.fullmatch(number):
         try:
-            value = Decimal(m.group(1))
+            value = Decimal(number.replace("_", ""))
             if abs(value.adjusted()) > 60:
                 return None if value.adjusted() > 0 else 0
             value = int(value.quantize(Decimal(1), rounding=ROUND_HALF_UP))
         except InvalidOperation:
             return None
         return value if -(2**31) <= value < 2**31 else None
-    m = HEX.fullmatch(text)
-    if m:
-        value = int(m.group(1), 16)
+    if PREFIXED.fullmatch(number):
+        value = int(number, 0)
         return value if value < 2**31 else None
     return None
 
 
-ALPHABET = "0123456789+-.eExX aAfF\t _\u00a0"
+ALPHABET = "0123456789+-.eExXbB aAfF\t _\u00a0"
 texts = st.one_of(
     st.text(alphabet=ALPHABET, max_size=12),
     st.sampled_from(["reverse", " NEUTRAL ", "Reverse\u3000", "PARK", "2147483647", "2147483648", "-2147483648",
-                     "-2147483649", "0x7FFFFFFF", "0x80000000", "1e9", "3e9", "-0.5", "0.5", "1e-5", "00012.50"]),
+                     "-2147483649", "0x7FFFFFFF", "0x80000000", "1e9", "3e9", "-0.5", "0.5", "1e-5", "00012.50",
+                     "0b101", "0B1_1", "0b_1", "-0b1", "0b" + "1" * 31, "0b1" + "0" * 31, "1_000", "1__0", "_1", "1_",
+                     "0x1_F", "0x_1F", "1_0.2_5e0_1", "1_.5", "1e_1"]),
 )
 
 

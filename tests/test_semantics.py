@@ -92,12 +92,12 @@ def test_unicode_trim_keeps_tabs(spark):
 
 def test_gear_decoding(spark):
     cases = {" 3 ": 3, "+2": 2, "03": 3, "3.4": 3, "-2.5": -3, "1e1": 10, "2.5": 3, "0x1F": 31, "Reverse": -1,
-             "　NEUTRAL ": 0, "": None, "PARK": None, "NaN": None, "99999999999": None, "1_0": None,
+             "　NEUTRAL ": 0, "": None, "PARK": None, "NaN": None, "99999999999": None, "1_0": 10, "0b101": 5,
              "\u00a03": None, "-0x1F": None, "D": None, "2.4999999999999999999": 2, " 4\t": 4, None: None}
     df = spark.createDataFrame([(k,) for k in cases], "g string")
     got = {r.g: r.d for r in df.select("g", decode_gear("g").alias("d")).collect()}
     assert got == cases
-    assert df.where(reads_as_number("g")).count() == 11
+    assert df.where(reads_as_number("g")).count() == 13
 
 
 def test_utc_partitions_any_zone(spark):
