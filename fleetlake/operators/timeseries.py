@@ -92,18 +92,16 @@ def _valid(df: DataFrame) -> DataFrame:
     return df.where(position_class() == "valid")
 
 
-def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
-    """Trips: a vehicle's distinct reports split where the silence exceeds ``gap_ms``.
-
-    Per trip: start and end time, reports, peak speed and the great-circle
-    distance over consecutive reports with a valid position.
+def _reports_in_trips(silver: DataFrame, gap_ms: int) -> DataFrame:
+    """Distinct reports with their ``trip_no`` and, where the trip has one, the last valid position
+    before them (``leg_start``: timestamp, latitude, longitude) and the distance from there (``leg_km``).
 
     One window pass per (vin, time bucket), ordered by timestamp, latitude,
     longitude, finds the gaps inside the bucket, counts trip starts and keeps
     the last valid position before each row. An edge table of one row per bucket
     then carries across buckets what one needs from earlier ones: the last
     timestamp (is the bucket's first row a start?), the trip starts so far and
-    the last valid position with its trip. Trips are then one aggregate.
+    the last valid position with its trip.
     """
     ts, lat, lon = F.col("timestamp"), F.col("latitude"), F.col("longitude")
     # Equal rows share (vin, time bucket), so one exchange on (vin, time bucket) serves both the
@@ -121,7 +119,7 @@ def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     prev_ts = F.lag("timestamp").over(w)
     d = rows.withColumn("__inner_start", (prev_ts.isNotNull() & ((ts - prev_ts) > gap_ms)).cast("long"))
     d = d.withColumn("__inner_cum", F.sum("__inner_start").over(upto))
-    position = F.when(F.col("__valid"), F.struct(lat.alias("lat"), lon.alias("lon"), F.col("__inner_cum").alias("cum")))
+    position = F.when(F.col("__valid"), F.struct(ts.alias("ts"), lat.alias("lat"), lon.alias("lon"), F.col("__inner_cum").alias("cum")))
     d = d.withColumn("__prev_valid", F.last(position, ignorenulls=True).over(before))
 
     edges = d.groupBy("vin", "__b").agg(
@@ -147,6 +145,7 @@ def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     last_valid_abs = F.when(
         F.col("last_valid").isNotNull(),
         F.struct(
+            F.col("last_valid.ts").alias("ts"),
             F.col("last_valid.lat").alias("lat"),
             F.col("last_valid.lon").alias("lon"),
             (F.col("__carry") + F.col("__first_start") + F.col("last_valid.cum")).alias("trip"),
@@ -156,31 +155,77 @@ def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
         "vin", "__b", "__carry", "__first_start", "__carry_valid"
     )
 
-    t = d.join(e, ["vin", "__b"])
     base = F.col("__carry") + F.col("__first_start")
-    trip_no = base + F.col("__inner_cum")
-    prev_lat = F.coalesce(F.col("__prev_valid.lat"), F.col("__carry_valid.lat"))
-    prev_lon = F.coalesce(F.col("__prev_valid.lon"), F.col("__carry_valid.lon"))
-    prev_trip = F.when(F.col("__prev_valid").isNotNull(), base + F.col("__prev_valid.cum")).otherwise(
-        F.col("__carry_valid.trip")
-    )
-    leg = F.when(
-        F.col("__valid") & (prev_trip == F.col("trip_no")), great_circle_km(prev_lat, prev_lon, lat, lon)
-    )
+    start = F.when(
+        F.col("__prev_valid").isNotNull(),
+        F.struct("__prev_valid.ts", "__prev_valid.lat", "__prev_valid.lon", (base + F.col("__prev_valid.cum")).alias("trip")),
+    ).otherwise(F.col("__carry_valid"))
+    t = d.join(e, ["vin", "__b"]).withColumns({"trip_no": base + F.col("__inner_cum"), "__start": start})
+    t = t.withColumn("leg_start", F.when(F.col("__valid") & (F.col("__start.trip") == F.col("trip_no")), F.col("__start")))
+    km = great_circle_km(F.col("leg_start.lat"), F.col("leg_start.lon"), lat, lon)
+    return t.withColumn("leg_km", F.when(F.col("leg_start").isNotNull(), km))
+
+
+def vehicle_trips(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
+    """Trips: a vehicle's distinct reports split where the silence exceeds ``gap_ms``.
+
+    Per trip: start and end time, reports, peak speed and the great-circle
+    distance over consecutive reports with a valid position.
+    """
     return (
-        t.withColumn("trip_no", trip_no)
+        _reports_in_trips(silver, gap_ms)
         .groupBy("vin", "trip_no")
         .agg(
             F.min("timestamp").alias("start_ts"),
             F.max("timestamp").alias("end_ts"),
             F.count("*").alias("messages"),
             F.max("velocity").alias("peak_velocity"),
-            F.coalesce(F.sum(leg), F.lit(0.0)).alias("distance_km"),
+            F.coalesce(F.sum("leg_km"), F.lit(0.0)).alias("distance_km"),
         )
         .select("vin", F.col("trip_no").cast("int"), "start_ts", "end_ts", "messages", "peak_velocity", "distance_km")
     )
 
 
+# Speed in km/h that a leg between two positions cannot imply unless the receiver jumped.
+MAX_LEG_KMH = 300.0
+
+
+def vehicle_trip_legs(silver: DataFrame, max_kmh: float = MAX_LEG_KMH, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
+    """The legs of every trip between consecutive distinct valid positions, with the speed they imply.
+
+    ``leg_no`` counts from 1 in each trip. ``jump`` marks legs faster than
+    ``max_kmh`` and legs between two places at the same time, whose speed is
+    NULL. The legs of a trip add up to its distance in :func:`vehicle_trips`.
+    Legs are numbered per time bucket and the counts of earlier buckets added,
+    so a long trip is never ordered in one task.
+    """
+    positions = silver.select("vin", "timestamp", "latitude", "longitude")
+    legs = _reports_in_trips(positions, gap_ms).where(F.col("leg_start").isNotNull())
+    trip = ["vin", "trip_no"]
+    in_bucket = Window.partitionBy(*trip, "__b").orderBy("timestamp", "latitude", "longitude")
+    legs = legs.withColumn("__n", F.row_number().over(in_bucket))
+    earlier = Window.partitionBy(*trip).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        legs.groupBy(*trip, "__b")
+        .agg(F.count("*").alias("__legs"))
+        .select(*trip, "__b", F.coalesce(F.sum("__legs").over(earlier), F.lit(0)).alias("__before"))
+    )
+    elapsed = F.col("end_ts") - F.col("start_ts")
+    return (
+        legs.join(before, [*trip, "__b"])
+        .select(
+            "vin",
+            F.col("trip_no").cast("int"),
+            (F.col("__before") + F.col("__n")).cast("int").alias("leg_no"),
+            F.col("leg_start.ts").alias("start_ts"),
+            F.col("timestamp").alias("end_ts"),
+            F.col("leg_km").alias("distance_km"),
+        )
+        .withColumn("speed_kmh", F.when(elapsed > 0, F.col("distance_km") / (elapsed / F.lit(3_600_000.0))))
+        .withColumn("jump", F.coalesce(F.col("speed_kmh") > max_kmh, F.lit(True)))
+    )
+
+
 def daily_distance(silver: DataFrame, gap_ms: int = TRIP_GAP_MS) -> DataFrame:
     """Distance per vehicle and UTC day, adding each within-trip leg to the later row's day."""
     valid = _distinct_in_buckets(

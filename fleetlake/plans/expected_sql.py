@@ -299,6 +299,22 @@ SELECT vin, CAST(trip_no AS INTEGER) AS trip_no, min("timestamp") AS start_ts, m
   count(*) AS messages, max(velocity) AS peak_velocity, coalesce(any_value(d.km), 0.0) AS distance_km
 FROM rt LEFT JOIN d USING (vin, trip_no) GROUP BY vin, trip_no"""
 
+VEHICLE_TRIP_LEGS = f"""WITH {SILVER_CTE},
+t AS (SELECT DISTINCT vin, "timestamp" FROM silver WHERE "timestamp" IS NOT NULL),
+g AS (SELECT *, coalesce(("timestamp" - lag("timestamp") OVER w > 600000), true) AS st
+      FROM t WINDOW w AS (PARTITION BY vin ORDER BY "timestamp")),
+n AS (SELECT vin, "timestamp", count(*) FILTER (WHERE st) OVER (PARTITION BY vin ORDER BY "timestamp") AS trip_no FROM g),
+p AS (SELECT DISTINCT vin, trip_no, "timestamp", latitude, longitude
+      FROM silver JOIN n USING (vin, "timestamp") WHERE {VALID_POSITION}),
+v AS (SELECT *, row_number() OVER w - 1 AS leg_no, lag("timestamp") OVER w AS start_ts,
+        lag(latitude) OVER w AS prev_lat, lag(longitude) OVER w AS prev_lon
+      FROM p WINDOW w AS (PARTITION BY vin, trip_no ORDER BY "timestamp", latitude, longitude)),
+d AS (SELECT *, {HAVERSINE} AS distance_km FROM v WHERE leg_no > 0)
+SELECT vin, CAST(trip_no AS INTEGER) AS trip_no, CAST(leg_no AS INTEGER) AS leg_no, start_ts, "timestamp" AS end_ts,
+  distance_km, distance_km / nullif(("timestamp" - start_ts) / 3600000.0, 0) AS speed_kmh,
+  "timestamp" = start_ts OR distance_km / nullif(("timestamp" - start_ts) / 3600000.0, 0) > 300 AS jump
+FROM d"""
+
 DAILY_DISTANCE = f"""WITH {SILVER_CTE},
 r AS (SELECT DISTINCT vin, "timestamp", latitude, longitude, "date" FROM silver
       WHERE "timestamp" IS NOT NULL AND {VALID_POSITION}),
@@ -398,6 +414,47 @@ SELECT anomaly_type, count(*) AS flagged,
     / nullif(count(*) FILTER (WHERE verdict IN ('confirmed', 'dismissed')), 0) AS precision
 FROM report LEFT JOIN latest ON report.vin = latest.key GROUP BY anomaly_type"""
 
+_EARLIER_REPORT = """old_silver AS (
+  SELECT vin, trim(manufacturer, {spaces}) AS manufacturer, model, year, velocity FROM vehicle_messages
+  WHERE trim(vin, {spaces}) <> '' AND received_at < TIMESTAMPTZ '2026-03-20 00:00:00+00'),
+old_vehicles AS (
+  SELECT vin, min(manufacturer) AS manufacturer, min(model) AS model, min(year) AS year, max(velocity) AS peak
+  FROM old_silver GROUP BY vin),
+old_th AS (SELECT quantile_cont(velocity, 0.95) * 2 AS th FROM old_silver),
+earlier AS (
+  SELECT vin, manufacturer, model, year, 'velocity_outlier' AS anomaly_type,
+    'max velocity ' || CAST(peak AS VARCHAR) || ' exceeds p95×2 threshold of '
+      || CAST(CAST(round(th, 1) AS DECIMAL(38,1)) AS VARCHAR) AS detail
+  FROM old_vehicles, old_th WHERE peak > th
+  UNION ALL
+  SELECT vin, manufacturer, model, year, 'implausible_year',
+    'year ' || CAST(year AS VARCHAR) || ' predates public internet (1991)'
+  FROM old_vehicles WHERE year < 1991)""".format(spaces=SPACES)
+
+ANOMALY_CHANGES = f"""WITH {SILVER_CTE}, {_OUTLIERS}, {_OLD}, {_EARLIER_REPORT},
+later AS (SELECT * FROM outliers UNION ALL SELECT * FROM old)
+SELECT vin, anomaly_type, 'new' AS change, manufacturer, model, year, detail
+FROM later ANTI JOIN earlier USING (vin, anomaly_type)
+UNION ALL
+SELECT vin, anomaly_type, 'cleared', manufacturer, model, year, detail
+FROM earlier ANTI JOIN later USING (vin, anomaly_type)"""
+
+VEHICLE_RISK_SUMMARY = f"""WITH {SILVER_CTE}, {_OUTLIERS}, {_OLD},
+texts AS (SELECT vin, unnest([vin, manufacturer, model]) AS value FROM vehicle_messages),
+suspects AS (SELECT * FROM texts WHERE value LIKE '%''%' OR value LIKE '%;%' OR value LIKE '%--%' OR value LIKE '%/*%'
+             OR value LIKE '%(%'),
+hits AS (SELECT vin, count(*) AS n FROM suspects
+         WHERE EXISTS (SELECT 1 FROM scan_patterns WHERE enabled AND regexp_matches(suspects.value, pattern)) GROUP BY vin),
+clashes AS (SELECT vin, count(*) AS n FROM ({CONFLICTING_MESSAGES}) GROUP BY vin),
+reviews AS (SELECT upper(trim(vin, {SPACES})) AS vin, lower(trim(verdict, {SPACES})) AS verdict, reviewed_at
+            FROM anomaly_reviews
+            QUALIFY row_number() OVER (PARTITION BY upper(trim(vin, {SPACES})) ORDER BY reviewed_at DESC, review_id DESC) = 1)
+SELECT v.vin, last_reported_timestamp, v.vin IN (SELECT vin FROM outliers) AS velocity_outlier,
+  v.vin IN (SELECT vin FROM old) AS implausible_year, coalesce(hits.n, 0) AS injection_hits,
+  coalesce(clashes.n, 0) AS conflicts, verdict, reviewed_at
+FROM (SELECT vin, max("timestamp") AS last_reported_timestamp FROM silver GROUP BY vin) v
+LEFT JOIN hits ON hits.vin = v.vin LEFT JOIN clashes ON clashes.vin = v.vin LEFT JOIN reviews ON reviews.vin = v.vin"""
+
 # Job name -> SQL stating its result.
 EXPECTED_SQL = {
     "bronze_ingest": BRONZE_INGEST,
@@ -415,6 +472,8 @@ EXPECTED_SQL = {
     "velocity_outliers": VELOCITY_OUTLIERS,
     "implausible_years": IMPLAUSIBLE_YEARS,
     "anomaly_report": ANOMALY_REPORT,
+    "anomaly_changes": ANOMALY_CHANGES,
+    "vehicle_risk_summary": VEHICLE_RISK_SUMMARY,
     "unbelted_driving": UNBELTED_DRIVING,
     "hourly_fleet_activity": HOURLY_FLEET_ACTIVITY,
     "daily_vehicle_summary": DAILY_VEHICLE_SUMMARY,
@@ -441,6 +500,7 @@ EXPECTED_SQL = {
     "burst_senders": BURST_SENDERS,
     "state_forward_fill": STATE_FORWARD_FILL,
     "vehicle_trips": VEHICLE_TRIPS,
+    "vehicle_trip_legs": VEHICLE_TRIP_LEGS,
     "daily_distance": DAILY_DISTANCE,
     "stale_vehicles": STALE_VEHICLES,
     "relanded_responses": RELANDED_RESPONSES,

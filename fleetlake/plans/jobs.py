@@ -27,13 +27,14 @@ from fleetlake.operators import (
     positions,
     quality,
     timeseries,
+    triage,
 )
 from fleetlake.operators import bronze as bronze_ops
 from fleetlake.operators import silver as silver_ops
 from fleetlake.plans import incremental
 from fleetlake.plans import lake as lake_jobs
 from fleetlake.plans.lake import LakePaths
-from fleetlake.schema import ANOMALIES, BRONZE, CHECK_RESULTS, FASTEST, INJECTION_HITS, LAST_STATE
+from fleetlake.schema import ANOMALIES, BRONZE, CHECK_RESULTS, FASTEST, INJECTION_HITS, LAST_STATE, RISK_SUMMARY
 from fleetlake.session import new_run_folder, shared_folder
 from fleetlake.sources import responses as responses_mod
 from fleetlake.sources.reports import read_report, write_report
@@ -239,6 +240,31 @@ def custom_quality_checks(spark: SparkSession, base: str) -> DataFrame:
     return quality.run_checks(stored, checks)
 
 
+CHANGES_CUTOFF = "2026-03-20 00:00:00+00:00"
+
+
+def anomaly_changes(spark: SparkSession, base: str, cutoff: str = CHANGES_CUTOFF) -> DataFrame:
+    """What the anomaly report flags anew, or no longer flags, since the messages received before ``cutoff``."""
+    rows = silver_ops.cleanse(bronze(spark, base), keep=["received_at"])
+    earlier = rows.where(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
+    return anomalies.changes(anomalies.builtin_anomalies(earlier), anomalies.builtin_anomalies(rows))
+
+
+def vehicle_risk_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Write one report with all findings about each vehicle; returns it as written."""
+    sv = silver(spark, base)
+    summary = triage.risk_summary(
+        sv,
+        anomalies.builtin_anomalies(sv),
+        injection.injection_hits(bronze(spark, base), enabled_patterns(spark, base)),
+        integrity.conflicting_messages(messages(spark, base)),
+        read_table(spark, base, "anomaly_reviews"),
+    )
+    folder = new_lake(spark, "vehicle-risk").report("vehicle_risk")
+    write_report(summary, folder)
+    return read_report(spark, folder, RISK_SUMMARY)
+
+
 def velocity_threshold(spark: SparkSession, base: str) -> DataFrame:
     return anomalies.velocity_threshold(silver(spark, base))
 
@@ -449,6 +475,11 @@ def vehicle_trips(spark: SparkSession, base: str) -> DataFrame:
     return timeseries.vehicle_trips(silver(spark, base))
 
 
+def vehicle_trip_legs(spark: SparkSession, base: str) -> DataFrame:
+    """The legs of every trip with the speed they imply, to find jumps of the position."""
+    return timeseries.vehicle_trip_legs(silver(spark, base))
+
+
 def daily_distance(spark: SparkSession, base: str) -> DataFrame:
     return timeseries.daily_distance(silver(spark, base))
 

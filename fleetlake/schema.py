@@ -120,6 +120,17 @@ ANOMALIES = _struct(
     ("detail", StringType()),
 )
 
+RISK_SUMMARY = _struct(
+    ("vin", StringType()),
+    ("last_reported_timestamp", LongType()),
+    ("velocity_outlier", BooleanType()),
+    ("implausible_year", BooleanType()),
+    ("injection_hits", LongType()),
+    ("conflicts", LongType()),
+    ("verdict", StringType()),
+    ("reviewed_at", TimestampType()),
+)
+
 INJECTION_HITS = _struct(*[(f.name, f.dataType) for f in BRONZE.fields], ("violating_column", StringType()))
 
 CHECK_RESULTS = StructType(

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetlake.operators import timeseries
 from fleetlake.operators.sequences import running_max_struct, with_previous
 
 DAY = 86_400_000
@@ -86,3 +87,17 @@ def test_trips_across_midnight_match_brute_force(spark):
            for r in vehicle_trips(df).collect()}
     want = {k: (a, b, c, d, round(e, 6)) for k, (a, b, c, d, e) in _trips_brute_force(rows).items()}
     assert got == want
+
+
+def test_trip_legs_add_up_and_flag_jumps(spark):
+    """A made-up trip with a repeat, a report without position and two places at one time."""
+    rows = [("A", 0, 1.0, 10.0), ("A", 0, 1.0, 10.0), ("A", 300_000, None, None), ("A", 550_000, 1.001, 10.0),
+            ("A", 1_140_000, 5.0, 10.0), ("A", 1_140_000, 5.5, 10.0), ("A", 9_000_000, 6.0, 10.0)]
+    silver = spark.createDataFrame(rows, "vin string, timestamp long, latitude double, longitude double").withColumn(
+        "velocity", F.lit(1).cast("long"))
+    legs = timeseries.vehicle_trip_legs(silver).orderBy("trip_no", "leg_no").collect()
+    assert [(r.trip_no, r.leg_no, r.start_ts, r.end_ts, r.jump) for r in legs] == [
+        (1, 1, 0, 550_000, False), (1, 2, 550_000, 1_140_000, True), (1, 3, 1_140_000, 1_140_000, True)]
+    assert legs[2].speed_kmh is None and abs(legs[0].distance_km - 0.1112) < 1e-3
+    trips = {r.trip_no: r.distance_km for r in timeseries.vehicle_trips(silver).collect()}
+    assert abs(trips[1] - sum(r.distance_km for r in legs)) < 1e-9 and trips[2] == 0
