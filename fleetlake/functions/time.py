@@ -15,15 +15,25 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def _on_calendar(ms: Column) -> Column:
+    """True from the start of year 1 to the end of year 9999."""
+    return ms.between(-62_135_596_800_000, 253_402_300_799_999)
+
+
 def utc_date(ms="timestamp") -> Column:
-    """UTC calendar date of an epoch-millisecond instant; NULL stays NULL."""
-    days = F.floor(_col(ms) / F.lit(MS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    """UTC calendar date of an epoch-millisecond instant.
+
+    NULL for NULL and for numbers beyond the years 1 to 9999, such as
+    timestamps in nanoseconds.
+    """
+    days = F.floor(_col(ms) / F.lit(MS_PER_DAY)).try_cast("int")
+    return F.when(_on_calendar(_col(ms)), F.date_from_unix_date(days))
 
 
 def utc_hour(ms="timestamp") -> Column:
-    """UTC hour (0-23) of an epoch-millisecond instant; NULL stays NULL."""
-    return F.floor(F.pmod(_col(ms), F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
+    """UTC hour (0-23) of an epoch-millisecond instant; NULL where its date is."""
+    hour = F.floor(F.pmod(_col(ms), F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
+    return F.when(_on_calendar(_col(ms)), hour)
 
 
 def utc_hour_start_ms(ms="timestamp") -> Column:

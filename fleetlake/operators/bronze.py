@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.time import utc_date, utc_hour
 from fleetlake.schema import BRONZE, PARTITION_COLUMNS
+from fleetlake.session import hadoop_fs
 
 # Rows per Parquet file when writing partitioned tables; keeps files near
 # 100 MB for telemetry rows while letting a hot hour spread over many files.
@@ -37,14 +39,41 @@ def to_bronze(messages: DataFrame) -> DataFrame:
     return with_utc_partitions(messages).select(*cols)
 
 
+#: Number that stands for the NULL partition; every hour of the calendar has a greater one.
+NULL_PARTITION = -(10**9)
+
+
+def partition_key() -> Column:
+    """The (date, hour) partition of a row as one number: hours since 1970."""
+    return F.coalesce(F.unix_date("date") * 24 + F.col("hour"), F.lit(NULL_PARTITION))
+
+
+def in_partitions(table: DataFrame, keys: Sequence[int]) -> DataFrame:
+    """Rows of the partitions with the given keys.
+
+    One set lookup on the partition columns alone, so only these partitions
+    are read, and the plan stays small for years of hours.
+    """
+    return table.where(partition_key().isin(list(keys)))
+
+
+def written_by_stream(spark, path: str) -> bool:
+    """Whether a stream keeps the list of the files at ``path``; readers then see no others."""
+    fs, log = hadoop_fs(spark, f"{path}/_spark_metadata")
+    return fs.exists(log)
+
+
 def write_partitioned(df: DataFrame, path: str, mode: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write ``df`` partitioned by (date, hour).
 
     The ``rebalance`` hint groups each hour's rows into few tasks, and AQE
     splits the tasks of a hot hour, so neither tiny files nor one huge task
     result. ``mode`` is ``append`` for bronze; ``overwrite`` replaces only the
-    partitions present in ``df`` (dynamic partition overwrite).
+    partitions present in ``df`` (dynamic partition overwrite). A folder that
+    a stream writes is refused: readers would not see these rows.
     """
+    if written_by_stream(df.sparkSession, path):
+        raise ValueError(f"{path} is written by a stream; batches need a folder of their own")
     (
         df.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode(mode)

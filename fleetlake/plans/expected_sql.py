@@ -455,6 +455,16 @@ SELECT v.vin, last_reported_timestamp, v.vin IN (SELECT vin FROM outliers) AS ve
 FROM (SELECT vin, max("timestamp") AS last_reported_timestamp FROM silver GROUP BY vin) v
 LEFT JOIN hits ON hits.vin = v.vin LEFT JOIN clashes ON clashes.vin = v.vin LEFT JOIN reviews ON reviews.vin = v.vin"""
 
+VEHICLE_ERASURE = f"""WITH {BRONZE_CTE}
+SELECT * FROM bronze WHERE coalesce(upper(trim(vin, {SPACES})), '') <> 'ZZ1TB7K40RX000001'"""
+
+REPLY_LAKE_REFRESH = f"""WITH vehicle_messages AS (
+  SELECT * FROM ({JSON_RESPONSE_INGEST}) WHERE response_id IN (
+    SELECT response_id FROM raw_responses
+    QUALIFY row_number() OVER (PARTITION BY body ORDER BY landed_at, response_id) = 1)),
+{SILVER_CTE}
+SELECT * FROM silver"""
+
 # Job name -> SQL stating its result.
 EXPECTED_SQL = {
     "bronze_ingest": BRONZE_INGEST,
@@ -462,6 +472,8 @@ EXPECTED_SQL = {
     "silver_cleanse_scoped": SILVER_CLEANSE_SCOPED,
     "silver_rejects": SILVER_REJECTS,
     "dedup_silver": DEDUP_SILVER,
+    "vehicle_erasure": VEHICLE_ERASURE,
+    "reply_lake_refresh": REPLY_LAKE_REFRESH,
     "silver_quality_gate": SILVER_QUALITY_GATE,
     "silver_checks_on_bronze": SILVER_CHECKS_ON_BRONZE,
     "top_fastest_for_date": TOP_FASTEST_FOR_DATE,

@@ -1,14 +1,13 @@
 """Incremental maintenance: keyed state upserts, partial silver rebuilds, compaction.
 
-Tables here are plain Parquet folders. Rewrites go through Spark's dynamic
-partition overwrite, so only the partitions a job produces are replaced,
-and the rows to be written are first checkpointed to the shared folder so
-that a job never overwrites files its own plan is still reading.
+Tables here are plain Parquet folders. State is only appended to and merged
+when read; silver is rewritten with Spark's dynamic partition overwrite, so
+only the partitions a job produces are replaced.
 """
 
 from __future__ import annotations
 
-import urllib.parse
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,51 +15,42 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import last_state
 from fleetlake.operators import silver as silver_ops
-from fleetlake.operators.bronze import write_partitioned
+from fleetlake.operators.bronze import NULL_PARTITION, in_partitions, partition_key, write_partitioned
 from fleetlake.plans.lake import LakePaths, read_bronze, read_silver
 from fleetlake.schema import SILVER
-from fleetlake.session import hadoop_fs, shared_folder
+from fleetlake.session import hadoop_fs
 
-# Hash buckets of a keyed state table: an upsert rewrites only the buckets its keys fall in.
-STATE_BUCKETS = 64
 
-
-def _bucketed(partial: DataFrame, buckets: int) -> DataFrame:
-    return partial.withColumn("bucket", F.pmod(F.xxhash64("vin"), F.lit(buckets)).cast("int"))
-
-
-def write_state(partial: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Store a partial last-state table, hash-partitioned by vin into ``buckets`` folders,
-    replacing any table at ``path`` as a whole."""
-    (
-        _bucketed(partial, buckets)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def write_state(partial: DataFrame, path: str) -> None:
+    """Store a partial last-state table, replacing any table at ``path``."""
+    partial.write.mode("overwrite").parquet(path)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """The stored state, read with its declared schema: a table without rows has no file to infer it from."""
-    empty = spark.createDataFrame([], SILVER)
-    return spark.read.schema(_bucketed(last_state.partial_state(empty), STATE_BUCKETS).schema).parquet(path)
+    """The stored state, one row per vin.
+
+    It is read with its declared schema: a table without rows has no file to infer it from.
+    """
+    empty = last_state.partial_state(spark.createDataFrame([], SILVER))
+    return last_state.merge_states(spark.read.schema(empty.schema).parquet(path))
 
 
-def upsert_state(spark: SparkSession, path: str, new_silver: DataFrame, buckets: int = STATE_BUCKETS) -> None:
+def upsert_state(spark: SparkSession, path: str, new_silver: DataFrame) -> None:
     """Merge new silver rows into the stored state: insert new vins, update existing ones.
 
-    The stored table keeps each state's winning (untimed, timestamp, value)
-    position, so merging is the same associative max as building from all
-    history and stays exact across any number of merges. Only the buckets
-    holding a vin with new rows are read and rewritten.
+    The table keeps each state's winning (untimed, timestamp, value) position,
+    so its merge is an associative maximum. The new rows' own partial state
+    is therefore appended, and reading merges the parts of a vin. Nothing
+    stored is ever rewritten: a run stopped in mid-write loses nothing, and
+    one that is repeated changes nothing. :func:`fold_state` shortens a table
+    of many parts.
     """
-    shared_folder(spark)
-    new = _bucketed(last_state.partial_state(new_silver), buckets)
-    touched = new.select("bucket").distinct()
-    stored = read_state(spark, path).join(touched, "bucket", "left_semi")
-    merged = _bucketed(last_state.merge_states(stored.drop("bucket"), new.drop("bucket")), buckets).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    last_state.partial_state(new_silver).write.mode("append").parquet(path)
+
+
+def fold_state(spark: SparkSession, path: str, target: str) -> None:
+    """Write the state at ``path`` to the new folder ``target`` with one row per vin, to switch to when complete."""
+    read_state(spark, path).write.parquet(target)
 
 
 def final_state(spark: SparkSession, path: str) -> DataFrame:
@@ -75,26 +65,20 @@ def rebuild_silver_partitions(spark: SparkSession, lake: LakePaths, new_bronze_r
     are not rewritten. Returns how many partitions were rebuilt. The list
     of touched partitions is metadata (at most one entry per hour).
     """
-    touched = [(r["date"], r["hour"]) for r in new_bronze_rows.select("date", "hour").distinct().collect()]
-    if not touched:
-        return 0
-    cond = F.lit(False)
-    for d, h in touched:
-        if d is None:
-            cond = cond | F.col("date").isNull()
-        else:
-            cond = cond | ((F.col("date") == F.lit(d)) & (F.col("hour") == F.lit(h)))
-    cleaned = silver_ops.cleanse(read_bronze(spark, lake).where(cond))
-    write_partitioned(cleaned, lake.silver, "overwrite")
+    touched = [r["key"] for r in new_bronze_rows.select(partition_key().alias("key")).distinct().collect()]
+    write_partitioned(silver_ops.cleanse(in_partitions(read_bronze(spark, lake), touched)), lake.silver, "overwrite")
     return len(touched)
 
 
 _DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _partition_value(name: str):
-    value = urllib.parse.unquote(name.split("=", 1)[1])
-    return None if value == _DEFAULT_PARTITION else value
+def _key_of_folders(date_folder: str, hour_folder: str) -> int:
+    """The partition key of folders such as date=2026-03-16 and hour=17."""
+    date, hour = (name.split("=", 1)[1] for name in (date_folder, hour_folder))
+    if _DEFAULT_PARTITION in (date, hour):
+        return NULL_PARTITION
+    return (datetime.date.fromisoformat(date) - datetime.date(1970, 1, 1)).days * 24 + int(hour)
 
 
 def _data_files(fs, folder):
@@ -109,7 +93,7 @@ def compact_partitions(
 
     A partition is fragmented when it holds at least ``min_files`` data
     files averaging under ``target_bytes``; only those partitions are read
-    (a semi-join on the partition list) and rewritten. Each is written into
+    and rewritten. Each is written into
     a staging folder under the table root (hidden from readers by its ``_``
     prefix), then swapped in by two directory renames: the old folder out
     to ``_replaced-<run>`` (kept for a retention job to clear), the new one
@@ -132,17 +116,8 @@ def compact_partitions(
                     candidates[(name, hour_dir.getPath().getName())] = size
     if not candidates:
         return 0
-    keys = spark.createDataFrame(
-        [
-            (_partition_value(d), None if _partition_value(h) is None else int(_partition_value(h)))
-            for d, h in candidates
-        ],
-        "d string, h int",
-    ).select(F.col("d").cast("date").alias("d"), "h")
     table = spark.read.schema(schema).parquet(table_path)
-    fragmented = table.join(
-        keys, table["date"].eqNullSafe(keys["d"]) & table["hour"].eqNullSafe(keys["h"]), "left_semi"
-    )
+    fragmented = in_partitions(table, [_key_of_folders(*folders) for folders in candidates])
     rows = fragmented.count()
     rows_per_file = max(1, int(target_bytes * rows / max(sum(candidates.values()), 1)))
     (
@@ -174,6 +149,7 @@ def compact_partitions(
 __all__ = [
     "compact_partitions",
     "final_state",
+    "fold_state",
     "read_silver",
     "rebuild_silver_partitions",
     "upsert_state",

@@ -31,7 +31,7 @@ from fleetlake.operators import (
 )
 from fleetlake.operators import bronze as bronze_ops
 from fleetlake.operators import silver as silver_ops
-from fleetlake.plans import incremental
+from fleetlake.plans import erasure, incremental, replies
 from fleetlake.plans import lake as lake_jobs
 from fleetlake.plans.lake import LakePaths
 from fleetlake.schema import ANOMALIES, BRONZE, CHECK_RESULTS, FASTEST, INJECTION_HITS, LAST_STATE, RISK_SUMMARY
@@ -125,6 +125,17 @@ def dedup_silver(spark: SparkSession, base: str) -> DataFrame:
     return lake_jobs.read_silver(spark, lake)
 
 
+ERASED_VINS = ("ZZ1TB7K40RX000001",)
+
+
+def vehicle_erasure(spark: SparkSession, base: str, vins=ERASED_VINS) -> DataFrame:
+    """Erase vehicles from a lake with bronze, silver and an anomaly report; returns bronze afterwards."""
+    lake = landed_lake(spark, base, "vehicle-erasure")
+    lake_jobs.anomaly_report(spark, lake)
+    erasure.erase_vehicles(spark, lake, vins)
+    return lake_jobs.read_bronze(spark, lake)
+
+
 # ---------------------------------------------------------------- quality gates
 
 
@@ -537,6 +548,13 @@ def json_response_ingest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(lake.bronze).select(*parsed.columns)
 
 
+def reply_lake_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Landed replies taken to bronze and silver, each distinct reply once; returns silver."""
+    lake = new_lake(spark, "reply-lake")
+    replies.land_replies(spark, _responses(spark, base), lake)
+    return lake_jobs.read_silver(spark, lake)
+
+
 def response_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Bad replies (NULL, invalid JSON, not an array); the side table also keeps their bodies, for repair."""
     lake = new_lake(spark, "response-quarantine")

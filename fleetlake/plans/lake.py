@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import anomalies, bronze as bronze_ops, fastest, injection, last_state, quality, silver as silver_ops
-from fleetlake.schema import ANOMALIES, BRONZE, FASTEST, INJECTION_HITS, LAST_STATE, SILVER
+from fleetlake.schema import ANOMALIES, BRONZE, FASTEST, INJECTION_HITS, LAST_STATE, RISK_SUMMARY, SILVER
+from fleetlake.session import hadoop_fs
 from fleetlake.sources.reports import read_report, write_report
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,19 @@ class LakePaths:
         return f"{self.gold}/{name}"
 
 
+#: Every gold report: its columns, and the function that puts its rows in order.
+REPORTS = {
+    "vin_last_state": (LAST_STATE, lambda rows: rows.orderBy("vin")),
+    "top_fastest": (
+        FASTEST,
+        lambda rows: rows.orderBy(F.asc_nulls_last("date_hour"), F.desc_nulls_last("top_velocity"), "vin"),
+    ),
+    "anomaly_detection": (ANOMALIES, lambda rows: rows.orderBy(F.asc_nulls_last("anomaly_type"), "vin")),
+    "sql_injection": (INJECTION_HITS, injection.sort_hits),
+    "vehicle_risk": (RISK_SUMMARY, lambda rows: rows.orderBy("vin")),
+}
+
+
 def read_bronze(spark: SparkSession, lake: LakePaths) -> DataFrame:
     return spark.read.schema(BRONZE).parquet(lake.bronze)
 
@@ -60,9 +74,7 @@ def read_silver(spark: SparkSession, lake: LakePaths) -> DataFrame:
     return spark.read.schema(SILVER).parquet(lake.silver)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from fleetlake.session import hadoop_fs
-
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = hadoop_fs(spark, path)
     return fs.exists(p)
 
@@ -104,7 +116,7 @@ def silver_cleanse(spark: SparkSession, lake: LakePaths, date: str | None = None
     scoped = silver_ops.in_scope(read_bronze(spark, lake), date, hour)
     cleaned = silver_ops.cleanse(scoped)
     bronze_ops.write_partitioned(cleaned, lake.silver, "overwrite")
-    stored = read_silver(spark, lake) if _exists(spark, lake.silver) else None
+    stored = read_silver(spark, lake) if exists(spark, lake.silver) else None
     written = silver_ops.in_scope(stored, date, hour).count() if stored is not None else 0
     if stored is not None:
         quality.run_checks(stored, quality.silver_checks())

@@ -47,7 +47,11 @@ def _kind_ok(kind: str, typ: Column) -> Column:
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    """Parse each body together with an end mark: text after the body's own value would part the two."""
+    """Parse each body together with an end mark: text after the body's own value would part the two.
+
+    Of a key that an object repeats, the last value counts; Spark needs a session setting for that.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_MARK}"]')))
     parts = F.try_variant_get(marked, "$", "array<variant>")
     whole = (F.size(parts) == 2) & (F.try_variant_get(parts[1], "$", "string") == END_MARK)
@@ -119,6 +123,25 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def _digests(responses: DataFrame) -> DataFrame:
+    return responses.where(F.col("body").isNotNull()).select(
+        "response_id",
+        "landed_at",
+        F.sha2(F.col("body"), 256).alias("digest"),
+        F.length("body").alias("n"),
+    )
+
+
+def _by_body(digests: DataFrame) -> DataFrame:
+    first = F.min(F.struct("landed_at", "response_id"))["response_id"]
+    return digests.groupBy("digest", "n").agg(F.count("*").alias("copies"), first.alias("first_response_id"))
+
+
+def first_copies(responses: DataFrame) -> DataFrame:
+    """Per distinct body (its digest and length): the response that landed first, ties to the smaller id."""
+    return _by_body(_digests(responses)).select("digest", "n", F.col("first_response_id").alias("response_id"))
+
+
 def relanded(responses: DataFrame) -> DataFrame:
     """Responses whose exact body landed two or more times; the first copy by landed_at, response_id.
 
@@ -126,17 +149,9 @@ def relanded(responses: DataFrame) -> DataFrame:
     fixed-size key is shuffled, not the body text. Copies are counted by an
     aggregate and joined back, so no task has to hold all copies of one body.
     """
-    keyed = responses.where(F.col("body").isNotNull()).select(
-        "response_id",
-        "landed_at",
-        F.sha2(F.col("body"), 256).alias("digest"),
-        F.length("body").alias("n"),
-    )
-    copies = keyed.groupBy("digest", "n").agg(
-        F.count("*").alias("copies"), F.min(F.struct("landed_at", "response_id"))["response_id"].alias("first_response_id")
-    )
+    keyed = _digests(responses)
     return (
-        keyed.join(copies.where(F.col("copies") > 1), ["digest", "n"])
+        keyed.join(_by_body(keyed).where(F.col("copies") > 1), ["digest", "n"])
         .select(
             "response_id",
             "first_response_id",

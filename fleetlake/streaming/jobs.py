@@ -53,8 +53,16 @@ def _file_sink(df: DataFrame, path: str, partitioned: bool = True):
     return writer
 
 
+def _refuse_batch_table(spark: SparkSession, path: str) -> None:
+    """Readers of a folder that a stream writes see the stream's files alone, so it must be the first to write."""
+    fs, folder = hadoop_fs(spark, path)
+    if fs.exists(folder) and len(fs.listStatus(folder)) and not bronze_ops.written_by_stream(spark, path):
+        raise ValueError(f"{path} holds batches already; a stream needs a folder of its own")
+
+
 def ingest_messages(spark, landing: str, bronze_path: str, checkpoint: str, max_files_per_trigger=None, available_now=True):
     """Append landed messages to bronze exactly once, resuming from the checkpoint."""
+    _refuse_batch_table(spark, bronze_path)
     stream = bronze_ops.to_bronze(message_stream(spark, landing, max_files_per_trigger))
     return _run(_file_sink(stream, bronze_path), checkpoint, available_now)
 
@@ -63,6 +71,7 @@ def ingest_responses(
     spark, landing: str, bronze_path: str, quarantine_path: str, checkpoint: str, max_files_per_trigger=None
 ):
     """Parse landed reply bodies into bronze, bad bodies into quarantine; two exactly-once sinks."""
+    _refuse_batch_table(spark, bronze_path)
     stream = response_stream(spark, landing, max_files_per_trigger)
     parsed = bronze_ops.with_utc_partitions(responses.parse_messages(stream))
     bad = responses.quarantined(stream)
@@ -78,11 +87,6 @@ def injection_alerts(spark, landing: str, patterns: Sequence[str], alerts_path:
     return _run(_file_sink(hits, alerts_path), checkpoint)
 
 
-def _exists(spark, path):
-    fs, p = hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
 PEAKS = "hour int, vin string, messages long, peak long, batch_id int, date date"
 
 
@@ -94,12 +98,7 @@ def last_state_stream(spark, landing: str, state_path: str, checkpoint: str, max
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         cleaned = silver_ops.cleanse(bronze_ops.to_bronze(batch))
-        if _exists(spark, state_path):
-            incremental.upsert_state(spark, state_path, cleaned)
-        else:
-            from fleetlake.operators import last_state
-
-            incremental.write_state(last_state.partial_state(cleaned), state_path)
+        incremental.upsert_state(spark, state_path, cleaned)
 
     stream = message_stream(spark, landing, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(merge), checkpoint)
