@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.text import canonical_vin
@@ -15,6 +16,10 @@ from fleetlake.session import shared_folder
 from fleetlake.sources.reports import read_report, write_report
 
 
+#: Partitions emptied at the same time.
+WRITES_AT_ONCE = 16
+
+
 class ErasureError(RuntimeError):
     """Rows of an erased vehicle are still stored."""
 
@@ -34,12 +39,15 @@ def _erase_from_table(spark: SparkSession, path: str, schema, listed: Column) ->
     write_partitioned(kept, path, "overwrite")
     filled = {p["key"] for p in kept.select(partition_key().alias("key")).distinct().collect()}
     nothing = spark.createDataFrame([], schema).drop(*PARTITION_COLUMNS)
-    for p in held:  # the overwrite leaves alone those partitions for which it has no rows
-        if p["key"] not in filled:
-            folder = "/".join(
-                f"{c}={'__HIVE_DEFAULT_PARTITION__' if p[c] is None else p[c]}" for c in PARTITION_COLUMNS
-            )
-            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+    def empty(partition: Row) -> None:
+        names = ["__HIVE_DEFAULT_PARTITION__" if partition[c] is None else str(partition[c]) for c in PARTITION_COLUMNS]
+        folder = "/".join(f"{c}={name}" for c, name in zip(PARTITION_COLUMNS, names))
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+    # The overwrite leaves alone those partitions for which it has no rows: at most one small write per hour of history.
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        list(pool.map(empty, [p for p in held if p["key"] not in filled]))
 
 
 def _stored(spark: SparkSession, lake: LakePaths) -> list[DataFrame]:
