@@ -28,7 +28,7 @@ class QualityCheckError(ValueError):
     """Raised when one or more quality checks find violations."""
 
     def __init__(self, failed: list[str]):
-        super().__init__(f"Data quality checks failed: {failed}")
+        super().__init__("stored rows break these checks: " + "; ".join(failed))
         self.failed = failed
 
 
