@@ -7,11 +7,10 @@ Every context holds a Krichevsky-Trofimov estimate from the counts
 of zeros and ones seen there, and context-tree weighting mixes the estimates of
 all depths by how well each explains the training text.
 
-The contexts of a word's first OPENING bytes reach back to the last TAIL bytes of
-the word before, all others to the word's own first byte. A text is therefore
-taken as two kinds of pieces: its words, and their openings, which are those
-first bytes behind that tail. Training works on the table of
-distinct pieces with their counts, and so does most of the scoring.
+Contexts are the bytes that really precede, across words, back to the start of
+the text. Texts repeat them so often that training needs only the table of
+distinct (context, byte) pairs with their counts. Scoring looks the most frequent
+pairs up where a document is read and joins the others.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from dataclasses import fields as dataclass_fields
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,53 +35,65 @@ from fleetlake.llm.batches import checkpointed, id_field, map_documents
 DEPTH = 6
 END = b"\n"
 
-#: A word's first bytes whose contexts reach into the word before, and how many bytes of it.
-OPENING = 3
-TAIL = 2
-
 #: Bytes of context that the shared top of the tree has.
 SHARED = 2
 
-#: Pieces counted in a task before its counts are passed on.
-COUNTED_PIECES = 800_000
+#: Distinct words and (context, byte) pairs counted in a task before its counts are passed on.
+COUNTED_WORDS = 800_000
+COUNTED_PAIRS = 4_000_000
+
+#: The most frequent words and pairs, scored where a document is read; all others are joined.
+FREQUENT_WORDS = 400_000
+FREQUENT_PAIRS = 3_000_000
+
+#: Bytes of a text whose contexts are held at a time.
+BLOCK = 1 << 20
+
+#: Rows that a task passes on at a time.
+ROWS_PER_BATCH = 100_000
 
-#: The most frequent pieces, scored where a document is read; all others are joined.
-FREQUENT_PIECES = 400_000
 
-#: Spelling costs that travel to the workers at a time.
-COSTS_PER_PASS = 4_000_000
+def words_of(text: bytes) -> list[bytes]:
+    """The lower-case words of a text with its end mark."""
+    return [*text.lower().split(), END]
 
 
-def pieces(text: bytes) -> tuple[list[bytes], list[bytes]]:
-    """The lower-case words of a text with its end mark, and the opening of each.
+def spellings(words: list[bytes], depth: int) -> Iterator[np.ndarray]:
+    """All (context, byte) pairs of spelling the words one after another, as integers, block by block.
 
-    An opening starts with a space, which no word does.
+    The byte is the lowest octet, the context byte before it the next, and so
+    on. Before the first word there are spaces.
     """
-    words = [*text.lower().split(), END]
-    return words, [b" " + before[-TAIL:] + b" " + word[:OPENING] for before, word in zip([END, *words], words)]
+    text = b" " * 7 + b" ".join(words)
+    for start in range(0, len(text) - 7, BLOCK):
+        size = min(BLOCK, len(text) - 7 - start)
+        # Overlapping windows of eight bytes, each read as one number.
+        yield np.ndarray((size,), ">i8", text, start, (1,)).astype(np.int64) & ((1 << 8 * (depth + 1)) - 1)
 
 
-def piece_counts(docs: DataFrame, held_out: Column, *, text_col: str = "text") -> DataFrame:
-    """Every distinct piece as (piece, n): how often the documents that are not held out have it.
+def word_counts(docs: DataFrame, held_out: Column, *, text_col: str = "text") -> DataFrame:
+    """Every distinct word as (word, n): how often the documents that are not held out have it.
 
-    Pieces seen only in held-out documents are there with zero.
+    Words seen only in held-out documents are there with zero.
     """
 
     def count(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
         trained, other = Counter(), set()
         for flags, texts in batches:
             for left_out, text in zip(flags, texts, strict=True):
-                for found in pieces(text):
-                    (other if left_out else trained).update(found)
-                if len(trained) + len(other) > COUNTED_PIECES:
+                (other if left_out else trained).update(words_of(text))
+                if len(trained) + len(other) > COUNTED_WORDS:
                     yield from _counts(trained, other)
                     trained, other = Counter(), set()
         yield from _counts(trained, other)
 
-    marked = docs.select(F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    fields = [StructField("piece", BinaryType()), StructField("n", LongType())]
-    counts = map_documents(marked, count, fields, id_col="held_out", text_col="text")
-    return counts.groupBy("piece").agg(F.sum("n").alias("n"))
+    fields = [StructField("word", BinaryType()), StructField("n", LongType())]
+    counts = map_documents(_marked(docs, held_out, text_col), count, fields, id_col="held_out", text_col="text")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _marked(docs: DataFrame, held_out: Column, text_col: str) -> DataFrame:
+    return docs.select(F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
 
 
 def _counts(trained: Counter, other: set[bytes]) -> Iterator[list]:
@@ -89,45 +101,40 @@ def _counts(trained: Counter, other: set[bytes]) -> Iterator[list]:
     yield [[*trained, *unseen], [*trained.values(), *repeat(0, len(unseen))]]
 
 
-def _spelled(piece: bytes, depth: int) -> bytes:
-    """The bytes that a piece accounts for, behind ``depth`` bytes of context."""
-    pad = b" " * depth
-    if not piece.startswith(b" "):  # A word: what its opening leaves over, if anything.
-        return b"" if len(piece) < OPENING else (pad + piece[:OPENING])[-depth:] + piece[OPENING:] + b" "
-    tail, _, first = piece[1:].partition(b" ")
-    closed = len(first) == OPENING or first == END
-    return (pad + tail + b" ")[-depth:] + first + (b"" if closed else b" ")
-
-
-def spellings(found: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All (context, byte) pairs of spelling the pieces, as integers, and the piece each belongs to.
-
-    The byte is the lowest octet, the context byte before it the next, and so on.
-    """
-    spelled = [_spelled(piece, depth) for piece in found]
-    lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    text = np.frombuffer(b"".join(spelled), np.uint8).astype(np.int64)
-    codes = text.copy()
-    for back in range(1, depth + 1):
-        codes[back:] |= text[:-back] << (8 * back)
-    owner = np.repeat(np.arange(len(found)), lengths)
-    start = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    real = np.arange(len(text)) - start >= depth
-    return codes[real], owner[real]
-
-
-def _spelling_counts(counted: DataFrame, depth: int) -> DataFrame:
-    """(code, n) for every (context, byte) pair that spelling the counted pieces meets."""
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, owner = spellings(batch["piece"].to_pylist(), depth)
-            distinct, place = np.unique(codes, return_inverse=True)
-            n = np.zeros(len(distinct), np.int64)
-            np.add.at(n, place, batch["n"].to_numpy()[owner])
-            yield pa.RecordBatch.from_pydict({"code": distinct, "n": n})
+def pair_counts(docs: DataFrame, held_out: Column, *, depth: int = DEPTH, text_col: str = "text") -> DataFrame:
+    """Every distinct (context, byte) pair as (code, n), counted like the words."""
 
-    return counted.mapInArrow(spell, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
+        codes, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        waiting, size = {True: [], False: []}, 0
+        for flags, texts in batches:
+            for left_out, text in zip(flags, texts, strict=True):
+                for block in spellings(words_of(text), depth):
+                    waiting[left_out].append(block)
+                    size += len(block)
+                    if size > COUNTED_PAIRS:
+                        codes, n = _added(codes, n, waiting)
+                        waiting, size = {True: [], False: []}, 0
+                        if len(codes) > COUNTED_PAIRS:
+                            yield [codes, n]
+                            codes, n = codes[:0], n[:0]
+        yield list(_added(codes, n, waiting))
+
+    fields = [StructField("code", LongType()), StructField("n", LongType())]
+    counts = map_documents(_marked(docs, held_out, text_col), count, fields, id_col="held_out", text_col="text")
+    return counts.groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def _added(codes: np.ndarray, n: np.ndarray, waiting: dict[bool, list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The counts with those of the waiting blocks; held-out ones count zero."""
+    all_codes, all_n = [codes], [n]
+    for left_out, blocks in waiting.items():
+        if blocks:
+            found, times = np.unique(np.concatenate(blocks), return_counts=True)
+            all_codes.append(found)
+            all_n.append(times * (not left_out))
+    distinct, place = np.unique(np.concatenate(all_codes), return_inverse=True)
+    return distinct, np.bincount(place, np.concatenate(all_n), len(distinct)).astype(np.int64)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -193,23 +200,21 @@ def descend(levels: list[Level], one: np.ndarray, left: np.ndarray) -> tuple[np.
     return one, left
 
 
-def spelling_costs(counted: DataFrame, *, depth: int = DEPTH) -> DataFrame:
-    """(code, cost): the log10 probability of every (context, byte) pair under the weighted tree.
+def spelling_costs(pairs: DataFrame, *, depth: int = DEPTH) -> DataFrame:
+    """(code, n, cost): the counted (context, byte) pairs with their log10 probability under the weighted tree.
 
     The tree is cut at contexts of SHARED bytes. Each subtree below lies in
     one task, which weighs it from its leaves up. The part above has at most
     256 ** SHARED contexts however large the corpus is; it is weighed by
     itself and travels back to the tasks, which complete the mixture.
     """
-    pairs = checkpointed(_spelling_counts(counted, depth))
     subtree = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
     dealt = pairs.repartition(subtree)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[Level], np.ndarray, np.ndarray]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, list[Level], np.ndarray, np.ndarray]:
         table = pa.Table.from_batches(batches, schema=pa.schema([("code", pa.int64()), ("n", pa.int64())]))
-        codes = table["code"].to_numpy()
-        level, place, taken = deepest_level(codes, table["n"].to_numpy())
-        return codes, climb(level, depth, SHARED), place, taken
+        level, place, taken = deepest_level(table["code"].to_numpy(), table["n"].to_numpy())
+        return table, climb(level, depth, SHARED), place, taken
 
     def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = weigh(batches)[1][-1]
@@ -222,53 +227,32 @@ def spelling_costs(counted: DataFrame, *, depth: int = DEPTH) -> DataFrame:
     keys = levels[0].keys
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, levels, place, taken = weigh(batches)
-        if len(codes):
+        table, levels, place, taken = weigh(batches)
+        if len(table):
             known = np.searchsorted(keys, levels[-1].keys)
             ones, _ = descend(levels, one[known], left[known])
             cost = np.log10(np.where(taken == 1, ones[place], 1 - ones[place])).sum(axis=0)
-            yield pa.RecordBatch.from_pydict({"code": codes, "cost": cost})
-
-    return dealt.mapInArrow(price, "code long, cost double")
+            yield from table.append_column("cost", pa.array(cost)).combine_chunks().to_batches()
 
-
-def piece_scores(counted: DataFrame, *, depth: int = DEPTH) -> DataFrame:
-    """``counted`` with ``score``: the log10 probability of spelling each piece.
-
-    Spelling costs travel to the workers in ranges of COSTS_PER_PASS, each of
-    which adds its share to every piece, so memory does not grow with the model.
-    """
-    costs = checkpointed(spelling_costs(counted, depth=depth))
-    passes = max(1, -(-costs.count() // COSTS_PER_PASS))
-    scored = counted.select("piece", "n", F.lit(0.0).alias("score"))
-    for number in range(passes):
-        part = costs.where(F.pmod(F.xxhash64("code"), F.lit(passes)) == number).toArrow().sort_by("code")
-        scored = scored.mapInArrow(_add_costs(part["code"].to_numpy(), part["cost"].to_numpy(), depth), scored.schema)
-    return scored
+    return dealt.mapInArrow(price, "code long, n long, cost double")
 
 
-def _add_costs(codes: np.ndarray, costs: np.ndarray, depth: int):
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            met, owner = spellings(batch["piece"].to_pylist(), depth)
-            place = np.minimum(np.searchsorted(codes, met), len(codes) - 1)
-            cost = np.where(codes[place] == met, costs[place], 0.0)
-            score = batch["score"].to_numpy() + np.bincount(owner, cost, minlength=batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch["piece"], batch["n"], pa.array(score)], schema=batch.schema)
-
-    return add
-
-
-def _frequent(scored: DataFrame) -> DataFrame:
-    """The most frequent pieces in training, FREQUENT_PIECES at most: whole classes of similar counts."""
+def _frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows with the largest ``n``, ``limit`` at most: whole classes of similar counts."""
     count_class = F.floor(F.log("n") * 16)
-    left, lowest = FREQUENT_PIECES, None
-    for found, size in scored.where("n > 0").groupBy(count_class.alias("c")).count().orderBy(F.desc("c")).collect():
+    left, lowest = limit, None
+    for found, size in counted.where("n > 0").groupBy(count_class.alias("c")).count().orderBy(F.desc("c")).collect():
         left -= size
         if left < 0:
             break
         lowest = found
-    return scored.where("n > 0").where(count_class >= lowest if lowest is not None else F.lit(False))
+    return counted.where("n > 0").where(count_class >= lowest if lowest is not None else F.lit(False))
+
+
+def _pair_keys(codes: np.ndarray) -> list[bytes]:
+    """Pairs as keys beside the words: a space, which no word starts with, and the code's eight bytes."""
+    raw = codes.astype(">i8").tobytes()
+    return [b" " + raw[at : at + 8] for at in range(0, len(raw), 8)]
 
 
 def score_documents(
@@ -281,42 +265,59 @@ def score_documents(
     word frequencies), ``score`` (the context tree), both log10
     probabilities, and ``bits_per_byte``, the tree's code length.
 
-    The most frequent pieces are scored where a document is read, the rest by a
-    join with the table of all pieces. A NULL or empty text is its end mark
-    alone. Rows with the same id, or with none, are scored as one document.
-    Without training documents every token is unknown.
+    The most frequent words and (context, byte) pairs are scored where a
+    document is read, the rest by a join with the tables of all of them. A NULL
+    or empty text is its end mark alone. Rows with the same id, or with none,
+    are scored as one document. Without training documents every token is
+    unknown.
     """
-    counted = checkpointed(piece_counts(docs, held_out, text_col=text_col))
-    is_word = F.expr("substring(piece, 1, 1) <> X'20'")
-    total, known = counted.where(is_word).agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    counted = checkpointed(word_counts(docs, held_out, text_col=text_col))
+    total, known = counted.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     base = F.log10((F.col("n") + 0.5) / ((total or 0) + 0.5 * (known + 1)))
-    scored = piece_scores(counted, depth=depth).withColumn("base", F.when(is_word, base).otherwise(0.0))
-    scored = checkpointed(scored.withColumn("known", (is_word & (F.col("n") > 0)).cast("long")))
-    top = _frequent(scored).select("piece", "base", "score").toArrow()
-    frequent = {piece: place for place, piece in enumerate(top["piece"].to_pylist())}
+    counted = counted.withColumn("base", base)
+    costs = checkpointed(spelling_costs(checkpointed(pair_counts(docs, held_out, depth=depth, text_col=text_col)), depth=depth))
+    words = _frequent(counted, FREQUENT_WORDS).select("word", "base").toArrow()
+    pairs = _frequent(costs, FREQUENT_PAIRS).select("code", "cost").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (frequent, np.append(top["base"].to_numpy(), 0.0), np.append(top["score"].to_numpy(), 0.0))
+        (
+            {word: place for place, word in enumerate(words["word"].to_pylist())},
+            np.append(words["base"].to_numpy(), 0.0),
+            pd.Index(pairs["code"].to_numpy()),
+            np.append(pairs["cost"].to_numpy(), 0.0),
+        )
     )
 
     def score(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
-        frequent, base, spelled = shared.value
+        frequent, base, codes, cost = shared.value
         for ids, texts in batches:
             rows = []
             for doc, text in zip(ids, texts, strict=True):
-                words, openings = pieces(text)
-                found = words + openings
-                place = np.fromiter(map(frequent.get, found, repeat(-1)), np.int64, len(found))
-                known, size = int((place[: len(words)] >= 0).sum()), sum(map(len, words)) + len(words) - 1
-                sums = (len(words), known, size, float(base[place].sum()), float(spelled[place].sum()))
-                # The document's own sums travel with one of its pieces, which they do not count again.
+                words = words_of(text)
+                place = np.fromiter(map(frequent.get, words, repeat(-1)), np.int64, len(words))
+                rare = [words[at] for at in np.flatnonzero(place < 0).tolist()]
+                spelled = 0.0
+                for block in spellings(words, depth):
+                    at = codes.get_indexer(block)
+                    spelled += float(cost[at].sum())
+                    rare += _pair_keys(block[at < 0])
+                size = sum(map(len, words)) + len(words) - 1
+                sums = (len(words), int((place >= 0).sum()), size, float(base[place].sum()), spelled)
+                # The document's own sums travel with one of its words, which they do not count again.
                 rows.append((doc, words[0], 0, *sums))
-                rows += [(doc, found[at], 1, 0, 0, 0, 0.0, 0.0) for at in np.flatnonzero(place < 0).tolist()]
-            yield list(zip(*rows, strict=True))
-
-    fields = [id_field(docs, id_col), StructField("piece", BinaryType())]
+                rows += [(doc, key, 1, 0, 0, 0, 0.0, 0.0) for key in rare]
+                if len(rows) > ROWS_PER_BATCH:
+                    yield list(zip(*rows, strict=True))
+                    rows = []
+            if rows:
+                yield list(zip(*rows, strict=True))
+
+    fields = [id_field(docs, id_col), StructField("key", BinaryType())]
     fields += [StructField(c, LongType()) for c in ("times", "tokens", "frequent", "size")]
     fields += [StructField(c, DoubleType()) for c in ("frequent_base", "frequent_score")]
-    parts = map_documents(docs, score, fields, id_col=id_col, text_col=text_col).join(scored, "piece")
+    pair_key = F.concat(F.lit(b" "), F.unhex(F.lpad(F.hex("code"), 16, "0")))
+    scored = counted.select(F.col("word").alias("key"), (F.col("n") > 0).cast("long").alias("known"), "base", F.lit(0.0).alias("score"))
+    scored = scored.union(costs.select(pair_key, F.lit(0).cast("long"), F.lit(0.0), "cost"))
+    parts = map_documents(docs, score, fields, id_col=id_col, text_col=text_col).join(scored, "key")
     sums = parts.groupBy(id_col).agg(
         F.sum("tokens").alias("n_tokens"),
         F.sum(F.col("frequent") + F.col("times") * F.col("known")).alias("n_known"),

@@ -204,8 +204,8 @@ def test_context_tree_is_a_distribution(docs, empty, spark):
     by = {r["doc_id"]: r for r in rows}
     assert by[43]["n_tokens"] == 1 and by[None]["n_tokens"] == 5 and by[7]["n_tokens"] == 3 * 121
     assert by[11]["bits_per_byte"] < by[46]["bits_per_byte"]
-    counted = spark.createDataFrame([(b"   " + bytes([b]) + b"xy" * (b != 10), 4 if b == 97 else 2 * (b == 10)) for b in range(256)], "piece binary, n long")
-    costs = dict(context_tree.spelling_costs(counted, depth=2).collect())
+    counted = spark.createDataFrame([(0x202000 | b, 4 if b == 97 else 2 * (b == 10)) for b in range(256)], "code long, n long")
+    costs = {row["code"]: row["cost"] for row in context_tree.spelling_costs(counted, depth=2).collect()}
     first = [cost for code, cost in costs.items() if code >> 8 == 0x2020]
     assert len(first) == 256 and math.isclose(sum(10**cost for cost in first), 1, rel_tol=1e-9)
     assert context_tree.score_documents(empty, F.lit(False)).count() == 0
@@ -216,10 +216,19 @@ def test_context_tree_learns_which_words_follow(spark):
     turns = [(i, " ".join(["red", "green", "blue", "white"][(i + j) % 4] for j in range(200))) for i in range(40)]
     scores = context_tree.score_documents(spark.createDataFrame(turns, "doc_id long, text string"), F.col("doc_id") % 5 == 1)
     assert scores.where("score < 0.5 * base_score").count() == 0
-    words, openings = context_tree.pieces(b"A bc\tdefghijk")
-    assert openings == [b" \n a", b" a bc", b" bc def", b" jk \n"]
-    codes, _ = context_tree.spellings(words + openings, 6)
-    assert sorted(int(code) & 255 for code in codes) == sorted(b"a bc defghijk \n")
+
+
+def test_every_byte_sees_six_bytes_before_it(spark):
+    text = b"A bc\tdefghijk"
+    spelled = b"a bc defghijk \n"
+    (codes,) = context_tree.spellings(context_tree.words_of(text), 6)
+    padded = b" " * 6 + spelled
+    assert [int(code).to_bytes(7, "big") for code in codes] == [padded[at : at + 7] for at in range(len(spelled))]
+    # The word before decides the fifth letter, six bytes away.
+    coins = np.random.default_rng(1).integers(0, 2, (40, 200)).tolist()
+    ends = [(i, " ".join(["a mmmmx", "b mmmmy"][coin] for coin in row)) for i, row in enumerate(coins)]
+    scores = context_tree.score_documents(spark.createDataFrame(ends, "doc_id long, text string"), F.col("doc_id") % 5 == 1)
+    assert scores.where("score < 0.4 * base_score").count() == 0
 
 
 def test_licences(spark, docs, empty):
