@@ -16,9 +16,6 @@ from fleetlake.llm.batches import checkpointed
 #: A line on at least this many sites is boilerplate.
 MIN_SITES = 10
 
-#: Shorter lines are ordinary language rather than boilerplate.
-MIN_CHARS = 20
-
 #: Base-2 logarithm of the sketch's registers, and three standard errors of its estimate.
 SKETCH_SIZE = 8
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_SIZE / 2)
@@ -31,10 +28,10 @@ def _line_key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """(doc, site, line) for every line that is long enough; lines as 64-bit hashes."""
-    long_enough = F.filter(F.split(text_col, "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITE_SPACE))) >= MIN_CHARS)
+    """(doc, site, line) for every line that is not blank; lines as 64-bit hashes."""
+    written = F.filter(F.split(text_col, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     return docs.select(
-        F.col(id_col).alias("doc"), F.col(site_col).alias("site"), F.explode(F.transform(long_enough, _line_key)).alias("line")
+        F.col(id_col).alias("doc"), F.col(site_col).alias("site"), F.explode(F.transform(written, _line_key)).alias("line")
     )
 
 
@@ -69,8 +66,8 @@ def remove_boilerplate(
 ) -> DataFrame:
     """``docs`` with boilerplate lines cut from their texts; every row and column stays.
 
-    Lines are compared without surrounding white space; those under MIN_CHARS
-    characters never count. The document with the smallest id keeps its copy,
+    Lines are compared without surrounding white space, however short they
+    are; blank ones never count. The document with the smallest id keeps its copy,
     so text that was copied whole across sites survives once.
 
     A NULL text stays NULL and an empty one empty. Rows with a NULL site do

@@ -194,7 +194,7 @@ def test_boilerplate_lines(spark, docs, empty):
     cut = line_spread.remove_boilerplate(mixed)
     assert cut.columns == docs.columns and cut.count() == mixed.count()
     text = {r["doc_id"]: r["text"] for r in cut.collect()}
-    assert notice in text[200] and text[201] == prose(1) + "\nshort"
+    assert notice in text[200] and text[201] == prose(1) and "short" in text[200]
     assert text[305] == "Only nine sites have this line here.\n5" and text[42] is None and text[44] == " \n\t "
     assert line_spread.remove_boilerplate(empty).count() == 0
 
