@@ -20,15 +20,22 @@ ROUNDS = 8
 #: Dates are permuted within blocks of this many days, about 27 years.
 DATE_BLOCK = (100, 100)
 
+#: Card numbers as they are printed, unbroken, or grouped in any other way. The three digits that may follow
+#: sixteen must not begin an address or another number.
+CARD = (
+    r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?!\w|\.\d|[ .-]\d{2,4}[ .-]\d{4}))?(?!\w)"
+    r"|\d{4}[ -]\d{6}[ -]\d{4,5}(?!\w)|\d{13,19}(?!\w)|\d(?:[ -]?\d){12,18}(?![\w-])"
+)
+
 NOT_IN_WORD = r"(?<![\w.+-])"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "iso_date": r"\d{4}-\d{2}-\d{2}(?![\w-])",
+    "iso_date": r"\d{4}-\d{2}-\d{2}(?=[Tt]\d{2}|(?![\w-]))",
     "day_date": r"\d{2}/\d{2}/\d{4}(?![\w/])",
     "dotted_date": r"\d{2}\.\d{2}\.\d{4}(?!\w|\.\d)",
     "social": r"\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": f"(?:{CARD})",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{4}(?![\w-])",
 }
 DATE_FORMATS = {"iso_date": "yyyy-MM-dd", "day_date": "dd/MM/yyyy", "dotted_date": "dd.MM.yyyy"}
@@ -83,6 +90,18 @@ def _in_format(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(chars, place), "")
 
 
+def _card_length(value: Column) -> Column:
+    """How many characters of ``value`` are a card number: the most whole groups with a valid check digit, NULL if none."""
+
+    def valid(size: Column) -> Column:
+        whole = F.substring(value, size, F.lit(2)).rlike("^[0-9](?:[ -]|$)")
+        digits = _digits(F.substring(value, F.lit(1), size))
+        return whole & (F.length(digits) >= 13) & F.call_function("luhn_check", digits)
+
+    sizes = F.sequence(F.length(value), F.lit(1), F.lit(-1))
+    return F.get(F.filter(sizes, valid), F.lit(0))
+
+
 def _card(value: Column, key: str) -> Column:
     number = _digits(value)
     body = _permuted_digits(F.substring(number, F.lit(1), F.length(number) - 1), key, "card")
@@ -133,12 +152,14 @@ def pseudonym(value: Column, key: str) -> Column:
     dates = F.when(F.lit(False), value)
     for kind, form in DATE_FORMATS.items():
         dates = dates.when(has(kind), F.coalesce(_date(value, form, key), value))
+    size = _card_length(value)
+    card = F.concat(_card(F.substring(value, F.lit(1), size), key), F.substring(value, size + 1, F.length(value)))
     valid_ip = ~F.exists(F.split(value, r"\."), lambda octet: octet.cast("int") > 255)
     return (
         dates.when(has("email"), _email(value, key))
         .when(has("ip"), F.when(valid_ip, _ip(value, key)).otherwise(value))
         .when(has("social"), _number(value, key, "social"))
-        .when(has("card") & F.call_function("luhn_check", _digits(value)), _card(value, key))
+        .when(has("card") & _card_length(value).isNotNull(), card)
         .when(has("phone"), _number(value, key, "phone"))
         .otherwise(value)
     )

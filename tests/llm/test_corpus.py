@@ -258,6 +258,17 @@ def test_pseudonyms_keep_format_and_links(spark, docs, empty):
     assert pseudonyms.pseudonymise(docs, "key").columns == docs.columns and pseudonyms.pseudonymise(empty, "key").count() == 0
 
 
+def test_values_beside_other_numbers_are_replaced(spark):
+    """The personal values are made up for this test."""
+    card, address = "4111 1111 1111 1111", "192.168.1.20"
+    texts = [f"card {card} 12/28", f"card {card} 123", f"{card} {address}", f"{card} 619 555 0053", "3782 822463 10005 1234", "2024-02-29T10:00:00Z"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    found = [row["text"] for row in pseudonyms.pseudonymise(frame, "key").orderBy("i").collect()]
+    assert not any(value in text for text in found for value in (card, address, "555 0053", "3782 822463 10005", "2024-02-29"))
+    assert found[0].endswith(" 12/28") and found[1].endswith(" 123") and found[5].endswith("T10:00:00Z")
+    assert found[0][5:24] == found[1][5:24] == found[2][:19]
+
+
 def test_secret_scan_learns_from_findings(spark, docs, empty):
     """The credentials are made up for this test."""
     random = np.random.default_rng(3)
