@@ -1,4 +1,10 @@
-"""Licence texts and notices to look for, by SPDX identifier."""
+"""Licence texts and notices to look for, by SPDX identifier.
+
+The long texts are in licence_texts.json, with the headings that copies put above them.
+"""
+
+import json
+from importlib.resources import files
 
 PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -24,12 +30,12 @@ THIS SOFTWARE."""
 
 LICENCE_TEXTS = [
     ("MIT", PERMISSION),
-    ("MIT", "MIT License\n\n" + PERMISSION),
+    *(("MIT", f"{heading}\n\n{PERMISSION}") for heading in ("MIT License", "The MIT License", "The MIT License (MIT)")),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("ISC", ISC),
-    ("ISC", "ISC License\n\n" + ISC),
+    *(("ISC", f"{heading}\n\n{ISC}") for heading in ("ISC License", "The ISC License", "ISC License (ISC)")),
     ("ISC", "SPDX-License-Identifier: ISC"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -39,3 +45,11 @@ LICENCE_TEXTS = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
+
+#: Closes the terms; many copies leave out the advice on applying the licence that follows.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+for _known in json.loads(files(__package__).joinpath("licence_texts.json").read_text("utf-8")):
+    _terms, _end, _advice = _known["text"].partition(END_OF_TERMS)
+    LICENCE_TEXTS += [(_known["licence"], text) for text in {_known["text"], _terms + _end, _terms}]
+    LICENCE_TEXTS += [(_known["licence"], f"{heading}\n\n{_known['text']}") for heading in _known["headings"]]

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from fleetlake.llm import context_tree, licences, line_spread, packing, passages, pseudonyms, records, rules, secrets, simhash
+from fleetlake.llm.licence_texts import LICENCE_TEXTS, PERMISSION
 from fleetlake.llm.queries import tokenizer
 
 SCHEMA = "doc_id long, text string, source string, n long, code string, line string"
@@ -240,6 +241,16 @@ def test_licences(spark, docs, empty):
     assert licences.find_licences(empty, known).count() == 0
 
 
+def test_whole_licences_are_known(spark):
+    known = licences.known_digests(spark.createDataFrame(LICENCE_TEXTS, "licence string, text string"))
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "Unlicense"]
+    whole = {name: max((t for n, t in LICENCE_TEXTS if n == name), key=len) for name in names}
+    assert all(len(t) > 1000 for t in whole.values())
+    whole["MIT"] = "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n" + PERMISSION
+    found = licences.find_licences(spark.createDataFrame(list(whole.items()), "doc_id string, text string"), known)
+    assert sorted((r["doc_id"], r["licence"]) for r in found.where("line = 0").collect()) == sorted((n, n) for n in whole)
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs, empty):
     """The personal values are made up for this test."""
     values = ["4111 1111 1111 1111", "2024-02-29", "31/12/1999", "10.0.0.255", "+1 (619) 555-0053", "123-45-6789", "a.b@mail.example.com"]
