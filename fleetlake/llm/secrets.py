@@ -1,6 +1,7 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
-Every long run of key characters is a candidate. What it looks like (length,
+Every long run of key characters is a candidate, and so is whatever is assigned
+to a name like password or token. What it looks like (length,
 changes between kinds of characters, how much of it dictionary words cover)
 and where it stands (path of the document, neighbouring words) decide whether
 it is a secret. The forest learns that from labelled findings.
@@ -25,6 +26,10 @@ LABELLED_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+VALUE = re.compile(
+    r"(?i)(?:pass(?:word|wd)?|secret|token|key|auth|credential)\w*[\"']?\s*(?:=>?|:=?)\s*"
+    r"(?:\"(?P<double>(?:\\.|[^\"\\\n])+)\"|'(?P<single>(?:\\.|[^'\\\n])+)'|(?P<bare>[^\s\"']\S*))"
+)
 NAMED = re.compile(r"(?i)(?:pass(?:word|wd)?|secret|token|key|auth|credential)s?\W*$")
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 TRIAL_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|doc")
@@ -48,6 +53,15 @@ def coverage(candidate: str, dictionary: frozenset[str]) -> float:
     return covered / len(text)
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate; of two with one start the longer."""
+    found = {match.start(): match.end() for match in CANDIDATE.finditer(text)}
+    for match in VALUE.finditer(text):
+        start, end = match.span(match.lastgroup)
+        found[start] = max(end, found.get(start, 0))
+    return sorted(found.items())
+
+
 def features(text: str, start: int, end: int, path: str, dictionary: frozenset[str]) -> list[float]:
     """What the forest knows about the candidate ``text[start:end]``."""
     candidate, size = text[start:end], end - start
@@ -83,9 +97,9 @@ def candidates(
     def find(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
         for keys, texts in batches:
             found = [
-                (key, match.start(), match.group(), features(text, *match.span(), key["path"] or "", dictionary))
+                (key, start, text[start:end], features(text, start, end, key["path"] or "", dictionary))
                 for key, text in zip(keys, texts, strict=True)
-                for match in CANDIDATE.finditer(text)
+                for start, end in spans(text)
             ]
             if found:
                 yield list(zip(*found, strict=True))

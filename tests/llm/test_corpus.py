@@ -280,6 +280,13 @@ def test_values_beside_other_numbers_are_replaced(spark):
     assert found[0][5:24] == found[1][5:24] == found[2][:19]
 
 
+def test_assigned_values_are_candidates(spark):
+    """The credentials are made up for this test."""
+    texts = ["password=Tr0ub4dor&3 is set", 'API_TOKEN = "a b!"', "{'secret': 'x;y'}", "no value here"]
+    found = secrets.candidates(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], "doc_id int, text string, source string"))
+    assert sorted(tuple(r)[:3] for r in found.collect()) == [(0, 9, "Tr0ub4dor&3"), (1, 13, "a b!"), (2, 12, "x;y")]
+
+
 def test_secret_scan_learns_from_findings(spark, docs, empty):
     """The credentials are made up for this test."""
     random = np.random.default_rng(3)
