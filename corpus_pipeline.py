@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import line_spread, packing, passages, rules, simhash
+from fleetlake.llm.batches import checkpointed
 from fleetlake.llm.queries import table, tokenizer
 from fleetlake.session import new_run_folder
 
@@ -27,10 +28,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("copy")), "left_anti")
+    """Keep one row, the one with the smallest id, of each group of near-duplicates.
+
+    Ids may repeat or be NULL: every row has a key of its own, which decides
+    between equal ids. A row without an id stays only if its whole group has none.
+    """
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(order.alias("key"), "text"), id_col="key")
+    kept = groups.where(F.col("key.row") == F.col("component_id.row")).select(F.col("key.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

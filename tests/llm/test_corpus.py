@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlake.llm import context_tree, licences, line_spread, packing, passages, pseudonyms, records, rules, secrets, simhash
 from fleetlake.llm.licence_texts import LICENCE_TEXTS, PERMISSION
 from fleetlake.llm.queries import tokenizer
@@ -200,6 +201,16 @@ def test_boilerplate_lines(spark, docs, empty):
     assert line_spread.remove_boilerplate(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    """Repeated and missing ids: copies go, rows that only share their id stay."""
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(1)), (2, prose(2)), (None, prose(2)), (None, prose(3)), (None, prose(4)), (None, prose(4))]
+    rows += [(5, prose(5)), (6, prose(5)), (6, prose(6))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.near_duplicates(spark, table, "")
+    expected = [(1, prose(1)), (2, prose(2)), (None, prose(3)), (None, prose(4)), (5, prose(5)), (6, prose(6))]
+    assert kept.columns == table.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_context_tree_is_a_distribution(docs, empty, spark):
     rows = context_tree.score_documents(docs, F.col("doc_id") % 5 == 1).collect()
     by = {r["doc_id"]: r for r in rows}
