@@ -252,6 +252,20 @@ def test_licences(spark, docs, empty):
     assert licences.find_licences(empty, known).count() == 0
 
 
+def test_rare_pairs_are_joined_with_their_costs(docs, monkeypatch):
+    """Scores do not depend on how many words and pairs the driver sends to the tasks."""
+
+    def scores() -> dict:
+        rows = context_tree.score_documents(docs, F.col("doc_id") % 5 == 1).collect()
+        return {r["doc_id"]: (r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in rows}
+
+    sent = scores()
+    monkeypatch.setattr(context_tree, "FREQUENT_WORDS", 5)
+    monkeypatch.setattr(context_tree, "FREQUENT_PAIRS", 20)
+    joined = scores()
+    assert joined.keys() == sent.keys() and all(joined[doc] == pytest.approx(sent[doc]) for doc in sent)
+
+
 def test_whole_licences_are_known(spark):
     known = licences.known_digests(spark.createDataFrame(LICENCE_TEXTS, "licence string, text string"))
     names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "Unlicense"]
