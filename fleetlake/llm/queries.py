@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import context_tree, licences, line_spread, packing, passages, pseudonyms, records, rules, simhash
+from fleetlake.llm import (
+    context_tree,
+    licences,
+    line_spread,
+    packing,
+    passages,
+    pseudonyms,
+    records,
+    rules,
+    simhash,
+    toxicity,
+)
 from fleetlake.llm.licence_texts import LICENCE_TEXTS
 from fleetlake.llm.tokens import load_tokenizer
 from fleetlake.session import new_run_folder
@@ -93,3 +104,12 @@ def licence_findings(spark: SparkSession, base: str) -> DataFrame:
     """Find known licence texts and notices in every document."""
     known = licences.known_digests(spark.createDataFrame(LICENCE_TEXTS, "licence string, text string"))
     return licences.find_licences(table(spark, base, "documents"), known)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = table(spark, base, "documents")
+    model = toxicity.fit_toxicity(docs, table(spark, base, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
