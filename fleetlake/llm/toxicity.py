@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
 from fleetlake.llm.batches import checkpointed, id_field, map_documents
 
@@ -51,6 +51,9 @@ MIN_ERRORS = 6.0
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Bytes that a window may save; more or less counts as the last or first of them.
+SAVINGS = range(-3, 9)
+
 _pieces = re.compile(rb" ?[^ ]{1,%d}" % PIECE_BYTES).findall
 
 
@@ -68,15 +71,22 @@ def text_windows(text: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both dictionaries and the weights of a constant and the two savings."""
+    """Both dictionaries, what each saving tells about a window, and the weights of a text's features."""
 
     ordinary: bytes
     toxic: bytes
+    evidence: tuple[float, ...]
     weights: tuple[float, ...]
 
-    def scores(self, savings: np.ndarray) -> np.ndarray:
-        """Probability of being toxic per row of savings."""
-        odds = np.column_stack([np.ones(len(savings)), savings]) @ np.array(self.weights)
+    def features(self, windows: np.ndarray) -> np.ndarray:
+        """A constant, the evidence of all windows against its usual spread, the greatest saving and the number of windows."""
+        number = np.maximum(windows.sum(1), 1)
+        greatest = np.where(windows > 0, np.arange(len(SAVINGS)), 0).max(1, initial=0)
+        return np.column_stack([np.ones(len(windows)), windows @ self.evidence / np.sqrt(number), greatest, np.log(number)])
+
+    def scores(self, windows: np.ndarray) -> np.ndarray:
+        """Probability of being toxic per text, from its numbers of windows by saving."""
+        odds = self.features(windows) @ np.array(self.weights)
         return 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
 
 
@@ -100,15 +110,15 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def text_savings(text: bytes, ordinary: bytes, toxic: bytes) -> tuple[float, float]:
-    """Bytes that the toxic dictionary saves: in the text's best window, and per thousand bytes of the text."""
-    if not toxic:
-        return 0.0, 0.0
-    plain, marked = _compressor(ordinary).compress, _compressor(ordinary + toxic).compress
-    windows = text_windows(text)
-    saved = [len(plain(window)) - len(marked(window)) for window in windows]
-    size = sum(map(len, windows))
-    return float(max(saved, default=0)), 1000.0 * sum(saved) / (size + 500)
+def window_savings(text: bytes, ordinary: bytes, toxic: bytes) -> list[int]:
+    """How many of the text's windows the toxic dictionary shortens by each of SAVINGS."""
+    counts = [0] * len(SAVINGS)
+    if toxic:
+        plain, marked = _compressor(ordinary).compress, _compressor(ordinary + toxic).compress
+        for window in text_windows(text):
+            saved = len(plain(window)) - len(marked(window))
+            counts[min(max(saved, SAVINGS[0]), SAVINGS[-1]) - SAVINGS[0]] += 1
+    return counts
 
 
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
@@ -125,20 +135,21 @@ def sample_words(counts: dict[str, int]) -> list[bytes]:
     return [b"".join(words[i : i + 8]) for i in range(0, len(words), 8)]
 
 
-def calibrate(savings: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression of the labels on the savings, by Newton's method with a slight ridge."""
-    rows = np.column_stack([np.ones(len(savings)), savings])
+def calibrate(windows: np.ndarray, labels: np.ndarray, ordinary: bytes, toxic: bytes) -> ToxicityModel:
+    """Weigh savings by how much more often windows of toxic texts have them, then texts by logistic regression."""
+    in_toxic, in_ordinary = windows[labels == 1].sum(0) + 1, windows[labels == 0].sum(0) + 1
+    evidence = np.log(in_toxic / in_toxic.sum()) - np.log(in_ordinary / in_ordinary.sum())
+    model = ToxicityModel(ordinary, toxic, tuple(evidence.tolist()), ())
+    rows = model.features(windows)
     weights = np.zeros(rows.shape[1])
     for _ in range(50):
-        odds = np.clip(rows @ weights, -30, 30)
-        p = 1 / (1 + np.exp(-odds))
-        slope = rows.T @ (p - toxic) + 1e-3 * weights
-        curve = (rows * (p * (1 - p))[:, None]).T @ rows + 1e-3 * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
+        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        slope = rows.T @ (p - labels) + 0.01 * weights
+        step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(len(weights)), slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
-    return tuple(weights.tolist())
+    return replace(model, weights=tuple(weights.tolist()))
 
 
 def toxic_words(texts: DataFrame) -> dict[str, int]:
@@ -205,35 +216,35 @@ def fit_toxicity(
     distinct = sum(len(word.encode()) + 2 for word in counts)
     toxic = train_dictionary(sample_words(counts), max(512, distinct)) if counts else b""
     ordinary = train_dictionary(_sampled_windows(first.where("label = 0")), ORDINARY_BYTES) if toxic else b""
-    rows = _savings(second, ordinary, toxic, id_col="label", text_col="text").toPandas()
+    rows = _measured(second, ordinary, toxic, id_col="label", text_col="text").toPandas()
     truth = rows["label"].to_numpy(float)
     if not toxic or truth.min(initial=1) == truth.max(initial=0):
         share = (truth.sum() + 0.01) / (len(truth) + 1)
-        return ToxicityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0))
-    return ToxicityModel(ordinary, toxic, calibrate(np.array(rows["savings"].tolist(), float), truth))
+        return ToxicityModel(b"", b"", (0.0,) * len(SAVINGS), (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0))
+    return calibrate(np.array(rows["windows"].tolist(), float), truth, ordinary, toxic)
 
 
-def _savings(docs: DataFrame, ordinary: bytes, toxic: bytes, *, id_col: str, text_col: str) -> DataFrame:
+def _measured(docs: DataFrame, ordinary: bytes, toxic: bytes, *, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
         for ids, texts in batches:
-            yield [ids, [text_savings(text, ordinary, toxic) for text in texts]]
+            yield [ids, [window_savings(text, ordinary, toxic) for text in texts]]
 
-    fields = [id_field(docs, id_col), StructField("savings", ArrayType(DoubleType()))]
+    fields = [id_field(docs, id_col), StructField("windows", ArrayType(LongType()))]
     return map_documents(docs, run, fields, id_col=id_col, text_col=text_col)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: the id and ``score``, the probability (0 to 1) that the text is toxic.
 
-    Whole texts are scored, however long. A NULL or empty text saves nothing
-    and scores as a text without toxic wording. Repeated rows and ids are
-    scored row by row; other columns are not read.
+    Whole texts are scored, however long. A NULL or empty text has no windows
+    and gives no sign of toxic wording. Repeated rows and ids are scored row
+    by row; other columns are not read.
     """
 
     def run(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
         for ids, texts in batches:
-            savings = [text_savings(text, model.ordinary, model.toxic) for text in texts]
-            yield [ids, model.scores(np.array(savings, float).reshape(-1, 2))]
+            windows = [window_savings(text, model.ordinary, model.toxic) for text in texts]
+            yield [ids, model.scores(np.array(windows, float).reshape(-1, len(SAVINGS)))]
 
     fields = [id_field(docs, id_col), StructField("score", DoubleType())]
     return map_documents(docs, run, fields, id_col=id_col, text_col=text_col)
