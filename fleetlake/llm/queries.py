@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm import (
     context_tree,
+    divergence,
     licences,
     line_spread,
     packing,
@@ -113,3 +114,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, table(spark, base, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's wording departs from the others of its language, and in which terms."""
+    return divergence.source_divergence(table(spark, base, "documents"))
