@@ -5,7 +5,9 @@ shorter rest. Rests are packed in groups of some hundred windows: largest
 differencing (Karmarkar and Karp) keeps a heap of partial partitions and
 merges the two with the greatest imbalance so that the fullest window of one
 meets the emptiest of the other. The result is near-equal windows; when one
-exceeds the capacity, the group is packed again with more windows.
+exceeds the capacity, the group is packed again with more windows. Very short
+rests are joined first, so that a group has a bounded number of items however
+short its texts are.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from fleetlake.llm.tokens import encoder
 #: Windows that one group of rests fills.
 GROUP_WINDOWS = 128
 
+#: Rests under this share of the capacity are joined until they reach it.
+ITEM_SHARE = 1 / 16
+
 
 def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
     """The window of each item after largest differencing over ``windows`` windows."""
@@ -65,6 +70,22 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += max(1, windows // 100)
 
 
+def join_short(sizes: list[int], least: float) -> np.ndarray:
+    """The item of each rest: one of its own, or one shared by short rests that together reach ``least``."""
+    items, number, shared, filled = [], 0, -1, 0
+    for size in sizes:
+        if size < least and shared >= 0:
+            items.append(shared)
+        else:
+            items.append(number)
+            number += 1
+        if size < least:
+            shared, filled = items[-1], filled + size
+            if filled >= least:
+                shared, filled = -1, 0
+    return np.array(items)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_json: str,
@@ -97,7 +118,9 @@ def pack_documents(
 
         def packed(rests: list) -> Iterator[tuple]:
             nonlocal sequence
-            window = fill_windows(np.array([piece[2] for piece in rests]), capacity)
+            sizes = [piece[2] for piece in rests]
+            items = join_short(sizes, capacity * ITEM_SHARE)
+            window = fill_windows(np.bincount(items, sizes).astype(np.int64), capacity)[items]
             offsets = [0] * (int(window.max()) + 1)
             for (doc, start, length, total, data), w in zip(rests, window.tolist(), strict=True):
                 yield doc, start, length, total, sequence + w, offsets[w], data

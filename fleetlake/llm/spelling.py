@@ -77,7 +77,7 @@ def signatures(letters: np.ndarray, shared: int) -> np.ndarray:
     summed as random numbers, part by part: equal multisets have equal sums.
     """
     half = shared // 2
-    places = _LETTER[np.arange(half)] | np.uint64(1)
+    places = np.arange(half, dtype=np.uint64) * _SALT[11] | np.uint64(1)
     out = []
     for side, (same, rest) in enumerate(((letters[:, :half], letters[:, half:]), (letters[:, -half:], letters[:, :-half]))):
         fixed = (_PLACE[same] * places).sum(1, dtype=np.uint64)

@@ -111,11 +111,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def window_savings(text: bytes, ordinary: bytes, toxic: bytes) -> list[int]:
-    """How many of the text's windows the toxic dictionary shortens by each of SAVINGS."""
+    """How many of the text's different windows the toxic dictionary shortens by each of SAVINGS."""
     counts = [0] * len(SAVINGS)
     if toxic:
         plain, marked = _compressor(ordinary).compress, _compressor(ordinary + toxic).compress
-        for window in text_windows(text):
+        for window in set(text_windows(text)):
             saved = len(plain(window)) - len(marked(window))
             counts[min(max(saved, SAVINGS[0]), SAVINGS[-1]) - SAVINGS[0]] += 1
     return counts

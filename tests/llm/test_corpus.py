@@ -39,6 +39,13 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def marked(spark, docs):
+    """Besides, texts with added tokens, apostrophes, combining marks and unusual digits."""
+    rows = [(47, "a <|endoftext|> b <|STARTOFTEXT|>"), (48, "It's 'said ''so, İzmir e\u0301té x² 12³\n\n  Größe")]
+    return docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def texts(docs):
     return [(row["doc_id"], row["text"] or "") for row in docs.collect()]
 
@@ -47,17 +54,16 @@ def plain_ids(name: str, text: str) -> list[int]:
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_str(tokenizer(name))
-    whole.encode_special_tokens = True
     return [*whole.encode(text, add_special_tokens=False).ids, 2]
 
 
-def test_token_records_round_trip(spark, docs, empty, tmp_path):
+def test_token_records_round_trip(spark, marked, empty, tmp_path):
     folder = f"file://{tmp_path}/records"
-    records.write_token_records(docs, folder, tokenizer("byte_bpe_50k.json"))
+    records.write_token_records(marked, folder, tokenizer("byte_bpe_50k.json"))
     index = records.read_index(spark, folder)
     rows = records.read_token_records(index.orderBy(F.rand(1)), folder).collect()
     read = sorted((r["doc_id"] or -1, np.frombuffer(r["token_ids"], "<u4").tolist()) for r in rows)
-    assert read == sorted((doc or -1, plain_ids("byte_bpe_50k.json", text)) for doc, text in texts(docs))
+    assert read == sorted((doc or -1, plain_ids("byte_bpe_50k.json", text)) for doc, text in texts(marked))
     by_start = sorted(rows, key=lambda r: r["start"])
     assert [r["doc_id"] or -1 for r in by_start] == sorted(r["doc_id"] or -1 for r in rows)
     assert all(a["start"] + a["n_tokens"] == b["start"] for a, b in zip(by_start, by_start[1:], strict=False))
@@ -75,8 +81,8 @@ def test_damaged_record_is_noticed():
         records.payload_of(record[:5])
 
 
-def test_packing_places_every_id_once(docs, empty):
-    rows = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), capacity=256).collect()
+def test_packing_places_every_id_once(marked, empty):
+    rows = packing.pack_documents(marked, tokenizer("word_bpe_49k.json"), capacity=256).collect()
     sequences: dict = {}
     for row in rows:
         sequences.setdefault(row["sequence_id"], []).append((row["offset"], row["length"]))
@@ -87,13 +93,25 @@ def test_packing_places_every_id_once(docs, empty):
             assert offset == ends[-1]
             ends.append(offset + length)
         assert ends[-1] <= 256
-    assert sum(r["length"] for r in rows) == sum(len(plain_ids("word_bpe_49k.json", text)) for _, text in texts(docs))
-    long = sorted((r for r in rows if r["doc_id"] == 45), key=lambda r: r["start"])
-    ids = b"".join(r["token_ids"] for r in long)
-    assert np.frombuffer(ids, "<u4").tolist() == plain_ids("word_bpe_49k.json", dict(texts(docs))[45])
+    assert sum(r["length"] for r in rows) == sum(len(plain_ids("word_bpe_49k.json", text)) for _, text in texts(marked))
+    for doc, text in texts(marked):
+        if doc is not None and doc != 7:  # several rows have these ids
+            ids = b"".join(r["token_ids"] for r in sorted((r for r in rows if r["doc_id"] == doc), key=lambda r: r["start"]))
+            assert np.frombuffer(ids, "<u4").tolist() == plain_ids("word_bpe_49k.json", text)
     assert packing.pack_documents(empty, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_little_of_the_sequences_is_padding(spark):
+    docs = spark.createDataFrame([(i, prose(i, 20 + i * 37 % 900)) for i in range(2000)], "doc_id long, text string")
+    rows = packing.pack_documents(docs.coalesce(1), tokenizer("word_bpe_49k.json")).toPandas()
+    assert rows["length"].sum() > 0.95 * 4096 * rows["sequence_id"].nunique()
+
+
+def test_very_short_rests_share_items():
+    items = packing.join_short([1] * 1000 + [300, 1, 300], 256)
+    assert np.bincount(items).tolist() == [256, 256, 256, 233, 1, 1] and items[-3:].tolist() == [4, 3, 5]
+
+
 def test_windows_are_added_when_one_is_too_full():
     sizes = np.array([60] * 7)
     window = packing.fill_windows(sizes, 100)
