@@ -16,8 +16,9 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers, about 250 bytes each. Beyond it, it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+#: Pieces, and words within them, that a worker remembers, about 250 bytes each. Beyond it, it starts afresh.
+REMEMBERED_PIECES = 500_000
+REMEMBERED_WORDS = 1_500_000
 
 #: Python counts these as white space and the tokenizers do not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -47,6 +48,8 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
+        self.short = False
+        self.words: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
@@ -68,18 +71,13 @@ class PieceIds(dict):
         if not self.spaces:
             space = ""
         elif space == "\n":
-            before, space = self.get(space) or self._encode(space), ""
+            before, space = self[space], ""
         key = space + (word.lower() if self.lower else word)
-        ids = self.get(key)
+        ids = self.words.get(key)
         if ids is None:
             written = key.encode().decode("latin-1").translate(_BYTES)
-            ids = self[key] = array(self.kind, [token.id for token in self.model.tokenize(written)]).tobytes()
-        if signs:
-            after = self.get(signs)
-            if after is None:
-                after = self[signs] = self._encode(signs)
-            return before + ids + after
-        return before + ids
+            ids = self.words[key] = array(self.kind, [token.id for token in self.model.tokenize(written)]).tobytes()
+        return before + ids + (self[signs] if signs else b"")
 
     def __missing__(self, piece: str) -> bytes:
         word = _word(piece) if self.short else None
@@ -92,6 +90,8 @@ class PieceIds(dict):
             return self._encode(text)
         if len(self) > REMEMBERED_PIECES:
             self.clear()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
         return b"".join(map(self.__getitem__, _pieces(text)))
 
 
