@@ -33,11 +33,11 @@ def fetch_audit(fetch_log: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _per_fetch_partition(messages: DataFrame) -> DataFrame:
-    ts = F.col("timestamp")
-    late = F.col("received_at") > F.timestamp_millis(utc_hour_start_ms("timestamp") + F.lit(2 * 3_600_000))
+    final_ms = utc_hour_start_ms("timestamp").cast("decimal(38,0)") + 2 * 3_600_000
+    late = F.unix_micros("received_at") > final_ms * 1000
     return messages.groupBy(
         "fetch_id", utc_date("timestamp").alias("date"), utc_hour("timestamp").alias("hour")
-    ).agg(F.count("*").alias("messages"), F.count_if(ts.isNotNull() & late).alias("late_messages"))
+    ).agg(F.count("*").alias("messages"), F.count_if(utc_date("timestamp").isNotNull() & late).alias("late_messages"))
 
 
 def partitions_touched(fetch_log: DataFrame, messages: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Scanning raw text columns for SQL-injection-like payloads.
+"""Finding rows whose text columns hold something that looks like injected SQL.
 
-Two stages per value: a cheap substring test for tokens found in nearly
-every payload, then one merged regular expression over the values that
-pass. All inspected columns are tested in the same scan; a row with hits
-is exploded into one output row per offending column.
+A value is a hit if it holds one of a few tokens and one of the patterns
+matches it. All patterns are merged into one regular expression, all columns
+are tested in one scan, and each hit becomes a row with its column's name.
 
 Patterns use Java regex syntax. Word boundaries, ``\\s`` and ``\\w`` are
 ASCII: ``\\b`` is rewritten into ASCII lookarounds because the JVM's own
 ``\\b`` also treats non-ASCII letters as word characters. Back-references
-are rejected because merging patterns renumbers groups.
+are rejected because merging patterns renumbers groups, and repeated groups
+that could exhaust the stack on a long value are rejected or rewritten.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Substrings present in virtually every injection payload: the cheap first stage.
+#: Tokens of which a value must hold at least one, unless a scan asks for the patterns alone.
 SUSPICIOUS_TOKENS = ["'", ";", "--", "/*", "("]
 
 DEFAULT_COLUMNS = ["vin", "manufacturer", "model"]
@@ -56,6 +56,49 @@ def ascii_pattern(pattern: str) -> str:
     return "".join(out)
 
 
+#: Quoted text with doubled quotes inside. Whether it occurs is the same question as whether two quotes do.
+_QUOTED = re.compile(r"'\((?:\?:)?(?:\[\^'\]\|''|''\|\[\^'\])\)\*'")
+_UNBOUNDED = re.compile(r"(?:[*+]|\{\d+,\})(\+?)")
+
+
+def stack_safe_pattern(pattern: str) -> str:
+    """The pattern, if no value, however long, can exhaust the stack of the regex engine.
+
+    The engine calls itself for every turn of a repeated group that holds
+    alternatives or repetitions. Such groups raise an error, unless they are
+    possessive (``(?:a|b)*+``), which needs no calls. Quoted text with
+    doubled quotes is rewritten.
+    """
+    pattern = _QUOTED.sub("'[^']*'", pattern)
+    groups, varied, i, in_class = [], False, 0, False
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\":
+            i += 1
+        elif in_class:
+            in_class = ch != "]"
+        elif ch == "[":
+            in_class = True
+            i += len(re.match(r"\^?\]?", pattern[i + 1 :])[0])
+        elif ch == "(":
+            groups.append(varied)
+            varied = False
+            i += pattern.startswith("(?", i)
+        elif ch == ")" and groups:
+            repeated = _UNBOUNDED.match(pattern, i + 1)
+            if varied and repeated and not repeated[1]:
+                raise ValueError(
+                    f"a long value could exhaust the stack in the repeated group of scan pattern {pattern!r}; "
+                    "write it as a character class, or possessively as in (?:a|b)*+"
+                )
+            varied = groups.pop() or varied or repeated is not None
+            i += len(repeated[0]) if repeated else 0
+        elif ch in "|*+?{":
+            varied = True
+        i += 1
+    return pattern
+
+
 def merged_pattern(patterns: Sequence[str]) -> str:
     """One regex matching wherever any of ``patterns`` matches.
 
@@ -64,7 +107,7 @@ def merged_pattern(patterns: Sequence[str]) -> str:
     """
     if not patterns:
         raise ValueError("no scan patterns given")
-    return "|".join(f"(?:{ascii_pattern(p)})" for p in patterns)
+    return "|".join(f"(?:{ascii_pattern(stack_safe_pattern(p))})" for p in patterns)
 
 
 def has_token(value: Column, tokens: Sequence[str] = SUSPICIOUS_TOKENS) -> Column:
@@ -77,8 +120,7 @@ def has_token(value: Column, tokens: Sequence[str] = SUSPICIOUS_TOKENS) -> Colum
 def column_hit(value: Column, regex: str, token_filter: bool = True) -> Column:
     """True when a non-NULL value holds a token (if filtering) and matches ``regex``.
 
-    The token test is written first so the generated code skips the regex
-    for the clean majority of values.
+    The token test comes first, so most values never meet the regex.
     """
     text = value.cast("string")
     cond = text.isNotNull()

@@ -592,3 +592,46 @@ SELECT vin, count(*) FILTER (WHERE pair) AS pairs, count(*) FILTER (WHERE rate >
 FROM p GROUP BY vin HAVING count(*) FILTER (WHERE rate > 30.0) > 0"""
 
 EXPECTED_SQL["speed_jumps"] = SPEED_JUMPS
+
+_TRIMMED = f"upper(trim({{}}, {SPACES} || chr(9)))"
+
+VEHICLE_ATTRIBUTE_HISTORY = f"""WITH {SILVER_CTE},
+r AS (SELECT {_TRIMMED.format("vin")} AS vin, "timestamp" AS ts, count(*) AS n, max(year) AS year,
+        max({_TRIMMED.format("manufacturer")}) AS manufacturer, max({_TRIMMED.format("model")}) AS model
+      FROM silver WHERE "timestamp" IS NOT NULL GROUP BY ALL),
+f AS (SELECT vin, ts, n, last_value(manufacturer IGNORE NULLS) OVER w AS manufacturer,
+        last_value(model IGNORE NULLS) OVER w AS model, last_value(year IGNORE NULLS) OVER w AS year
+      FROM r WINDOW w AS (PARTITION BY vin ORDER BY ts)),
+c AS (SELECT *, lag(ts) OVER w IS NULL OR manufacturer IS DISTINCT FROM lag(manufacturer) OVER w
+        OR model IS DISTINCT FROM lag(model) OVER w OR year IS DISTINCT FROM lag(year) OVER w AS changed
+      FROM f WINDOW w AS (PARTITION BY vin ORDER BY ts)),
+v AS (SELECT *, sum(CAST(changed AS INTEGER)) OVER (PARTITION BY vin ORDER BY ts) AS version FROM c)
+SELECT vin, min(ts) AS valid_from, lead(min(ts)) OVER (PARTITION BY vin ORDER BY min(ts)) AS valid_to,
+  any_value(manufacturer) AS manufacturer, any_value(model) AS model, any_value(year) AS year, sum(n) AS messages
+FROM v GROUP BY vin, version"""
+
+FLEET_TURNOVER = f"""WITH {BRONZE_CTE},
+d AS (SELECT DISTINCT upper(trim(vin, {SPACES})) AS vin, "date" FROM bronze
+      WHERE vin IS NOT NULL AND trim(vin, {SPACES}) <> ''
+        AND epoch_us(received_at) - "timestamp"::HUGEINT * 1000 BETWEEN 0 AND 2592000000000),
+n AS (SELECT *, lag("date") OVER w AS last, lead("date") OVER w AS next FROM d WINDOW w AS (PARTITION BY vin ORDER BY "date"))
+SELECT "date", count(*) AS active, count(*) FILTER (WHERE last IS NULL) AS new,
+  count(*) FILTER (WHERE last < "date" - 1) AS returning, count(*) FILTER (WHERE next IS NULL) AS lost
+FROM n GROUP BY n."date" """
+
+SPEED_DRIFT = f"""WITH {SILVER_CTE},
+p AS (SELECT vin, "date", max(velocity) AS v FROM silver WHERE "date" IS NOT NULL AND velocity IS NOT NULL GROUP BY ALL),
+d AS (SELECT DISTINCT "date" FROM p),
+x AS (SELECT DISTINCT v FROM p),
+s AS (SELECT d."date", x.v,
+        (SELECT count(*) FROM p WHERE p."date" = d."date") AS n,
+        (SELECT count(*) FROM p WHERE p."date" BETWEEN d."date" - 7 AND d."date" - 1) AS m,
+        (SELECT count(*) FROM p WHERE p."date" = d."date" AND p.v <= x.v) AS own,
+        (SELECT count(*) FROM p WHERE p."date" BETWEEN d."date" - 7 AND d."date" - 1 AND p.v <= x.v) AS earlier
+      FROM d CROSS JOIN x),
+k AS (SELECT "date", n AS vehicles, m AS vehicles_before, max(abs(own / n - earlier / m)) AS distance
+      FROM s WHERE n > 0 AND m > 0 GROUP BY ALL)
+SELECT *, 0.1 + 1.949 * sqrt((vehicles + vehicles_before) / (vehicles * vehicles_before)) AS "limit",
+  distance <= 0.1 + 1.949 * sqrt((vehicles + vehicles_before) / (vehicles * vehicles_before)) AS passed FROM k"""
+
+EXPECTED_SQL.update({"vehicle_attribute_history": VEHICLE_ATTRIBUTE_HISTORY, "fleet_turnover": FLEET_TURNOVER})

@@ -19,7 +19,9 @@ from fleetlake.operators import (
     anomalies,
     approx,
     classifier,
+    drift,
     fastest,
+    history,
     ingest_audit,
     injection,
     integrity,
@@ -31,7 +33,7 @@ from fleetlake.operators import (
 )
 from fleetlake.operators import bronze as bronze_ops
 from fleetlake.operators import silver as silver_ops
-from fleetlake.plans import erasure, incremental, replies
+from fleetlake.plans import erasure, incremental, replies, summaries
 from fleetlake.plans import lake as lake_jobs
 from fleetlake.plans.lake import LakePaths
 from fleetlake.schema import ANOMALIES, BRONZE, CHECK_RESULTS, FASTEST, INJECTION_HITS, LAST_STATE, RISK_SUMMARY
@@ -650,3 +652,46 @@ def incremental_silver_refresh(spark: SparkSession, base: str, cutoff: str = REF
 def speed_jumps(spark: SparkSession, base: str) -> DataFrame:
     """Vehicles with physically implausible speed changes between consecutive readings."""
     return timeseries.speed_jumps(silver(spark, base))
+
+
+# ---------------------------------------------------------------- history and stored summaries
+
+
+def vehicle_attribute_history(spark: SparkSession, base: str) -> DataFrame:
+    """Store silver with the attributes valid at each message's time; returns their dated versions."""
+    lake = new_lake(spark, "attribute-history")
+    valid = history.with_valid_attributes(silver(spark, base))
+    path = f"{lake.root}/silver_with_attributes"
+    bronze_ops.write_partitioned(valid, path, "overwrite")
+    return history.attribute_versions(spark.read.schema(valid.schema).parquet(path))
+
+
+SUMMARY_CUTOFF = "2026-03-20 00:00:00+00:00"
+
+
+def incremental_velocity_threshold(spark: SparkSession, base: str, cutoff: str = SUMMARY_CUTOFF) -> DataFrame:
+    """The velocity threshold day by day, from speed summaries of the silver partitions.
+
+    Summaries are stored for what was received before ``cutoff``. Of the
+    messages after it, only the partitions that they reach are summarised anew.
+    """
+    rows = silver_ops.cleanse(bronze(spark, base), keep=["received_at"])
+    newer = F.col("received_at") >= F.lit(cutoff).cast("timestamp")
+    path = f"{new_lake(spark, 'speed-summaries').root}/speeds"
+    summaries.store_speed_summaries(rows.where(~newer), path)
+    reached = rows.where(newer).select(bronze_ops.partition_key().alias("key")).distinct()
+    rebuilt = rows.withColumn("key", bronze_ops.partition_key()).join(reached, "key", "left_semi")
+    summaries.store_speed_summaries(rebuilt, path)
+    return summaries.velocity_thresholds(spark, path)
+
+
+def fleet_turnover(spark: SparkSession, base: str) -> DataFrame:
+    """Active, new, returning and lost vehicles of every date, from a stored list of each date's vehicles."""
+    path = f"{new_lake(spark, 'fleet-turnover').root}/daily_vehicles"
+    summaries.store_daily_vehicles(silver_ops.cleanse(bronze(spark, base), keep=["received_at"]), path)
+    return summaries.fleet_turnover(spark, path)
+
+
+def speed_drift_gate(spark: SparkSession, base: str) -> DataFrame:
+    """Compare each date's speeds with the week before; raises one error naming the dates that drifted."""
+    return drift.enforce(drift.speed_drift(silver(spark, base)))

@@ -155,9 +155,8 @@ def anomaly_report(spark: SparkSession, lake: LakePaths, rules=None) -> int:
     return _write_and_check(spark, report, lake.report("anomaly_detection"), ANOMALIES, None)
 
 
-#: Quoted text, statement ends and statement words. ``'[^']*'`` also finds quotes that are doubled
-#: inside quoted text, and unlike an alternation it never overflows the regex engine's stack.
-INJECTION_PATTERNS = (r"'[^']*'", ";", r"\b(ALTER|CREATE|DELETE|DROP|SELECT)\b")
+#: Quoted text, statement ends and statement words.
+INJECTION_PATTERNS = (r"('[^']*')|(;)|(\b(ALTER|CREATE|DELETE|DROP|SELECT)\b)",)
 
 
 def injection_report(

@@ -107,7 +107,8 @@ def last_state_stream(spark, landing: str, state_path: str, checkpoint: str, max
 def _accepted(rows: DataFrame) -> DataFrame:
     return rows.withColumn(
         "accepted",
-        F.col("received_at") < F.timestamp_millis(utc_hour_start_ms("timestamp") + F.lit(ACCEPT_WITHIN_MS)),
+        F.unix_micros("received_at")
+        < (utc_hour_start_ms("timestamp").cast("decimal(38,0)") + ACCEPT_WITHIN_MS) * 1000,
     )
 
 
@@ -121,7 +122,7 @@ def _stored_peaks(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _hour_end_ms() -> F.Column:
-    hour_start = F.unix_millis(F.col("date").cast("timestamp")) + F.col("hour") * F.lit(3_600_000)
+    hour_start = (F.unix_date("date").cast("long") * 24 + F.col("hour")) * F.lit(3_600_000)
     return hour_start + F.lit(ACCEPT_WITHIN_MS)
 
 
@@ -170,9 +171,10 @@ def hourly_partials_stream(spark, landing: str, out: str, checkpoint: str, max_f
             closing = closing & (end > F.lit(bounds["before"]))
         # Hours closing now end in (before, now], so they start at most a day before
         # ``before``: after the first batch only those dates' peak partitions are read.
-        dates = F.col("date") <= F.to_date(F.lit(bounds["now"]))
+        # One more day on either side makes up for session time zones.
+        dates = F.col("date") <= F.date_add(F.to_date(F.lit(bounds["now"])), 1)
         if bounds["before"] is not None:
-            dates = dates & (F.col("date") >= F.date_sub(F.to_date(F.lit(bounds["before"])), 1))
+            dates = dates & (F.col("date") >= F.date_sub(F.to_date(F.lit(bounds["before"])), 2))
         closed = (
             _stored_peaks(spark, out)
             .where((F.col("batch_id") <= batch_id) & dates)
