@@ -32,16 +32,21 @@ def store_speed_summaries(silver: DataFrame, path: str) -> None:
 def velocity_thresholds(spark: SparkSession, path: str, q: float = 0.95, factor: float = 2.0) -> DataFrame:
     """Per date, the number of speeds up to then and ``factor`` times their estimated ``q`` quantile.
 
-    Sketches are merged per date and then from date to date. The NULL date
-    comes last. Without speeds the threshold is NULL.
+    Sketches are merged per date and then from date to date. The quantile is
+    interpolated between its two neighbours, which sketches of few speeds hold
+    exactly. The NULL date comes last. Without speeds the threshold is NULL.
     """
     stored = spark.read.schema(SPEED_SUMMARY).parquet(path)
     merged = F.kll_merge_agg_bigint("sketch", F.lit(SKETCH_K))
     daily = stored.groupBy("date").agg(F.sum("velocities").alias("velocities"), merged.alias("sketch"))
     so_far = Window.orderBy(F.asc_nulls_last("date")).rowsBetween(Window.unboundedPreceding, 0)
     total = daily.select("date", F.sum("velocities").over(so_far).alias("velocities"), merged.over(so_far).alias("sketch"))
-    quantile = F.when(F.col("velocities") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)))
-    return total.select("date", "velocities", (quantile.cast("double") * factor).alias("threshold"))
+    place = F.lit(q) * (F.col("velocities") - 1)
+    below, above = (
+        F.kll_sketch_get_quantile_bigint("sketch", (at + 0.5) / F.col("velocities")) for at in (F.floor(place), F.ceil(place))
+    )
+    quantile = F.when(F.col("velocities") > 0, below + (above - below) * (place - F.floor(place)))
+    return total.select("date", "velocities", (quantile * factor).alias("threshold"))
 
 
 def store_daily_vehicles(silver: DataFrame, path: str, max_age_days: int = 30) -> None:

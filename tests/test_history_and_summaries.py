@@ -76,7 +76,7 @@ def test_incremental_threshold_stays_within_one_percent(spark, scale):
         assert row.velocities == len(velocities)
         if len(velocities):
             low, high = np.percentile(velocities, [94, 96])
-            assert low <= row.threshold / 2 <= high
+            assert low - 1e-9 <= row.threshold / 2 <= high + 1e-9
 
 
 def test_a_rebuilt_hour_replaces_its_summary(spark, tmp_path):
