@@ -17,6 +17,9 @@ from fleetlake.operators.bronze import write_partitioned
 #: Size of the quantile sketches: their rank error stays under half a percent.
 SKETCH_K = 800
 
+#: Quantiles read from a sketch; each lies just under its rank, so that rounding never reaches the next value.
+RANKS = [rank / 1000 - 1e-9 for rank in range(1, 1001)]
+
 SPEED_SUMMARY = "velocities long, sketch binary, date date, hour int"
 DAILY_VEHICLES = "vin string, date date"
 
@@ -43,8 +46,11 @@ def velocity_thresholds(spark: SparkSession, path: str, q: float = 0.95, factor:
     total = daily.select("date", F.sum("velocities").over(so_far).alias("velocities"), merged.over(so_far).alias("sketch"))
     place = F.lit(q) * (F.col("velocities") - 1)
     below, above = (
-        F.kll_sketch_get_quantile_bigint("sketch", (at + 0.5) / F.col("velocities")) for at in (F.floor(place), F.ceil(place))
+        F.element_at("quantiles", F.greatest(F.lit(1), F.floor((at + 1) * len(RANKS) / F.col("velocities")).cast("int")))
+        for at in (F.floor(place), F.ceil(place))
     )
+    quantiles = F.when(F.col("velocities") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(RANKS)))
+    total = total.withColumn("quantiles", quantiles)
     quantile = F.when(F.col("velocities") > 0, below + (above - below) * (place - F.floor(place)))
     return total.select("date", "velocities", (quantile * factor).alias("threshold"))
 
