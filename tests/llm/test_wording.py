@@ -131,7 +131,7 @@ def test_toxic_texts_are_found_in_held_out_documents(spark):
     model = toxicity.fit_toxicity(table.drop("toxic"), table.where(~held_out).select("doc_id", "toxic"))
     scores = toxicity.score_documents(table, model).join(table, "doc_id").where(held_out).toPandas()
     assert ((scores["score"] >= 0.5) == (scores["toxic"] == 1)).mean() > 0.97
-    odd = spark.createDataFrame([(1, None), (1, ""), (None, "x" * 200_000), (2, " \n ")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (1, ""), (None, invented(9, 30_000)), (2, " \n ")], "doc_id long, text string")
     found = toxicity.score_documents(odd, model).collect()
     assert len(found) == 4 and all(0 <= r["score"] < 0.5 for r in found), found
 
