@@ -19,16 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
-from fleetlake.llm.batches import id_field, map_documents
+from fleetlake.llm.batches import checkpointed, id_field, map_documents
 
 #: Labelled findings that the forest is fitted on at most, and words of the dictionary.
 LABELLED_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+#: A whole name and what assigns to it. Names start where words do and nothing is tried twice, so time stays linear.
+ASSIGNMENT = re.compile(r"(?<!\w)(\w++)[\"']?\s*+(?:=>?|:=?)\s*+")
+SECRET_NAME = re.compile(r"(?i)pass(?:word|wd)?|secret|token|key|auth|credential")
 VALUE = re.compile(
-    r"(?i)(?:pass(?:word|wd)?|secret|token|key|auth|credential)\w*[\"']?\s*(?:=>?|:=?)\s*"
-    r"(?:\"(?P<double>(?:\\.|[^\"\\\n])+)\"|'(?P<single>(?:\\.|[^'\\\n])+)'|(?P<bare>[^\s\"']\S*))"
+    r"\"(?P<double>(?:\\.|[^\"\\\n])++)\"|'(?P<single>(?:\\.|[^'\\\n])++)'|(?P<bare>[^\s\"']\S*+)"
 )
 NAMED = re.compile(r"(?i)(?:pass(?:word|wd)?|secret|token|key|auth|credential)s?\W*$")
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
@@ -37,9 +39,9 @@ TRIAL_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|doc")
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A fitted forest and the dictionary that its findings are measured with."""
+    """A fitted forest, None if there was nothing to learn from, and the dictionary that findings are measured with."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     dictionary: frozenset[str]
 
 
@@ -56,9 +58,14 @@ def coverage(candidate: str, dictionary: frozenset[str]) -> float:
 def spans(text: str) -> list[tuple[int, int]]:
     """Start and end of every candidate; of two with one start the longer."""
     found = {match.start(): match.end() for match in CANDIDATE.finditer(text)}
-    for match in VALUE.finditer(text):
-        start, end = match.span(match.lastgroup)
-        found[start] = max(end, found.get(start, 0))
+    after = 0
+    while name := ASSIGNMENT.search(text, after):
+        after = name.end()
+        value = VALUE.match(text, after) if SECRET_NAME.search(name[1]) else None
+        if value:
+            start, end = value.span(value.lastgroup)
+            found[start] = max(end, found.get(start, 0))
+            after = value.end()
     return sorted(found.items())
 
 
@@ -113,23 +120,29 @@ def candidates(
 def fit(
     docs: DataFrame, findings: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> SecretModel:
-    """Learn from ``findings``: (id, start, is_secret) of labelled candidates, both kinds needed.
+    """Learn from ``findings``: (id, start, is_secret) of labelled candidates.
 
     At most LABELLED_FINDINGS are used, chosen by a hash; the dictionary is the
-    most frequent words of the documents that they stand in.
+    most frequent words of the documents that they stand in. Findings and their
+    documents are stored first, so ``docs`` is read once. Without findings of
+    both kinds there is no forest.
     """
     labelled = findings.where(F.col("is_secret").isNotNull()).select(
         F.col(id_col).alias("found_in"), F.col("start").alias("found_at"), F.col("is_secret").cast("double").alias("label")
     )
-    labelled = F.broadcast(labelled.orderBy(F.xxhash64("found_in", "found_at")).limit(LABELLED_FINDINGS))
-    own = docs.join(labelled, F.col(id_col) == F.col("found_in"), "left_semi")
+    labelled = F.broadcast(checkpointed(labelled.orderBy(F.xxhash64("found_in", "found_at")).limit(LABELLED_FINDINGS)))
+    own = docs.select(*dict.fromkeys((id_col, text_col, path_col)))
+    own = checkpointed(own.join(labelled, F.col(id_col) == F.col("found_in"), "left_semi"))
     words = own.select(F.explode(F.split(F.lower(text_col), r"[^\p{L}]+")).alias("word")).where(F.length("word") >= 3)
     frequent = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
     dictionary = frozenset(row["word"] for row in frequent)
     found = candidates(own, dictionary, id_col=id_col, text_col=text_col, path_col=path_col)
     known = found.join(labelled, (F.col(id_col) == F.col("found_in")) & (F.col("start") == F.col("found_at")))
+    known = checkpointed(known.select(array_to_vector("features").alias("vector"), "label"))
+    if known.select("label").distinct().count() < 2:
+        return SecretModel(None, dictionary)
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=50, maxDepth=8, seed=1)
-    return SecretModel(forest.fit(known.select(array_to_vector("features").alias("vector"), "label")), dictionary)
+    return SecretModel(forest.fit(known), dictionary)
 
 
 def find_secrets(
@@ -139,9 +152,13 @@ def find_secrets(
 
     A NULL or empty text has none, and a NULL path tells nothing. Repeated rows
     are reported each; columns other than id, text and path are not read.
+    Without a forest ``probability`` and ``is_secret`` are NULL.
     """
     found = candidates(docs, model.dictionary, id_col=id_col, text_col=text_col, path_col=path_col)
     measured = found.select(id_col, "start", F.length("candidate").alias("length"), array_to_vector("features").alias("vector"))
+    if model.forest is None:
+        unknown = F.lit(None).cast("double").alias("probability"), F.lit(None).cast("boolean").alias("is_secret")
+        return measured.select(id_col, "start", "length", *unknown)
     judged = model.forest.setFeaturesCol("vector").transform(measured)
     return judged.select(
         id_col, "start", "length", vector_to_array("probability")[1].alias("probability"), (F.col("prediction") == 1).alias("is_secret")

@@ -3,6 +3,8 @@
 import math
 import re
 import struct
+import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -346,3 +348,31 @@ def test_secret_scan_learns_from_findings(spark, docs, empty):
     assert len(judged) == 40
     assert sum(r["is_secret"] == (r["doc_id"] % 2 == 1) for r in judged) >= 38
     assert secrets.find_secrets(empty, model).count() == 0
+
+
+def test_assignments_are_found_in_linear_time():
+    """Neither repeated names nor values, quotes and spaces make a long text slow."""
+    for text in ("key" * 400_000, "key=" * 300_000, 'key="' * 250_000, "key " + " " * 1_000_000, "key='\\" * 200_000):
+        start = time.perf_counter()
+        secrets.spans(text)
+        assert time.perf_counter() - start < 1
+
+
+def test_secret_scan_without_findings_judges_nothing(spark, docs, empty):
+    """The credential is made up for this test."""
+    for table in (empty, docs.union(spark.createDataFrame([(1, "token=abc", "x", 1, "x", "y")], SCHEMA))):
+        findings = secrets.candidates(table).select("doc_id", "start", F.lit(True).alias("is_secret"))
+        found = secrets.find_secrets(table, secrets.fit(table, findings)).collect()
+        assert [(r["start"], r["length"], r["is_secret"]) for r in found] == ([] if table is empty else [(6, 3, None)])
+
+
+def test_licences_are_found_whatever_their_line_breaks(spark):
+    known = licences.known_digests(spark.createDataFrame(LICENCE_TEXTS, "licence string, text string"))
+    texts = dict(enumerate(text for _, text in LICENCE_TEXTS))
+    rows = [
+        (number, "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text)))
+        for number, text in texts.items()
+        for width in (60, 100)
+    ]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string"), known).where("line = 0")
+    assert sorted(r["doc_id"] for r in found.collect()) == sorted(number for number, _ in rows)
