@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +89,12 @@ def without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Replace personal values in every document by pseudonyms, under the session's key."""
-    key = spark.conf.get("spark.fleetlake.pseudonymKey", "key for trial runs")
+    """Replace personal values in every document by pseudonyms.
+
+    They depend on the session's ``spark.fleetlake.pseudonymKey``. Without one
+    each run draws its own key, and its pseudonyms match those of no other run.
+    """
+    key = spark.conf.get("spark.fleetlake.pseudonymKey", None) or token_hex(32)
     return pseudonyms.pseudonymise(table(spark, base, "documents"), key).select("doc_id", "text")
 
 

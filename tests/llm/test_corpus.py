@@ -1,5 +1,6 @@
 """Corpus operators on small tables that the tests build, compared with plain versions."""
 
+import ipaddress
 import math
 import re
 import struct
@@ -376,3 +377,27 @@ def test_licences_are_found_whatever_their_line_breaks(spark):
     ]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string"), known).where("line = 0")
     assert sorted(r["doc_id"] for r in found.collect()) == sorted(number for number, _ in rows)
+
+
+def test_other_spellings_of_personal_values_are_replaced(spark):
+    """The personal values are made up for this test."""
+    values = ["12/25/2023", "1990/05/17", "06 12 34 56 78", "+33 6 12 34 56 78", "01.23.45.67.89"]
+    addresses = ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:0370:7334", "fe80::1", "2001:db8:1:2:3:4:5:6"]
+    code = ["a::b std::fade 10:11:12", "13/13/2023", "2001:1:2:3:4:5:6:7::", "2001:1:2:3:4:5::6:7:8"]
+    frame = spark.createDataFrame([(i, f"({v}), {v}") for i, v in enumerate(values + addresses + code)], "i int, text string")
+    found = [row["text"] for row in pseudonyms.pseudonymise(frame, "key").orderBy("i").collect()]
+    for value, text in zip(values, found, strict=False):
+        first, second = text[1:].split("), ")
+        assert first == second != value and re.sub(r"\d", "0", first) == re.sub(r"\d", "0", value)
+    assert int(found[0][4:6]) > 12 and found[2][1] == "0" and found[3][1:5] == "+33 "
+    new = [text[1:].split("), ")[0] for text in found[len(values) : len(values) + len(addresses)]]
+    assert new[0] == new[1] and len(set(new)) == 3 and all(ipaddress.ip_address(text) for text in new)
+    assert found[len(values) + len(addresses) :] == [f"({v}), {v}" for v in code]
+
+
+def test_dates_are_permuted_within_their_spelling(spark):
+    """No two dates get the same pseudonym, whichever part comes first."""
+    days = spark.range(1500).select(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    late = days.where(F.dayofmonth("day") > 12).select(F.date_format("day", "MM/dd/yyyy").alias("text"))
+    every = days.select(F.date_format("day", "dd/MM/yyyy").alias("text")).union(late)
+    assert pseudonyms.pseudonymise(every, "key").distinct().count() == every.count()
