@@ -77,8 +77,10 @@ def remove_boilerplate(
     spread = boilerplate_lines(docs, min_sites=min_sites, id_col=id_col, text_col=text_col, site_col=site_col)
     found = _lines(docs, id_col, text_col, site_col).join(checkpointed(spread), "line")
     cut = found.where(~F.col("doc").eqNullSafe(F.col("first_doc"))).groupBy("doc")
-    cut = cut.agg(F.collect_set("line").alias("_boilerplate_lines")).withColumnRenamed("doc", "_boilerplate_doc")
-    joined = docs.join(cut, F.col(id_col).eqNullSafe(F.col("_boilerplate_doc")), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_boilerplate_lines", _line_key(line)))
-    text = F.when(F.col("_boilerplate_lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn(text_col, text).drop("_boilerplate_doc", "_boilerplate_lines")
+    cut = cut.agg(F.collect_set("line").alias("boilerplate"))
+    # The row as one struct, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    joined = rows.join(cut, F.col("id").eqNullSafe(F.col("doc")), "left")
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("boilerplate", _line_key(line)))
+    text = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*(text.alias(text_col) if name == text_col else F.col("row")[name].alias(name) for name in docs.columns))

@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from fleetlake.llm.batches import id_and_text
+from fleetlake.llm.batches import checkpointed, id_and_text
 
 WINDOW = 10
 
 #: Words of benchmark text that one search holds in each worker; larger benchmarks are searched in several passes.
-WORDS_PER_PASS = 5_000_000
+WORDS_PER_PASS = 1_000_000
 
 #: ASCII letters become lower case and other ASCII characters than digits a space; bytes beyond ASCII stay.
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -42,12 +42,12 @@ def words_of(text: bytes) -> list[bytes]:
 class PatternTable:
     """Shift table and buckets of all patterns of one length."""
 
-    def __init__(self, length: int, patterns: dict[tuple, list[str]]):
+    def __init__(self, length: int, patterns: dict[tuple, list[str | None]]):
         self.length = length
         self.block = min(2, length)
         self.skip = length - self.block + 1
         self.shift: dict[tuple, int] = {}
-        self.buckets: dict[tuple, dict[tuple, list[str]]] = defaultdict(dict)
+        self.buckets: dict[tuple, dict[tuple, list[str | None]]] = defaultdict(dict)
         for pattern, items in patterns.items():
             for end in range(self.block, length + 1):
                 block = pattern[end - self.block : end]
@@ -70,9 +70,9 @@ class PatternTable:
             end += 1
 
 
-def pattern_tables(items: list[tuple[str, bytes]], window: int = WINDOW) -> list[PatternTable]:
+def pattern_tables(items: list[tuple[str | None, bytes]], window: int = WINDOW) -> list[PatternTable]:
     """Search tables for (item id, text) pairs, one per pattern length."""
-    by_length: dict[int, dict[tuple, list[str]]] = defaultdict(dict)
+    by_length: dict[int, dict[tuple, list[str | None]]] = defaultdict(dict)
     for item, text in items:
         words = words_of(text)
         length = min(window, len(words))
@@ -83,14 +83,18 @@ def pattern_tables(items: list[tuple[str, bytes]], window: int = WINDOW) -> list
     return [PatternTable(length, patterns) for length, patterns in sorted(by_length.items())]
 
 
-def _benchmark_parts(benchmark: DataFrame, item_col: str, text_col: str) -> list[list[tuple[str, bytes]]]:
-    """The benchmark as lists of (item id, text), each of about WORDS_PER_PASS words at most."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("binary").alias("text"))
-    items = items.dropna()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // (6 * WORDS_PER_PASS)
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
-    return [[tuple(row) for row in items.where(part == k).collect()] for k in range(parts)]
+class _Benchmark:
+    """The benchmark in parts of about WORDS_PER_PASS words at most, collected one at a time."""
+
+    def __init__(self, benchmark: DataFrame, item_col: str, text_col: str):
+        items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("binary").alias("text"))
+        self.items = items.where(F.col("text").isNotNull())
+        size = self.items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self.parts = 1 + size // (6 * WORDS_PER_PASS)
+
+    def part(self, number: int) -> list[tuple[str | None, bytes]]:
+        mine = F.pmod(F.xxhash64("item", "text"), F.lit(self.parts)) == number
+        return [tuple(row) for row in self.items.where(mine).collect()]
 
 
 def find_passages(
@@ -111,41 +115,73 @@ def find_passages(
 
     Documents are searched where they are read, without a shuffle. The
     patterns travel to the workers; a benchmark of more than
-    ``WORDS_PER_PASS`` words is cut into parts of that size, whose searches
-    follow one another and add to the same result, so memory stays bounded
-    and no pattern is left out.
-
-    A NULL or empty text has no words. Items without words or id match
-    nothing, and an empty benchmark hits nothing. Repeated items and
-    documents are treated as they stand; other columns are not read.
+    ``WORDS_PER_PASS`` words is cut into parts of that size. Each part's hits
+    are stored, by the digest of the text, before the next part is collected,
+    so memory stays bounded and no pattern is left out.
+
+    A NULL or empty text has no words. Items without words match nothing,
+    those without an id count as hits but are not named, and an empty
+    benchmark hits nothing. Repeated items and documents are treated as they
+    stand; other columns are not read.
     """
-    found = id_and_text(docs, id_col, text_col, binary=True).select(
-        F.col("id").alias(id_col),
-        "text",
-        F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<long>").alias("spans"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    schema = StructType([StructField(f.name, f.dataType) for f in found.schema])
-    parts = _benchmark_parts(benchmark, item_col, item_text_col)
-    for number, part in enumerate(parts, 1):
-        found = found.mapInArrow(_search(part, window, schema, keep_text=number < len(parts)), schema)
+    items = _Benchmark(benchmark, item_col, item_text_col)
+    texts = id_and_text(docs, id_col, text_col, binary=True)
+    # A benchmark in one part needs no digests.
+    texts = texts.select("id", "text", (F.sha2("text", 256) if items.parts > 1 else F.lit(None).cast("string")).alias("digest"))
+    stored = _stored_hits(texts, items, window)
+    found = _searched(texts, items.part(items.parts - 1), window)
+    if stored is not None:
+        found = found.join(stored, "digest", "left")
+        spans = _merged(F.concat("spans", F.coalesce("more_spans", F.array().cast("array<long>"))))
+        names = F.array_sort(F.array_union("items", F.coalesce("more_items", F.array().cast("array<string>"))))
+        found = found.select("id", "n_words", spans.alias("spans"), names.alias("items"))
     bounds = F.transform("spans", lambda bound, i: F.when(i % 2 == 0, -bound).otherwise(bound))
     n_hit = F.aggregate(bounds, F.lit(0).cast("long"), lambda total, bound: total + bound)
-    return found.select(id_col, "n_words", "spans", n_hit.alias("n_hit"), "items")
+    return found.select(F.col("id").alias(id_col), "n_words", "spans", n_hit.alias("n_hit"), "items")
+
+
+def _searched(texts: DataFrame, part: list[tuple[str | None, bytes]], window: int) -> DataFrame:
+    """(id, digest, n_words, spans, items) of every text for one part of the benchmark."""
+    fields = [StructField("id", texts.schema["id"].dataType), StructField("digest", StringType()), StructField("n_words", LongType())]
+    schema = StructType([*fields, StructField("spans", ArrayType(LongType())), StructField("items", ArrayType(StringType()))])
+    return texts.mapInArrow(_search(part, window, schema), schema)
+
+
+def _stored_hits(texts: DataFrame, items: _Benchmark, window: int) -> DataFrame | None:
+    """(digest, more_spans, more_items) of the texts with hits in all parts but the last; None if there is one part only."""
+    hits = None
+    for number in range(items.parts - 1):
+        found = _searched(texts, items.part(number), window).where(F.size("spans") > 0)
+        # Copies of a text have the same hits.
+        once = found.groupBy("digest").agg(F.any_value("spans").alias("spans"), F.any_value("items").alias("items"))
+        part = checkpointed(once)
+        hits = part if hits is None else hits.union(part)
+    if hits is None:
+        return None
+    gathered = hits.groupBy("digest").agg(F.collect_list("spans").alias("spans"), F.collect_list("items").alias("items"))
+    return gathered.select("digest", F.flatten("spans").alias("more_spans"), F.flatten("items").alias("more_items"))
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _merged(spans: pd.Series) -> pd.Series:
+    return spans.map(lambda bounds: merged(list(zip(bounds[::2], bounds[1::2], strict=True))))
 
 
 def without_passages(
     docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text repeats no benchmark passage."""
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    for part in _benchmark_parts(benchmark, item_col, item_text_col):
-        docs = docs.where(_clean(part)(text))
-    return docs
+    items = _Benchmark(benchmark, item_col, item_text_col)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.lit(None).cast("long").alias("id"), text.cast("binary").alias("text"), F.sha2(text, 256).alias("digest"))
+    stored = _stored_hits(texts, items, WINDOW)
+    if stored is not None:
+        whole = docs.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("digest"))
+        docs = whole.join(stored, "digest", "left_anti").select("row.*")
+    return docs.where(_clean(items.part(items.parts - 1))(text.cast("binary")))
 
 
-def _clean(part: list[tuple[str, bytes]]):
+def _clean(part: list[tuple[str | None, bytes]]):
     @F.pandas_udf("boolean")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tables = pattern_tables(part)
@@ -156,27 +192,23 @@ def _clean(part: list[tuple[str, bytes]]):
     return clean
 
 
-def _search(part: list[tuple[str, bytes]], window: int, schema: StructType, *, keep_text: bool):
-    """Function for mapInArrow that adds the occurrences of one part's patterns."""
+def _search(part: list[tuple[str | None, bytes]], window: int, schema: StructType):
+    """Function for mapInArrow that finds the occurrences of one part's patterns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = pattern_tables(part, window)
         arrow = to_arrow_schema(schema)
         for batch in batches:
-            ids, texts, _, all_spans, all_items = batch.columns
-            counts, spans, items = [], all_spans.to_pylist(), all_items.to_pylist()
-            for row, text in enumerate(texts.to_pylist()):
+            ids, texts, digests = batch.columns
+            counts, spans, items = [], [], []
+            for text in texts.to_pylist():
                 words = words_of(text)
-                counts.append(len(words))
                 found = [(at, at + t.length, names) for t in tables for at, names in t.occurrences(words)]
-                if found:
-                    old = list(zip(spans[row][::2], spans[row][1::2], strict=True))
-                    spans[row] = merged(old + [(a, b) for a, b, _ in found])
-                    items[row] = sorted(set(items[row]).union(*(names for _, _, names in found)))
-            kept = texts if keep_text else pa.nulls(len(texts), arrow.field(1).type)
-            columns = [counts, spans, items]
-            arrays = [pa.array(c, f.type) for c, f in zip(columns, list(arrow)[2:], strict=True)]
-            yield pa.RecordBatch.from_arrays([ids, kept, *arrays], schema=arrow)
+                counts.append(len(words))
+                spans.append(merged([(first, after) for first, after, _ in found]))
+                items.append(sorted({name for *_, names in found for name in names if name is not None}))
+            arrays = [pa.array(c, f.type) for c, f in zip((counts, spans, items), list(arrow)[2:], strict=True)]
+            yield pa.RecordBatch.from_arrays([ids, digests, *arrays], schema=arrow)
 
     return run
 

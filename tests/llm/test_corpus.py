@@ -177,9 +177,9 @@ def test_benchmark_passages(spark, docs, empty):
     found = {r["doc_id"]: r for r in passages.find_passages(docs, benchmark).collect()}
     assert found[2]["items"] == ["1", "5"] and found[2]["spans"] == [5, 24] and found[2]["n_hit"] == 19
     assert found[46]["items"] == ["2"] and found[46]["n_words"] == 2
-    assert found[42]["n_words"] == 0 and found[None]["n_hit"] == 0
+    assert found[42]["n_words"] == 0
     clean = passages.without_passages(docs, benchmark)
-    assert clean.columns == docs.columns and clean.count() == docs.count() - 2
+    assert clean.columns == docs.columns and clean.count() == docs.count() - 3
     assert passages.find_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert passages.find_passages(empty, benchmark).count() == 0
 
@@ -187,10 +187,35 @@ def test_benchmark_passages(spark, docs, empty):
 def test_large_benchmarks_are_searched_in_parts(spark, docs, monkeypatch):
     items = [(i, " ".join(prose(i).split()[i : i + 14])) for i in range(20)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
+    clean = sorted(passages.without_passages(docs, benchmark).collect(), key=str)
     whole = sorted(passages.find_passages(docs, benchmark).collect(), key=str)
     monkeypatch.setattr(passages, "WORDS_PER_PASS", 100)
     assert sorted(passages.find_passages(docs, benchmark).collect(), key=str) == whole
-    assert sum(bool(row["items"]) for row in whole) >= 20
+    assert sorted(passages.without_passages(docs, benchmark).collect(), key=str) == clean
+    assert sum(bool(row["items"]) for row in whole) >= 20 and len(clean) == sum(not row["n_hit"] for row in whole)
+
+
+def test_passages_equal_a_plain_search(spark, docs):
+    """Every window of every item compared at every word; one item has no id."""
+    items = [(i, " ".join(prose(i).split()[i : i + 8 + i % 5])) for i in range(25)] + [(None, " ".join(prose(9).split()[60:75]))]
+
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), text))
+
+    expected = []
+    for doc, text in texts(docs):
+        own, hit, names = words(text), set(), set()
+        for item, passage in items:
+            parts = words(passage)
+            size = min(10, len(parts))
+            windows = {tuple(parts[at : at + size]) for at in range(len(parts) - size + 1)}
+            for at in range(len(own) - size + 1):
+                if tuple(own[at : at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    names |= {str(item)} - {"None"}
+        expected.append((doc, len(own), len(hit), sorted(names)))
+    found = passages.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found), key=str) == sorted(expected, key=str)
 
 
 def test_quality_rules(spark, docs, empty):
@@ -216,6 +241,9 @@ def test_boilerplate_lines(spark, docs, empty):
     mixed = docs.union(spark.createDataFrame(rows, SCHEMA))
     cut = line_spread.remove_boilerplate(mixed)
     assert cut.columns == docs.columns and cut.count() == mixed.count()
+    clashing = mixed.withColumns({name: F.lit(name) for name in ("row", "id", "doc", "boilerplate")})
+    again = line_spread.remove_boilerplate(clashing)
+    assert again.columns == clashing.columns and again.where("row = 'row' and doc = 'doc'").select(docs.columns).exceptAll(cut).count() == 0
     text = {r["doc_id"]: r["text"] for r in cut.collect()}
     assert notice in text[200] and text[201] == prose(1) and "short" in text[200]
     assert text[305] == "Only nine sites have this line here.\n5" and text[42] is None and text[44] == " \n\t "
@@ -226,9 +254,11 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     """Repeated and missing ids: copies go, rows that only share their id stay."""
     rows = [(1, prose(1)), (1, prose(1)), (1, prose(1)), (2, prose(2)), (None, prose(2)), (None, prose(3)), (None, prose(4)), (None, prose(4))]
     rows += [(5, prose(5)), (6, prose(5)), (6, prose(6))]
-    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    rows = [(*row, "a", "b") for row in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, row string, doc string").repartition(3)
     kept = corpus_pipeline.near_duplicates(spark, table, "")
     expected = [(1, prose(1)), (2, prose(2)), (None, prose(3)), (None, prose(4)), (5, prose(5)), (6, prose(6))]
+    expected = [(*row, "a", "b") for row in expected]
     assert kept.columns == table.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
 
 
