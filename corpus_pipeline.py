@@ -23,8 +23,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that many sites share from the texts; every document stays."""
-    return line_spread.remove_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut lines that many sites share from the texts; every document stays, and its length is counted again."""
+    cut = line_spread.remove_boilerplate(docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +34,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Ids may repeat or be NULL: every row has a key of its own, which decides
     between equal ids. A row without an id stays only if its whole group has none.
     """
-    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_row").alias("row"))
-    groups = simhash.near_duplicates(rows.select(order.alias("key"), "text"), id_col="key")
-    kept = groups.where(F.col("key.row") == F.col("component_id.row")).select(F.col("key.row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    rows = checkpointed(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(order.alias("key"), "doc.text"), id_col="key")
+    kept = groups.where(F.col("key.row") == F.col("component_id.row")).select("key.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
