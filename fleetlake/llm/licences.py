@@ -87,7 +87,9 @@ def find_licences(docs: DataFrame, known: DataFrame, *, id_col: str = "doc_id",
     parts = lines.select("id", F.size("lines").alias("n"), "entire", F.posexplode(texts).alias("line", "canonical")).where("canonical != ''")
     # The last part is the whole document again, with its copyright lines; one finding is enough.
     line = F.when(F.col("line") <= F.col("n"), F.col("line")).otherwise(0).alias("line")
-    also = F.when(F.col("line") == 0, digest(F.col("entire"))).alias("also")
+    # Where there is nothing to compare, a value that is no digest spreads the rows over all tasks.
+    also = F.when((F.col("line") == 0) & F.col("entire").isNotNull(), digest(F.col("entire")))
+    also = also.otherwise(F.concat(F.lit("-"), F.xxhash64("id", "line").cast("string"))).alias("also")
     found = parts.select("id", line, digest(F.col("canonical")).alias("digest"), also).join(known, "digest")
     once = found.join(known.select(F.col("digest").alias("also")), "also", "left_anti")
     return once.select(F.col("id").alias(id_col), "licence", "line")
