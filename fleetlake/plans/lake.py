@@ -81,6 +81,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 # ---------------------------------------------------------------- bronze
 
+#: Tasks that fetch a batch which cannot be read twice; several per core even out slow replies.
+TASKS_PER_CORE = 8
+
 
 def bronze_ingest(messages: DataFrame, lake: LakePaths, replayable: bool = True) -> bronze_ops.IngestSummary:
     """Append delivered messages to bronze unchanged, with their UTC partitions.
@@ -89,14 +92,16 @@ def bronze_ingest(messages: DataFrame, lake: LakePaths, replayable: bool = True)
     dropped or deduplicated. A batch that cannot be read twice with the same
     result (``replayable=False``, e.g. straight from the message API) is
     first checkpointed to the shared folder, so the append and the counts
-    come from the same single fetch.
+    come from the same single fetch. Each task then stores many small replies
+    in one file; a file and three tasks for every reply would take longer
+    than the replies themselves.
     """
     rows = bronze_ops.to_bronze(messages)
     if not replayable:
         from fleetlake.session import shared_folder
 
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
+        rows = rows.coalesce(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism).checkpoint()
     bronze_ops.append_bronze(rows, lake.bronze)
     summary = bronze_ops.summarize_batch(rows)
     log.info("bronze: %d rows across %d partitions", summary.rows, summary.partitions)

@@ -5,6 +5,7 @@ import pytest
 from fleetlake.operators.quality import QualityCheckError
 from fleetlake.plans import lake
 from fleetlake.schema import DELIVERED
+from fleetlake.session import hadoop_fs, shared_folder
 
 T = 1773680400000  # 2026-03-16 17:00:00 UTC
 DAY = 86_400_000
@@ -92,3 +93,17 @@ def test_state_table_is_replaced_whole_and_upserted_exactly(spark, tmp_path):
     ]))
     got = sorted(map(tuple, incremental.final_state(spark, path).collect()), key=repr)
     assert got == [("A", 5, "LOCKED", True), ("B", None, None, False)]
+
+
+def test_many_small_replies_are_stored_in_few_files(spark, tmp_path):
+    replies = 40 * spark.sparkContext.defaultParallelism
+    messages = spark.range(0, 2 * replies, 1, replies).selectExpr("concat('V', id) AS vin", "id AS timestamp")
+    fs, checkpoints = hadoop_fs(spark, shared_folder(spark))
+
+    def files():
+        return sum(fs.getContentSummary(f.getPath()).getFileCount() for f in fs.listStatus(checkpoints) if f.getPath().getName().startswith("rdd-"))
+
+    before = files()
+    summary = lake.bronze_ingest(messages, lake.LakePaths(f"{tmp_path}/lake"), replayable=False)
+    assert summary.rows == lake.read_bronze(spark, lake.LakePaths(f"{tmp_path}/lake")).distinct().count() == 2 * replies
+    assert 0 < files() - before < replies
