@@ -63,20 +63,23 @@ def written_by_stream(spark, path: str) -> bool:
     return fs.exists(log)
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, mode: str, max_records_per_file: int = MAX_RECORDS_PER_FILE, gather: bool = True
+) -> None:
     """Write ``df`` partitioned by (date, hour).
 
     The ``rebalance`` hint groups each hour's rows into few tasks, and AQE
     splits the tasks of a hot hour, so neither tiny files nor one huge task
-    result. ``mode`` is ``append`` for bronze; ``overwrite`` replaces only the
+    result; rows read from such a table lie together already and can do without
+    (``gather=False``). ``mode`` is ``append`` for bronze; ``overwrite`` replaces only the
     partitions present in ``df`` (dynamic partition overwrite). A folder that
     a stream writes is refused: readers would not see these rows.
     """
     if written_by_stream(df.sparkSession, path):
         raise ValueError(f"{path} is written by a stream; batches need a folder of their own")
+    rows = df.hint("rebalance", *PARTITION_COLUMNS) if gather else df
     (
-        df.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode(mode)
+        rows.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*PARTITION_COLUMNS)

@@ -32,12 +32,16 @@ def belongs_to(vins: Sequence[str]) -> Column:
 
 def _erase_from_table(spark: SparkSession, path: str, schema, listed: Column) -> None:
     table = spark.read.schema(schema).parquet(path)
-    held = table.where(listed).select(*PARTITION_COLUMNS, partition_key().alias("key")).distinct().collect()
+    partitions = table.groupBy(*PARTITION_COLUMNS, partition_key().alias("key")).agg(
+        F.bool_or(listed).alias("held"), F.bool_or(~listed).alias("filled")
+    )
+    held = partitions.where("held").collect()
     if not held:
         return
-    kept = in_partitions(table, [p["key"] for p in held]).where(~listed).checkpoint()
-    write_partitioned(kept, path, "overwrite")
-    filled = {p["key"] for p in kept.select(partition_key().alias("key")).distinct().collect()}
+    # Partitions are replaced only when all new files are written, so the table can be read meanwhile. Rows stay
+    # in their partitions, so each task writes back the files that it reads, without a shuffle or a copy aside.
+    kept = in_partitions(table, [p["key"] for p in held]).where(~listed)
+    write_partitioned(kept, path, "overwrite", gather=False)
     nothing = spark.createDataFrame([], schema).drop(*PARTITION_COLUMNS)
 
     def empty(partition: Row) -> None:
@@ -47,7 +51,7 @@ def _erase_from_table(spark: SparkSession, path: str, schema, listed: Column) ->
 
     # The overwrite leaves alone those partitions for which it has no rows: at most one small write per hour of history.
     with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
-        list(pool.map(empty, [p for p in held if p["key"] not in filled]))
+        list(pool.map(empty, [p for p in held if not p["filled"]]))
 
 
 def _stored(spark: SparkSession, lake: LakePaths) -> list[DataFrame]:

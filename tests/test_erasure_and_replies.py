@@ -7,6 +7,7 @@ import pytest
 
 from fleetlake.plans import erasure, lake, replies
 from fleetlake.schema import DELIVERED, RAW_RESPONSES
+from fleetlake.session import hadoop_fs, shared_folder
 
 HOUR = 3_600_000
 
@@ -39,6 +40,18 @@ def test_erasure_touches_only_the_listed_vehicle(spark, tmp_path):
     assert untouched and all(after.get(p) == t for p, t in untouched.items())
 
 
+def test_erasure_keeps_no_copy_of_other_vehicles(spark, tmp_path):
+    paths = lake.LakePaths(f"{tmp_path}/lake")
+    rows = [(vin, hour * HOUR) for vin in "ABC" for hour in range(3)] * 2
+    lake.bronze_ingest(spark.createDataFrame(rows, "vin string, timestamp long"), paths)
+    lake.silver_cleanse(spark, paths)
+    fs, shared = hadoop_fs(spark, shared_folder(spark))
+    before = fs.getContentSummary(shared).getLength()
+    erasure.erase_vehicles(spark, paths, ["A"])
+    assert sorted((r.vin, r.timestamp) for r in lake.read_bronze(spark, paths).collect()) == sorted(r for r in rows if r[0] != "A")
+    assert fs.getContentSummary(shared).getLength() <= before
+
+
 def _replies(spark, bodies):
     """Made-up replies, landed a minute apart from the given number on."""
     day = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
