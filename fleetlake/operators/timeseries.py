@@ -17,9 +17,26 @@ def _distinct_in_buckets(rows: DataFrame) -> DataFrame:
     """Distinct rows with their time bucket ``__bucket``, hash-partitioned by (vin, time bucket).
 
     Equal rows share (vin, time bucket), so this one exchange serves both the
-    removal of repeats and the per-bucket windows that follow.
+    removal of repeats and the per-bucket windows that follow. Repeats are
+    found as neighbours in a sort by all columns, in their order in ``rows``.
+    Windows ordered by the first of them use the same sort, so a task holds its
+    rows once; a hash aggregate would hold them two more times.
     """
-    return rows.withColumn("__bucket", time_bucket()).repartition("vin", "__bucket").distinct()
+    columns = [c for c in rows.columns if c != "vin"]
+    row = F.struct(*columns)
+    w = Window.partitionBy("vin", "__bucket").orderBy(*columns)
+    return (
+        rows.withColumn("__bucket", time_bucket())
+        .repartition("vin", "__bucket")
+        .withColumn("__before", F.lag(row).over(w))
+        .where(~row.eqNullSafe(F.col("__before")))
+        .drop("__before")
+    )
+
+
+def _ordered(silver: DataFrame, *first: str) -> DataFrame:
+    """Reports with a timestamp, with the columns ``first`` before the others."""
+    return silver.where(F.col("timestamp").isNotNull()).select(*first, *[c for c in silver.columns if c not in first])
 
 
 def door_state_changes(silver: DataFrame) -> DataFrame:
@@ -69,13 +86,7 @@ def state_forward_fill(silver: DataFrame) -> DataFrame:
     The state known at time t is the one at the greatest timestamp <= t,
     ties to the larger value; rows sharing a timestamp share the result.
     """
-    # One exchange on (vin, time bucket) serves both the removal of exact repeats and the window.
-    rows = (
-        silver.where(F.col("timestamp").isNotNull())
-        .withColumn("__bucket", time_bucket())
-        .repartition("vin", "__bucket")
-        .distinct()
-    )
+    rows = _distinct_in_buckets(_ordered(silver, "timestamp"))
     door = F.when(F.col("front_left_door_state").isNotNull(), F.struct("timestamp", "front_left_door_state"))
     wipers = F.when(F.col("wipers_state").isNotNull(), F.struct("timestamp", "wipers_state"))
     d = running_max_struct(rows, "vin", "timestamp", {"__door": door, "__wipers": wipers}, bucket=F.col("__bucket"))
@@ -104,13 +115,9 @@ def _reports_in_trips(silver: DataFrame, gap_ms: int) -> DataFrame:
     the last valid position with its trip.
     """
     ts, lat, lon = F.col("timestamp"), F.col("latitude"), F.col("longitude")
-    # Equal rows share (vin, time bucket), so one exchange on (vin, time bucket) serves both the
-    # removal of exact repeats and the per-bucket window below.
     rows = (
-        silver.where(ts.isNotNull())
-        .withColumn("__b", time_bucket())
-        .repartition("vin", "__b")
-        .distinct()
+        _distinct_in_buckets(_ordered(silver, "timestamp", "latitude", "longitude"))
+        .withColumnRenamed("__bucket", "__b")
         .withColumn("__valid", position_class() == "valid")
     )
     w = Window.partitionBy("vin", "__b").orderBy("timestamp", "latitude", "longitude")
