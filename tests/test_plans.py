@@ -85,7 +85,7 @@ def test_injection_scan_is_one_scan_without_shuffle(spark, folder):
     assert "Exchange" not in p and p.count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", ["daily_distance", "state_forward_fill", "vehicle_trip_legs", "speed_jumps"])
+@pytest.mark.parametrize("name", ["daily_distance", "state_forward_fill", "vehicle_trip_legs", "speed_jumps", "reporting_gaps"])
 def test_repeats_are_removed_without_a_hash_table_of_all_reports(spark, folder, name):
     keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan(getattr(jobs, name)(spark, folder)))
     assert not [k for k in keys if re.search(r"\btimestamp#", k)]
