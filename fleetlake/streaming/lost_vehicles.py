@@ -38,6 +38,10 @@ ALERTS = "vin string, lost_at long, velocity long, back_at long, withdrawn boole
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS = "spark.sql.shuffle.partitions"
+
+#: Parts of the stored state. Each is opened and saved again in every batch, which takes about a second.
+STATE_PARTS = 48
 
 Stretch = tuple[int, int, int]
 
@@ -72,40 +76,56 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield grouped.agg(vin=("vin", "first"), first=("timestamp", "first"), last=("timestamp", "last"), velocity=("velocity", "last"))
 
 
+def next_silence(stretches: list[Stretch], now: int) -> int | None:
+    """When the first silence after ``now`` will have lasted long enough for an alert."""
+    return min((last + SILENCE_MS for _, last, velocity in stretches if velocity > 0 and last + SILENCE_MS > now), default=None)
+
+
 class LostVehicles(StatefulProcessor):
-    """Keeps each vehicle's stretches; puts out every alert that is raised, changed or withdrawn."""
+    """Keeps each vehicle's stretches; puts out every alert that is raised, changed or withdrawn.
+
+    A vehicle waits for its next silence only: one timer, however many silences
+    an arrival brings. When it ends, all alerts due by then are raised together.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.stretches = handle.getListState("stretches", STRETCH)
-        self.version = handle.getValueState("version", "version long")
+        self.vehicle = handle.getValueState("vehicle", f"version long, stretches array<struct<{STRETCH}>>")
+
+    def _stored(self) -> tuple[int, list[Stretch]]:
+        version, stretches = self.vehicle.get() or (0, [])
+        return version, [tuple(stretch) for stretch in stretches]
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         now = timerValues.getCurrentWatermarkInMs()
-        old = [tuple(stretch) for stretch in self.stretches.get()] if self.stretches.exists() else []
+        version, old = self._stored()
         new = merged(old + [(row["first"], row["last"], row["velocity"]) for row in rows])
-        for last in {last for _, last, _ in new} - {last for _, last, _ in old}:
-            self.handle.registerTimer(last + SILENCE_MS)
+        awaited, due = next_silence(old, now), next_silence(new, now)
+        if due is not None and (awaited is None or due < awaited):
+            self.handle.registerTimer(due)
         settled = now - (LATEST_DAYS + 1) * DAY_MS
         # A stretch can't change any more once the next one began that long ago.
         kept = [stretch for stretch, after in zip_longest(new, new[1:]) if after is None or after[0] >= settled]
-        self.stretches.put(kept)
+        self.vehicle.update((version + 1, kept))
         before, after = silences(old, now), silences(new, now)
-        yield from self._alerts(key, {last: alert for last, alert in after.items() if before.get(last) != alert})
-        yield from self._alerts(key, {last: before[last] for last in before.keys() - after.keys()}, withdrawn=True)
+        changed = {last: alert for last, alert in after.items() if before.get(last) != alert}
+        yield from _alerts(key, changed, version + 1)
+        yield from _alerts(key, {last: before[last] for last in before.keys() - after.keys()}, version + 1, withdrawn=True)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        due = expiredTimerInfo.getExpiryTimeInMs()
-        known = silences([tuple(stretch) for stretch in self.stretches.get()], due)
-        yield from self._alerts(key, {last: alert for last, alert in known.items() if last + SILENCE_MS == due})
+        since, now = expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs()
+        version, stretches = self._stored()
+        due = next_silence(stretches, now)
+        if due is not None:
+            self.handle.registerTimer(due)
+        self.vehicle.update((version + 1, stretches))
+        raised = {last: alert for last, alert in silences(stretches, now).items() if last + SILENCE_MS >= since}
+        yield from _alerts(key, raised, version + 1)
 
-    def _alerts(self, key, alerts: dict[int, tuple[int, int | None]], withdrawn: bool = False) -> Iterator[Row]:
-        if not alerts:
-            return
-        version = (self.version.get()[0] if self.version.exists() else 0) + 1
-        self.version.update((version,))
-        for last, (velocity, back) in alerts.items():
-            yield Row(vin=key[0], lost_at=last, velocity=velocity, back_at=back, withdrawn=withdrawn, version=version)
+
+def _alerts(key, alerts: dict[int, tuple[int, int | None]], version: int, withdrawn: bool = False) -> Iterator[Row]:
+    for last, (velocity, back) in alerts.items():
+        yield Row(vin=key[0], lost_at=last, velocity=velocity, back_at=back, withdrawn=withdrawn, version=version)
 
 
 def _reports(stream: DataFrame) -> DataFrame:
@@ -120,9 +140,12 @@ def _reports(stream: DataFrame) -> DataFrame:
     return stream.select(F.when(counts, canonical_vin()).alias("vin"), "timestamp", "velocity")
 
 
-def lost_vehicles_stream(spark: SparkSession, landing: str, alerts_path: str, checkpoint: str, max_files_per_trigger=None, available_now=True):
+def lost_vehicles_stream(spark: SparkSession, landing: str, alerts_path: str, checkpoint: str, max_files_per_trigger=None, available_now=True, state_parts: int = STATE_PARTS):
     """Append to ``alerts_path`` whenever an alert is raised, changed or withdrawn; resumes from the checkpoint.
 
+    At most ``state_parts`` tasks keep the vehicles' state. The number holds for the life of a checkpoint;
+    a session with fewer shuffle partitions keeps to its own.
+
     The clock is the latest arrival (``received_at``) seen. Every landed row
     counts, also one that arrived before rows of an earlier batch.
     """
@@ -130,12 +153,14 @@ def lost_vehicles_stream(spark: SparkSession, landing: str, alerts_path: str, ch
     stretches = _reports(stream).mapInPandas(_stretches, f"vin string, {STRETCH}")
     alerts = stretches.groupBy("vin").transformWithState(LostVehicles(), ALERTS, "Append", "EventTime")
     writer = alerts.writeStream.format("parquet").outputMode("append").option("path", alerts_path).option("checkpointLocation", checkpoint)
-    before = spark.conf.get(PROVIDER, None)
+    before, partitions = spark.conf.get(PROVIDER, None), spark.conf.get(PARTITIONS)
     spark.conf.set(PROVIDER, ROCKSDB)  # timers need it; a started query keeps its own copy of the settings
+    spark.conf.set(PARTITIONS, min(state_parts, int(partitions)))
     try:
         query = (writer.trigger(availableNow=True) if available_now else writer).start()
     finally:
         spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        spark.conf.set(PARTITIONS, partitions)
     if available_now:
         query.awaitTermination()
     return query

@@ -2,9 +2,10 @@
 
 import datetime
 import random
+from types import SimpleNamespace
 
 from fleetlake.schema import DELIVERED
-from fleetlake.streaming.lost_vehicles import lost_vehicles, lost_vehicles_stream
+from fleetlake.streaming.lost_vehicles import LostVehicles, lost_vehicles, lost_vehicles_stream
 
 START = 1_772_000_000_000
 MINUTE = 60_000
@@ -58,3 +59,22 @@ def test_alerts_are_raised_changed_and_withdrawn(spark, tmp_path):
         assert len(found) == len(set(found)) and set(found) == expected(rows[:end])
     assert any(vin == "E" and back is None for vin, _, _, back in found)
     assert spark.read.parquet(alerts).where("withdrawn").count() > 0
+
+
+def test_a_vehicle_waits_with_one_timer_for_many_silences():
+    """Made-up stretches of three moves, all of them over before the clock reaches them."""
+    timers, stored = [], []
+    state = SimpleNamespace(get=lambda: stored[-1] if stored else None, update=stored.append)
+    vehicles = LostVehicles()
+    vehicles.init(SimpleNamespace(getValueState=lambda *_: state, registerTimer=timers.append))
+    rows = [{"first": hour * 60 * MINUTE, "last": hour * 60 * MINUTE + 1, "velocity": 50} for hour in (1, 2, 3)]
+
+    def at(minute):
+        return SimpleNamespace(getCurrentWatermarkInMs=lambda: minute * MINUTE)
+
+    assert list(vehicles.handleInputRows(("A",), iter(rows), at(0))) == []
+    assert timers == [90 * MINUTE + 1]
+    expired = SimpleNamespace(getExpiryTimeInMs=lambda: timers[0])
+    raised = list(vehicles.handleExpiredTimer(("A",), at(160), expired))
+    assert [(row.lost_at, row.back_at) for row in raised] == [(60 * MINUTE + 1, 120 * MINUTE), (120 * MINUTE + 1, 180 * MINUTE)]
+    assert timers[1:] == [210 * MINUTE + 1]
