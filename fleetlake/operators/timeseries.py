@@ -21,13 +21,18 @@ def _distinct_in_buckets(rows: DataFrame) -> DataFrame:
     found as neighbours in a sort by all columns, in their order in ``rows``.
     Windows ordered by the first of them use the same sort, so a task holds its
     rows once; a hash aggregate would hold them two more times.
+
+    The exchange has as many partitions as ``spark.sql.shuffle.partitions``
+    says. Without a number, Spark would join them into one large task per core,
+    which sorts many more rows at a time.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = [c for c in rows.columns if c != "vin"]
     row = F.struct(*columns)
     w = Window.partitionBy("vin", "__bucket").orderBy(*columns)
     return (
         rows.withColumn("__bucket", time_bucket())
-        .repartition("vin", "__bucket")
+        .repartition(tasks, "vin", "__bucket")
         .withColumn("__before", F.lag(row).over(w))
         .where(~row.eqNullSafe(F.col("__before")))
         .drop("__before")

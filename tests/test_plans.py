@@ -89,3 +89,8 @@ def test_injection_scan_is_one_scan_without_shuffle(spark, folder):
 def test_repeats_are_removed_without_a_hash_table_of_all_reports(spark, folder, name):
     keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", plan(getattr(jobs, name)(spark, folder)))
     assert not [k for k in keys if re.search(r"\btimestamp#", k)]
+
+
+@pytest.mark.parametrize("name", ["vehicle_trip_legs", "speed_jumps", "reporting_gaps"])
+def test_reports_are_sorted_in_as_many_tasks_as_the_session_sets(spark, folder, name):
+    assert re.search(r"hashpartitioning\(vin#\d+, __bucket#\d+L?, 8\), REPARTITION_BY_NUM", plan(getattr(jobs, name)(spark, folder)))
