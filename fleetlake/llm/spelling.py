@@ -39,8 +39,8 @@ FORM_RATIO = 10
 PARTS = 4
 CHANGED = 2
 
-#: Different words that a task counts before it passes them on.
-COUNTED_WORDS = 500_000
+#: Different words that a task counts before it passes them on. Spark adds the counts up, so this only bounds a task's memory.
+COUNTED_WORDS = 100_000
 
 #: Letters are Latin ones up to U+00FF (with the two signs among them), so tables over one byte do.
 _random = np.random.default_rng(20)
@@ -67,7 +67,8 @@ def word_counts(docs: DataFrame, *, text_col: str = "text", min_letters: int = M
         yield [list(counts.keys()), list(counts.values())]
 
     fields = [StructField("word", StringType()), StructField("n", LongType())]
-    return map_documents(docs, run, fields, id_col=text_col, text_col=text_col).groupBy("word").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
+    return map_documents(texts, run, fields, id_col="id", text_col="text").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def signatures(letters: np.ndarray, shared: int) -> np.ndarray:

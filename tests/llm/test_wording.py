@@ -116,6 +116,13 @@ def test_spelling_variants(spark, docs):
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
 
 
+def test_words_are_counted_from_one_copy_of_each_text(docs):
+    """Only the text itself goes to Python: a second copy would stand in for an id that nobody reads."""
+    plan = spelling.word_counts(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan
+    assert not re.search(r"text#\d+ AS id", plan)
+
+
 def test_toxic_texts_are_found_in_held_out_documents(spark):
     """The insults are made up and stand in one of forty words of the toxic texts."""
     random = np.random.default_rng(5)
