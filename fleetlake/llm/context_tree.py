@@ -23,7 +23,6 @@ from dataclasses import fields as dataclass_fields
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +38,12 @@ END = b"\n"
 SHARED = 2
 
 #: Distinct words and (context, byte) pairs counted in a task before its counts are passed on.
-COUNTED_WORDS = 800_000
+COUNTED_WORDS = 200_000
 COUNTED_PAIRS = 4_000_000
 
+#: Pairs that wait in a task to be sorted and counted together.
+WAITING_PAIRS = 1_500_000
+
 #: The most frequent words and pairs, scored where a document is read; all others are joined.
 FREQUENT_WORDS = 400_000
 FREQUENT_PAIRS = 3_000_000
@@ -112,7 +114,7 @@ def pair_counts(docs: DataFrame, held_out: Column, *, depth: int = DEPTH, text_c
                 for block in spellings(words_of(text), depth):
                     waiting[left_out].append(block)
                     size += len(block)
-                    if size > COUNTED_PAIRS:
+                    if size > WAITING_PAIRS:
                         codes, n = _added(codes, n, waiting)
                         waiting, size = {True: [], False: []}, 0
                         if len(codes) > COUNTED_PAIRS:
@@ -131,10 +133,17 @@ def _added(codes: np.ndarray, n: np.ndarray, waiting: dict[bool, list[np.ndarray
     for left_out, blocks in waiting.items():
         if blocks:
             found, times = np.unique(np.concatenate(blocks), return_counts=True)
+            blocks.clear()
             all_codes.append(found)
             all_n.append(times * (not left_out))
-    distinct, place = np.unique(np.concatenate(all_codes), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(all_n), len(distinct)).astype(np.int64)
+    codes, n = np.concatenate(all_codes), np.concatenate(all_n)
+    if not len(codes):
+        return codes, n
+    # All parts are sorted, and a stable sort merges them in one pass.
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[first], np.add.reduceat(n[order], first)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -170,7 +179,7 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 def deepest_level(codes: np.ndarray, n: np.ndarray) -> tuple[Level, np.ndarray, np.ndarray]:
     """The longest contexts; for each (context, byte) the places of its eight decisions, and the ways taken."""
     byte, bits = codes & 255, np.arange(8)[:, None]
-    nodes, taken = (1 << bits) | (byte >> (8 - bits)), (byte >> (7 - bits)) & 1
+    nodes, taken = (1 << bits) | (byte >> (8 - bits)), ((byte >> (7 - bits)) & 1).astype(bool)
     keys, place = np.unique((codes & ~255) | nodes, return_inverse=True)
     place = place.reshape(nodes.shape)
     zeros = np.bincount(place.ravel(), (n * (1 - taken)).ravel(), len(keys))
@@ -249,6 +258,43 @@ def _frequent(counted: DataFrame, limit: int) -> DataFrame:
     return counted.where("n > 0").where(count_class >= lowest if lowest is not None else F.lit(False))
 
 
+def _sorted_pairs(texts: list[list[bytes]], depth: int) -> Iterator[np.ndarray]:
+    """The (context, byte) pairs of up to 256 texts, sorted, with the text's number as the lowest octet; about BLOCK at a time."""
+    waiting, size = [], 0
+    for number, words in enumerate(texts):
+        for block in spellings(words, depth):
+            waiting.append(block.view(np.uint64) << np.uint64(8) | np.uint64(number))
+            size += len(block)
+            if size >= BLOCK:
+                yield np.sort(np.concatenate(waiting))
+                waiting, size = [], 0
+    if waiting:
+        yield np.sort(np.concatenate(waiting))
+
+
+def known_costs(
+    texts: list[list[bytes]], depth: int, codes: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, list[tuple[int, bytes, int]]]:
+    """What the pairs in ``codes`` (ascending) cost in each of up to 256 texts, and all others as (text's number, key, times).
+
+    Texts have most pairs in common, so each is looked up once for all of them.
+    """
+    total, others = np.zeros(len(texts)), []
+    for marked in _sorted_pairs(texts, depth):
+        pairs = (marked >> np.uint64(8)).view(np.int64)
+        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        times = np.diff(first, append=len(pairs))
+        place = np.searchsorted(codes, pairs[first])
+        place[place == len(codes)] = -1
+        known = codes[place] == pairs[first] if len(codes) else np.zeros(len(first), bool)
+        cost = np.zeros(len(first))
+        cost[known] = costs[place[known]]
+        total += np.bincount((marked & np.uint64(255)).view(np.int64), np.repeat(cost, times), len(texts))
+        rare, times = np.unique(marked[np.repeat(~known, times)], return_counts=True)
+        others += zip((rare & np.uint64(255)).tolist(), _pair_keys(rare >> np.uint64(8)), times.tolist(), strict=True)
+    return total, others
+
+
 def _pair_keys(codes: np.ndarray) -> list[bytes]:
     """Pairs as keys beside the words: a space, which no word starts with, and the code's eight bytes."""
     raw = codes.astype(">i8").tobytes()
@@ -278,38 +324,32 @@ def score_documents(
     costs = checkpointed(spelling_costs(checkpointed(pair_counts(docs, held_out, depth=depth, text_col=text_col)), depth=depth))
     words = _frequent(counted, FREQUENT_WORDS).select("word", "base").toArrow()
     pairs = _frequent(costs, FREQUENT_PAIRS).select("code", "cost").toArrow()
+    order = np.argsort(pairs["code"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(
         (
             {word: place for place, word in enumerate(words["word"].to_pylist())},
             np.append(words["base"].to_numpy(), 0.0),
-            pd.Index(pairs["code"].to_numpy()),
-            np.append(pairs["cost"].to_numpy(), 0.0),
+            pairs["code"].to_numpy()[order],
+            pairs["cost"].to_numpy()[order],
         )
     )
 
     def score(batches: Iterator[tuple[list, list]]) -> Iterator[list]:
-        frequent, base, codes, cost = shared.value
+        frequent, base, codes, costs = shared.value
         for ids, texts in batches:
-            rows = []
-            for doc, text in zip(ids, texts, strict=True):
-                words = words_of(text)
-                place = np.fromiter(map(frequent.get, words, repeat(-1)), np.int64, len(words))
-                rare = [words[at] for at in np.flatnonzero(place < 0).tolist()]
-                spelled = 0.0
-                for block in spellings(words, depth):
-                    at = codes.get_indexer(block)
-                    spelled += float(cost[at].sum())
-                    rare += _pair_keys(block[at < 0])
-                size = sum(map(len, words)) + len(words) - 1
-                sums = (len(words), int((place >= 0).sum()), size, float(base[place].sum()), spelled)
-                # The document's own sums travel with one of its words, which they do not count again.
-                rows.append((doc, words[0], 0, *sums))
-                rows += [(doc, key, 1, 0, 0, 0, 0.0, 0.0) for key in rare]
-                if len(rows) > ROWS_PER_BATCH:
-                    yield list(zip(*rows, strict=True))
-                    rows = []
-            if rows:
-                yield list(zip(*rows, strict=True))
+            for start in range(0, len(texts), 256):
+                some = [words_of(text) for text in texts[start : start + 256]]
+                spelled, others = known_costs(some, depth, codes, costs)
+                rows = [(ids[start + number], key, times, 0, 0, 0, 0.0, 0.0) for number, key, times in others]
+                for doc, words, cost in zip(ids[start : start + 256], some, spelled.tolist(), strict=True):
+                    place = np.fromiter(map(frequent.get, words, repeat(-1)), np.int64, len(words))
+                    size = sum(map(len, words)) + len(words) - 1
+                    sums = (len(words), int((place >= 0).sum()), size, float(base[place].sum()), cost)
+                    # The document's own sums travel with one of its words, which they do not count again.
+                    rows.append((doc, words[0], 0, *sums))
+                    rows += [(doc, words[at], 1, 0, 0, 0, 0.0, 0.0) for at in np.flatnonzero(place < 0).tolist()]
+                for at in range(0, len(rows), ROWS_PER_BATCH):
+                    yield list(zip(*rows[at : at + ROWS_PER_BATCH], strict=True))
 
     fields = [id_field(docs, id_col), StructField("key", BinaryType())]
     fields += [StructField(c, LongType()) for c in ("times", "tokens", "frequent", "size")]

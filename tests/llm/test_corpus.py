@@ -7,6 +7,7 @@ import struct
 import textwrap
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -274,6 +275,24 @@ def test_context_tree_is_a_distribution(docs, empty, spark):
     assert context_tree.score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_pairs_of_many_texts_are_priced_together(monkeypatch):
+    """Made-up texts: with bytes above 127, an empty one, and more pairs than are held at a time."""
+    monkeypatch.setattr(context_tree, "BLOCK", 100)
+    texts = [context_tree.words_of(text.encode()) for text in ["the cat the cat", "", "über the café ÿÿÿÿÿÿÿÿ", "the " * 90]]
+    pairs = [np.concatenate(list(context_tree.spellings(words, 6))) for words in texts]
+    codes = np.unique(np.concatenate(pairs))[::2]
+    costs = -np.arange(1.0, len(codes) + 1)
+    price = dict(zip(codes.tolist(), costs.tolist(), strict=True))
+    total, others = context_tree.known_costs(texts, 6, codes, costs)
+    assert total.tolist() == [sum(price.get(code, 0) for code in of_text.tolist()) for of_text in pairs]
+    times = Counter()
+    for number, key, n in others:
+        times[number, int.from_bytes(key[1:])] += n
+    assert times == Counter((number, code) for number, of_text in enumerate(pairs) for code in of_text.tolist() if code not in price)
+    nothing, rest = context_tree.known_costs(texts, 6, codes[:0], costs[:0])
+    assert not nothing.any() and sum(n for *_, n in rest) == sum(map(len, pairs))
+
+
 def test_context_tree_learns_which_words_follow(spark):
     """Words in turn: their frequencies say nothing about the next one, the end of the word before does."""
     turns = [(i, " ".join(["red", "green", "blue", "white"][(i + j) % 4] for j in range(200))) for i in range(40)]
